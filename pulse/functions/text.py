@@ -16,7 +16,9 @@ WHITE_SPACE = r"\t\n\x0B\f\r\x{85}\p{Z}"
 # A hashtag is '#' followed by a maximal run of Unicode letters, decimal digits or '_'.
 HASHTAG_PATTERN = r"#[\p{L}\p{Nd}_]+"
 
+# The ASCII vowels, and the other ASCII letters (y included) as consonants.
 VOWELS = "aeiou"
+CONSONANTS = "bcdfghjklmnpqrstvwxyz"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,7 +62,7 @@ def vowel_count(c: Column | str) -> Column:
 
 def consonant_count(c: Column | str) -> Column:
     """ASCII letters other than the vowels, 'y' included, in a lower-case word."""
-    return F.regexp_count(_col(c), F.lit(f"[a-z&&[^{VOWELS}]]")).cast("int")
+    return F.regexp_count(_col(c), F.lit(f"[{CONSONANTS}]")).cast("int")
 
 
 def more_consonants(c: Column | str) -> Column:
