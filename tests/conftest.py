@@ -44,7 +44,7 @@ def duck_query(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -54,12 +54,16 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return _norm(pd.Timestamp(v))
     if isinstance(v, bytearray):
         return bytes(v)
     if v is pd.NaT:
