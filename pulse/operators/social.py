@@ -7,7 +7,7 @@ a hot author or place from landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulse.functions.numeric import ratio
@@ -121,3 +121,21 @@ def distinct_users_per_language(posts: DataFrame) -> DataFrame:
     """Distinct authors per profile language; null language is its own group."""
     return (posts.select(F.col("user.lang").alias("lang"), F.col("user.id_str").alias("uid"))
             .groupBy("lang").agg(F.count_distinct("uid").alias("users")))
+
+
+def valid_posts() -> Column:
+    """A post is valid with an id, a creation time and a non-empty author name."""
+    name = F.col("user.screen_name")
+    return (F.col("id").isNotNull() & F.col("created_at").isNotNull() & name.isNotNull()
+            & (name != F.lit("")))
+
+
+def flatten_posts(posts: DataFrame) -> DataFrame:
+    """Posts as a flat table; nested parents that are null give null fields."""
+    return posts.select("id", "created_at", "text", "lang",
+                        F.col("user.screen_name").alias("screen_name"),
+                        F.col("user.lang").alias("user_lang"),
+                        F.col("user.friends_count").alias("friends_count"),
+                        F.col("user.followers_count").alias("followers_count"),
+                        F.col("place.name").alias("place_name"),
+                        F.col(f"{REPOST_MARKER}.user.screen_name").alias("retweeted_screen_name"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulse.operators import social
+from pulse.session import run_folder
 from pulse.sources.tables import read_table
 
 
@@ -141,3 +142,32 @@ DISTINCT_USERS_PER_LANGUAGE_SQL = """
 SELECT "user".lang AS lang, count(DISTINCT "user".id_str) AS users FROM tweets GROUP BY 1
 """
 
+
+
+def post_table_load(spark: SparkSession, root: str, target: str | None = None,
+                    quarantine: str | None = None) -> DataFrame:
+    """Load the captured posts with their declared schema, set invalid rows aside, keep one
+    row per post id and write the flattened posts table; the table read back."""
+    run = run_folder(spark, "post_table_load")
+    target = target or f"{run}/posts"
+    quarantine = quarantine or f"{run}/quarantine"
+    load_posts(posts(spark, root), target, quarantine)
+    return spark.read.parquet(target)
+
+
+def load_posts(raw: DataFrame, target: str, quarantine: str) -> None:
+    """Write invalid rows (no id, time or author name) to ``quarantine`` and one flattened
+    row per valid post id to ``target``, replacing both folders."""
+    valid = social.valid_posts()
+    raw.where(~valid).write.mode("overwrite").parquet(quarantine)
+    social.flatten_posts(raw.where(valid).dropDuplicates(["id"])) \
+        .write.mode("overwrite").parquet(target)
+
+
+POST_TABLE_LOAD_SQL = """
+SELECT id, created_at, text, lang, "user".screen_name AS screen_name, "user".lang AS user_lang,
+       "user".friends_count AS friends_count, "user".followers_count AS followers_count,
+       place.name AS place_name, retweeted_status."user".screen_name AS retweeted_screen_name
+FROM (SELECT *, row_number() OVER (PARTITION BY id) AS k FROM tweets
+      WHERE id IS NOT NULL AND created_at IS NOT NULL AND "user".screen_name IS NOT NULL
+        AND "user".screen_name <> '') WHERE k = 1"""
