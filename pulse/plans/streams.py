@@ -332,3 +332,32 @@ def read_landed_avro(spark: SparkSession, root: str) -> DataFrame:
 READ_LANDED_AVRO_SQL = f"""WITH {OBJECTS_SQL_CTE}
 SELECT s->>'$.created_at' AS data, s->>'$.content' AS missatge, s->>'$.account.acct' AS usuari
 FROM obj"""
+
+
+# ---- per-batch publishing and schema inference -------------------------------------------
+
+def per_batch_dashboard_publish(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Publish the ranked language dashboard of every micro-batch to a folder per batch
+    id; returns all published batches with their batch_id."""
+    from pulse.streaming.queries import publish_batches
+    run = run_folder(spark, "per_batch_dashboard_publish")
+    posts = agg.originals(post_stream(spark, root), ARRIVAL)
+    stream = agg.dashboard_aggregate(posts, ARRIVAL, "60 seconds", "5 seconds")
+    rank = lambda df: agg.top_per_window(df, k, [F.desc("num_toots"), F.asc("lang")],
+                                         rank=None)
+    finish(publish_batches(stream, rank, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out")
+
+
+def infer_toot_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Infer one merged schema from a bounded read of the topic, freeze it as JSON in the
+    run folder for streaming jobs, and list its fields (path and type)."""
+    from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_fields
+    from pulse.operators.toots import read_range
+    from pulse.sources.tables import read_table
+    run = run_folder(spark, "infer_toot_schema")
+    bounded = read_range(read_table(spark, root, "toot_records"))
+    schema = infer_json_schema(spark, bounded.select(utf8("value").alias("value")),
+                               f"{run}/sample")
+    freeze_schema(schema, f"{run}/schema.json")
+    return schema_fields(spark, schema)

@@ -1,0 +1,64 @@
+"""Stream-stream join of per-window instance counts: originals left-joined to reposts.
+
+Each input is a stream of pre-aggregated rows ``(window struct<start, end> as text,
+mastodon_instance, count int)``. Both sides are watermarked on the window start, so the
+join's state is dropped once a window can no longer match, and an original without a
+repost partner is emitted with a null repost count when its window closes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+INSTANCE_COUNT_SCHEMA = T.StructType([
+    T.StructField("window", T.StructType([T.StructField("start", T.StringType()),
+                                          T.StructField("end", T.StringType())])),
+    T.StructField("mastodon_instance", T.StringType()),
+    T.StructField("count", T.IntegerType()),
+])
+
+TIME_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def as_count_rows(counts: DataFrame, kind: str) -> DataFrame:
+    """Rows of one kind of an instance-window count table, in the stream row format."""
+    text = lambda c: F.date_format(F.col(c), TIME_TEXT)
+    return counts.where(F.col("kind") == kind).select(
+        F.struct(text("window_start").alias("start"), text("window_end").alias("end"))
+        .alias("window"), "mastodon_instance", F.col("count").cast("int").alias("count"))
+
+
+def stage_count_streams(counts: DataFrame, originals_folder: str, reposts_folder: str) -> None:
+    """Publish an instance-window count table as the two JSON-line streams the join reads:
+    the 'original' rows and the 'reblog' rows."""
+    as_count_rows(counts, "original").write.mode("append").json(originals_folder)
+    as_count_rows(counts, "reblog").write.mode("append").json(reposts_folder)
+
+
+def count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of instance-window count rows from JSON-line files."""
+    return spark.readStream.schema(INSTANCE_COUNT_SCHEMA).json(folder)
+
+
+def _timed(rows: DataFrame, delay: str, prefix: str) -> DataFrame:
+    start = F.to_timestamp(F.col("window.start"), TIME_TEXT)
+    end = F.to_timestamp(F.col("window.end"), TIME_TEXT)
+    return (rows.select(start.alias(f"{prefix}_start"), end.alias(f"{prefix}_end"),
+                        F.col("mastodon_instance").alias(f"{prefix}_instance"),
+                        F.col("count").alias(f"{prefix}_count"))
+            .withWatermark(f"{prefix}_start", delay))
+
+
+def join_instance_counts(originals: DataFrame, reposts: DataFrame,
+                         delay: str = "1 minute") -> DataFrame:
+    """Left join per (window, instance): original_count with retweet_count, null when the
+    window had no repost on that instance. Windows with reposts only are absent."""
+    o = _timed(originals, delay, "o")
+    r = _timed(reposts, delay, "r")
+    cond = (F.col("o_start") == F.col("r_start")) & (F.col("o_instance") == F.col("r_instance"))
+    return o.join(r, cond, "left").select(
+        F.col("o_start").alias("window_start"), F.col("o_end").alias("window_end"),
+        F.col("o_instance").alias("mastodon_instance"),
+        F.col("o_count").alias("original_count"), F.col("r_count").alias("retweet_count"))
