@@ -74,3 +74,9 @@ def json_payload(**fields: Column) -> Column:
     """Compact JSON text of the given fields in sorted key order, nulls written as null."""
     ordered = [fields[k].alias(k) for k in sorted(fields)]
     return F.to_json(F.struct(*ordered), {"ignoreNullFields": "false"})
+
+
+def bits_payload(c: Column | str) -> Column:
+    """A number as its base-2 digits, as message bytes."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.encode(F.bin(c), "UTF-8")

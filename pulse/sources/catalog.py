@@ -31,3 +31,8 @@ def describe_tables(spark: SparkSession, pattern: str = "*",
             rows.append((name, pos, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a table or view registered in the session catalog."""
+    return spark.table(name)

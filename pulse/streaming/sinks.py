@@ -94,3 +94,15 @@ def latest_snapshot(spark: SparkSession, path: str, empty_schema, fmt: str = "pa
     if not ids:
         return spark.createDataFrame([], empty_schema)
     return spark.read.format(fmt).load(f"{path}/{SNAPSHOT_PREFIX}{ids[-1]}")
+
+
+def preview(df: DataFrame, rows: int = 20, mode: str = "append", name: str | None = None,
+            trigger: str | None = None) -> StreamingQuery:
+    """Show each micro-batch: on the console, or, with ``name``, in a queryable in-memory
+    table of that name (for small previews only; it lives on the driver)."""
+    writer = df.writeStream.outputMode(mode)
+    if name:
+        writer = writer.format("memory").queryName(name)
+    else:
+        writer = writer.format("console").option("numRows", str(rows)).option("truncate", "false")
+    return _trigger(writer, trigger).start()

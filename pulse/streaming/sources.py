@@ -41,3 +41,12 @@ def kafka_range(spark: SparkSession, servers: str, topic: str, starting: str = "
     return (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic).option("startingOffsets", starting)
             .option("endingOffsets", ending).load())
+
+
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newline-delimited events dropped into a landing folder, one row per line (column
+    ``value``): the file-based replacement for a line-oriented network listener."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
