@@ -15,10 +15,13 @@ from pyspark.sql import types as T
 from pulse.functions.html import html_text
 from pulse.functions.json import is_object, json_payload, parse_json, utf8
 from pulse.functions.time import hour_of_day, local_date, parse_iso_utc
-from pulse.operators.toots import parse_records
+from pulse.operators.toots import parse_records, read_range
 from pulse.plans.toots import HTML_TO_TEXT_SQL, OBJECTS_SQL_CTE
 from pulse.session import run_folder
+from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_fields
+from pulse.sources.tables import read_table
 from pulse.streaming import aggregates as agg
+from pulse.streaming.queries import publish_batches
 from pulse.streaming.sinks import (AVRO_FORMAT, finish, latest_snapshot, start_append,
                                    start_snapshots)
 from pulse.streaming.sources import topic_stream
@@ -339,7 +342,6 @@ FROM obj"""
 def per_batch_dashboard_publish(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Publish the ranked language dashboard of every micro-batch to a folder per batch
     id; returns all published batches with their batch_id."""
-    from pulse.streaming.queries import publish_batches
     run = run_folder(spark, "per_batch_dashboard_publish")
     posts = agg.originals(post_stream(spark, root), ARRIVAL)
     stream = agg.dashboard_aggregate(posts, ARRIVAL, "60 seconds", "5 seconds")
@@ -352,9 +354,6 @@ def per_batch_dashboard_publish(spark: SparkSession, root: str, k: int = 10) ->
 def infer_toot_schema(spark: SparkSession, root: str) -> DataFrame:
     """Infer one merged schema from a bounded read of the topic, freeze it as JSON in the
     run folder for streaming jobs, and list its fields (path and type)."""
-    from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_fields
-    from pulse.operators.toots import read_range
-    from pulse.sources.tables import read_table
     run = run_folder(spark, "infer_toot_schema")
     bounded = read_range(read_table(spark, root, "toot_records"))
     schema = infer_json_schema(spark, bounded.select(utf8("value").alias("value")),
