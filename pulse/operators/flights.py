@@ -42,3 +42,13 @@ def random_states(states: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     return top.select(rank.alias("rank"), "icao24", "snapshot_time", "callsign",
                       "origin_country", "longitude", "latitude", "baro_altitude", "velocity",
                       "vertical_rate").orderBy("rank")
+
+
+def aircraft_per_country(states: DataFrame) -> DataFrame:
+    """Per country of registration: distinct aircraft, polls, and polls with a position.
+    Repeated identical polls count as polls each time."""
+    return (states.groupBy("origin_country")
+            .agg(F.count_distinct("icao24").alias("aircraft"), F.count(F.lit(1)).alias("polls"),
+                 F.count(F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                                1)).alias("positioned"))
+            .orderBy(F.desc("aircraft"), F.asc("origin_country")))

@@ -17,3 +17,22 @@ def count_by_dimension(fact: DataFrame, dim: DataFrame, key: str, label: str,
     return (fact.select(key).join(d, key, "inner")
             .groupBy(label).agg(F.count(F.lit(1)).alias(count_name))
             .orderBy(F.desc(count_name), F.asc(label)))
+
+
+def clean_label(c: str):
+    """A free-text label compared without case or surrounding spaces; null stays null."""
+    return F.lower(F.trim(F.col(c)))
+
+
+def revenue_by_channel(fact: DataFrame, channel: str = "desc_canal",
+                       amount: str = "importe", cancelled: str = "fecha_cancelacion") -> DataFrame:
+    """Per sales channel (case and surrounding spaces ignored; a missing channel is its own
+    group): reservations, cancelled ones, and the revenue of the kept ones with a positive
+    amount. Largest revenue first."""
+    kept = F.col(cancelled).isNull() & (F.col(amount) > 0)
+    return (fact.groupBy(clean_label(channel).alias("channel"))
+            .agg(F.count(F.lit(1)).alias("reservations"),
+                 F.count(F.col(cancelled)).alias("cancelled"),
+                 F.coalesce(F.sum(F.when(kept, F.col(amount))), F.lit(0))
+                 .cast("decimal(22,2)").alias("revenue"))
+            .orderBy(F.desc("revenue"), F.asc_nulls_last("channel")))

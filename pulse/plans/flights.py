@@ -60,3 +60,14 @@ SELECT row_number() OVER (ORDER BY h, icao24, snapshot_time)::INTEGER AS rank, i
 FROM (SELECT *, ('0x' || substr(md5('42:' || icao24 || ':' || epoch_us(snapshot_time)::VARCHAR),
                                 1, 8))::BIGINT AS h FROM flight_states)
 ORDER BY h, icao24, snapshot_time LIMIT 5"""
+
+
+def aircraft_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct aircraft and polls per country of registration."""
+    return fl.aircraft_per_country(states(spark, root))
+
+
+AIRCRAFT_PER_COUNTRY_SQL = """
+SELECT origin_country, count(DISTINCT icao24) AS aircraft, count(*) AS polls,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS positioned
+FROM flight_states GROUP BY 1 ORDER BY aircraft DESC, origin_country"""

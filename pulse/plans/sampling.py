@@ -23,6 +23,7 @@ UNIFORM_SAMPLE_POSTS_SQL = f"SELECT * FROM tweets WHERE {SAMPLE_PREDICATE_SQL}"
 
 
 def _fractions(spark: SparkSession, root: str) -> DataFrame:
+    # One row per district capital: posts_per_seat joins the size-checked district table.
     per_seat = social.posts_per_seat(read_table(spark, root, "tweets"),
                                      read_table(spark, root, "districts"))
     return m.quota_fractions(per_seat)

@@ -20,6 +20,9 @@ CASES = [
     (warehouse.reservations_by_room_type, warehouse.RESERVATIONS_BY_ROOM_TYPE_SQL),
     (warehouse.catalog_table_columns, warehouse.CATALOG_TABLE_COLUMNS_SQL),
     (toots.publish_compact_posts, toots.PUBLISH_COMPACT_POSTS_SQL),
+    (warehouse.reservations_by_country, warehouse.RESERVATIONS_BY_COUNTRY_SQL),
+    (warehouse.channel_revenue, warehouse.CHANNEL_REVENUE_SQL),
+    (flights.aircraft_per_country, flights.AIRCRAFT_PER_COUNTRY_SQL),
 ]
 
 
