@@ -31,13 +31,14 @@ def _code_point_char(code: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
-    expr = F.when(F.lit(False), F.lit(None))
-    for entity, char in NAMED_ENTITIES.items():
-        expr = expr.when(piece == F.lit(entity), F.lit(char))
     decimal = F.regexp_extract(piece, r"^&#([0-9]+);$", 1)
     hexa = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]+);$", 1)
     dec_code = F.when(F.length(decimal).between(1, 7), decimal.cast("bigint"))
     hex_code = F.when(F.length(hexa).between(1, 6), F.conv(hexa, 16, 10).cast("bigint"))
+    named = list(NAMED_ENTITIES.items())
+    expr = F.when(piece == F.lit(named[0][0]), F.lit(named[0][1]))
+    for entity, char in named[1:]:
+        expr = expr.when(piece == F.lit(entity), F.lit(char))
     expr = expr.when(decimal != "", F.coalesce(_code_point_char(dec_code), piece))
     expr = expr.when(hexa != "", F.coalesce(_code_point_char(hex_code), piece))
     return expr.otherwise(piece)
