@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulse.streaming import aggregates as agg
-from pulse.streaming.sinks import start_snapshots
+from pulse.streaming.sinks import start_append, start_snapshots
 from pulse.streaming.sources import topic_stream
 
 
@@ -32,3 +32,22 @@ def publish_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFram
     ``out/batch_id=<id>``; a replayed batch overwrites its own folder, so publishing is
     idempotent on the batch id."""
     return start_snapshots(stream, out, checkpoint, mode, transform=transform, trigger=trigger)
+
+
+def closed_window_counts(spark: SparkSession, topic: str, out: str, checkpoint: str,
+                         size: str, slide: str | None = None, watermark: str = "10 minutes",
+                         event_time: bool = True, trigger: str | None = None,
+                         file_glob: str | None = None) -> StreamingQuery:
+    """Originals per language and time window with bounded state: each window is appended
+    to ``out`` once the watermark (the latest time seen minus ``watermark``) has passed its
+    end, and its state is dropped. Records later than the watermark are ignored, which is
+    the price of bounded state on an endless stream. Event time is the post's creation
+    time; otherwise the broker's arrival time."""
+    records = topic_stream(spark, topic, file_glob)
+    posts = agg.originals(records, "timestamp")
+    if event_time:
+        posts = posts.withColumn("event_time", F.try_to_timestamp(F.col("j.created_at"))) \
+            .where(F.col("event_time").isNotNull())
+    ts = "event_time" if event_time else "timestamp"
+    counts = agg.window_counts(posts, ts, size, slide, key=agg.language(), watermark=watermark)
+    return start_append(counts, out, checkpoint, trigger=trigger)

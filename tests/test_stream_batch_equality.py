@@ -6,10 +6,12 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulse.sources.tables import TOPIC_SCHEMA
 from pulse.streaming import aggregates as agg
+from pulse.streaming.queries import closed_window_counts
 from pulse.streaming.sinks import finish, latest_snapshot, preview, start_snapshots
 from pulse.streaming.sources import line_stream, topic_stream
 from tests.conftest import folder
@@ -49,3 +51,29 @@ def test_line_stream_preview(spark, tmp_path):
     q = preview(line_stream(spark, str(land)), name="lines_preview")
     finish(q)
     assert sorted(r.value for r in spark.table("lines_preview").collect()) == ["one", "two"]
+
+
+def test_closed_windows_with_watermark(spark, data_root, tmp_path):
+    recs = spark.read.schema(TOPIC_SCHEMA).parquet(
+        folder(data_root, "sf0.01") + "/toot_records.parquet")
+    topic, out, ckpt = str(tmp_path / "t"), str(tmp_path / "o"), str(tmp_path / "c")
+    base = time.time() - 1000
+    # Records arrive in broker-time order, in four files.
+    order = F.ntile(4).over(Window.orderBy("timestamp"))
+    staged = recs.withColumn("_wave", order)
+    for i in range(1, 5):
+        _write_wave(staged.where(F.col("_wave") == i).drop("_wave"), f"{topic}/w{i}", base + i)
+    # A made-up record two days after the rest closes every real window.
+    last = recs.agg(F.max("timestamp")).first()[0]
+    closer = spark.createDataFrame(
+        [("x", 0, 10 ** 9, last.replace(year=last.year + 1), 0, None,
+          b'{"id":"0","created_at":"2999-01-01T00:00:00Z","language":"zz","reblog":null}')],
+        TOPIC_SCHEMA)
+    _write_wave(closer, f"{topic}/w9", base + 9)
+    q = closed_window_counts(spark, topic + "/*", out, ckpt, "1 hour", event_time=False,
+                             watermark="1 hour")
+    finish(q)
+    got = spark.read.parquet(out).where("language <> 'zz' or language is null")
+    want = agg.window_counts(agg.originals(recs, "timestamp"), "timestamp", "1 hour",
+                             key=agg.language())
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
