@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulse.functions.text import WHITE_SPACE
+from pulse.functions.text import strip_white_space
 
 # Elements and markup whose content is never text.
 NON_TEXT_PATTERN = (r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
@@ -31,25 +31,27 @@ def _code_point_char(code: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
-    decimal = F.regexp_extract(piece, r"^&#([0-9]+);$", 1)
-    hexa = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]+);$", 1)
-    dec_code = F.when(F.length(decimal).between(1, 7), decimal.cast("bigint"))
-    hex_code = F.when(F.length(hexa).between(1, 6), F.conv(hexa, 16, 10).cast("bigint"))
     named = list(NAMED_ENTITIES.items())
     expr = F.when(piece == F.lit(named[0][0]), F.lit(named[0][1]))
     for entity, char in named[1:]:
         expr = expr.when(piece == F.lit(entity), F.lit(char))
-    expr = expr.when(decimal != "", F.coalesce(_code_point_char(dec_code), piece))
-    expr = expr.when(hexa != "", F.coalesce(_code_point_char(hex_code), piece))
-    return expr.otherwise(piece)
+    decimal = F.regexp_extract(piece, r"^&#([0-9]{1,7});$", 1)
+    hexa = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1)
+    numeric = F.coalesce(
+        _code_point_char(F.when(decimal != "", decimal.cast("bigint"))),
+        _code_point_char(F.when(hexa != "", F.conv(hexa, 16, 10).cast("bigint"))),
+        piece)
+    return expr.when(piece.startswith("&#"), numeric).otherwise(piece)
 
 
 def decode_entities(c: Column | str) -> Column:
     """Decode &amp; &lt; &gt; &quot; &#39; and numeric references in a single pass, so
-    '&amp;lt;' becomes '&lt;' and never '<'. Unknown entities stay as written."""
+    '&amp;lt;' becomes '&lt;' and never '<'. Unknown entities stay as written. Text
+    without '&' is returned as it is, without being cut into pieces."""
     c = F.col(c) if isinstance(c, str) else c
     pieces = F.regexp_extract_all(c, F.lit(PIECE_PATTERN), F.lit(0))
-    return F.array_join(F.transform(pieces, _decode_piece), "")
+    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(F.instr(c, "&") > 0, decoded).otherwise(c)
 
 
 def html_text(c: Column | str) -> Column:
@@ -57,6 +59,5 @@ def html_text(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     body = F.regexp_replace(c, F.lit(NON_TEXT_PATTERN), F.lit(" <x> "))
     nodes = F.split(body, TAG_PATTERN)
-    stripped = F.transform(nodes, lambda n: F.regexp_replace(
-        decode_entities(n), F.lit(rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z"), F.lit("")))
+    stripped = F.transform(nodes, lambda n: strip_white_space(decode_entities(n)))
     return F.array_join(F.filter(stripped, lambda n: n != ""), " ")

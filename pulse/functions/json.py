@@ -7,8 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # Declared schema of one federated post as published on the post topic.
 TOOT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -44,19 +42,17 @@ def utf8(c: Column | str) -> Column:
 
 
 def parse_json(c: Column | str, schema: T.StructType = TOOT_SCHEMA) -> Column:
-    """Parse text (or UTF-8 bytes) into a struct of ``schema`` plus ``_corrupt_record``.
-
-    Use :func:`is_object` on the result: malformed input, arrays and scalars give a struct
-    whose ``_corrupt_record`` holds the raw text, and empty input gives null."""
+    """Parse JSON text into a struct of ``schema``. Malformed text gives a struct of nulls,
+    so test the text with :func:`is_object` first. Fields a query never reads are pruned
+    from the parse by the optimizer."""
     c = F.col(c) if isinstance(c, str) else c
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(c, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT,
-                                            "mode": "PERMISSIVE"})
+    return F.from_json(c, schema)
 
 
-def is_object(parsed: Column) -> Column:
-    """True when a :func:`parse_json` result came from a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def is_object(c: Column | str) -> Column:
+    """True when the text is a well-formed JSON object (not an array, scalar, empty or
+    truncated text); a cheap scan that skips over nested values without building them."""
+    return object_keys(c).isNotNull()
 
 
 def object_keys(c: Column | str) -> Column:

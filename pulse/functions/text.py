@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # separator (category Z: spaces including no-break spaces, line and paragraph separators).
 WHITE_SPACE = r"\t\n\x0B\f\r\x{85}\p{Z}"
 
+# The same set as characters (Unicode White_Space code points), for trimming without regex.
+WHITE_SPACE_CHARS = "".join(chr(cp) for cp in [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
 # A hashtag is '#' followed by a maximal run of Unicode letters, decimal digits or '_'.
 HASHTAG_PATTERN = r"#[\p{L}\p{Nd}_]+"
 
@@ -31,7 +37,12 @@ def normalize_text(c: Column | str) -> Column:
     ``" The Elephant's 4 cats. "`` becomes ``"the elephants 4 cats"``. Inner white space is
     left as it is, so normalising twice changes nothing."""
     kept = F.regexp_replace(_col(c), F.lit(f"[^A-Za-z0-9{WHITE_SPACE}]"), F.lit(""))
-    return F.regexp_replace(F.lower(kept), F.lit(rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z"), F.lit(""))
+    return strip_white_space(F.lower(kept))
+
+
+def strip_white_space(c: Column | str) -> Column:
+    """Remove Unicode white space (no-break spaces included) from both ends."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def tokens(c: Column | str) -> Column:

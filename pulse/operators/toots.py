@@ -23,8 +23,8 @@ def parse_records(records: DataFrame, *keep: str) -> DataFrame:
     """Records whose value is a JSON object, with the post as struct column ``j`` and the
     ``keep`` columns (by default partition, offset and timestamp)."""
     keep = keep or ("partition", "offset", "timestamp")
-    parsed = records.select(*keep, parse_json(utf8("value")).alias("j"))
-    return parsed.where(is_object(F.col("j")))
+    text = utf8("value")
+    return records.where(is_object(text)).select(*keep, parse_json(text).alias("j"))
 
 
 def is_original(j: Column | None = None) -> Column:

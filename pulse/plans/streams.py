@@ -322,8 +322,9 @@ COMPACT_POST_SCHEMA = T.StructType([T.StructField("data", T.StringType()),
 def read_avro_events(spark: SparkSession, path: str) -> DataFrame:
     """Landed Avro events back as compact-post records; bodies that do not parse drop."""
     events = spark.read.format(AVRO_FORMAT).load(path)
-    parsed = events.select(parse_json(utf8("body"), COMPACT_POST_SCHEMA).alias("j"))
-    return parsed.where(is_object(F.col("j"))).select("j.data", "j.missatge", "j.usuari")
+    body = utf8("body")
+    parsed = events.where(is_object(body)).select(parse_json(body, COMPACT_POST_SCHEMA).alias("j"))
+    return parsed.select("j.data", "j.missatge", "j.usuari")
 
 
 def read_landed_avro(spark: SparkSession, root: str) -> DataFrame:
