@@ -9,10 +9,12 @@ from pulse.sources.tables import read_table
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus lines table."""
     return read_table(spark, root, "corpus_lines")
 
 
 def counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of the whole corpus (the input of most word jobs)."""
     return w.word_counts(lines(spark, root))
 
 

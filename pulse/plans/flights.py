@@ -15,6 +15,7 @@ FEED_TOPIC = "flight_positions"
 
 
 def states(spark: SparkSession, root: str) -> DataFrame:
+    """The polled aircraft state vectors."""
     return read_table(spark, root, "flight_states")
 
 

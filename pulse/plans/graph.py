@@ -10,6 +10,7 @@ from pulse.sources.tables import read_table
 
 
 def edges(spark: SparkSession, root: str, min_weight: int = 2) -> DataFrame:
+    """Repost edges of all posts with at least ``min_weight`` reposts."""
     return g.repost_edges(read_table(spark, root, "tweets"), min_weight)
 
 

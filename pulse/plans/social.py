@@ -10,6 +10,7 @@ from pulse.sources.tables import read_table
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
+    """The captured posts, read with their declared nested schema."""
     return read_table(spark, root, "tweets")
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import types as T
 
 
 def infer_json_schema(spark: SparkSession, texts: DataFrame, staging: str,
-                      column: str = "value") -> T.StructType:
+                      column: str = "value", sampling_ratio: float = 1.0) -> T.StructType:
     """One merged schema over the JSON objects in ``texts[column]``: the texts are staged
-    as JSON-line files and Spark's distributed JSON inference runs over them. Texts that
-    are not JSON objects are left out."""
+    as JSON-line files and Spark's distributed JSON inference runs over them (over a
+    fraction of them when ``sampling_ratio`` is below 1). Texts that are not JSON objects
+    are left out. Bound ``texts`` (an offset range) on large topics."""
     objects = texts.where(F.json_object_keys(F.col(column)).isNotNull()).select(column)
     objects.write.mode("overwrite").text(staging)
-    return spark.read.json(staging).schema
+    return spark.read.option("samplingRatio", str(sampling_ratio)).json(staging).schema
 
 
 def freeze_schema(schema: T.StructType, path: str) -> None:

@@ -42,14 +42,13 @@ def drop_repeats_stream(df: DataFrame, feed: Sequence[str] = ("topic", "partitio
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        prev = state.get[1] if state.exists else None
-        keep = []
-        for value in rows[payload]:
-            keep.append(prev is None or bytes(value) != bytes(prev))
-            prev = value
-        kept = rows[keep]
-        state.update((int(rows[order].iloc[-1]), bytes(prev)))
-        yield kept[keys + [order, payload]]
+        values = rows[payload].map(bytes)
+        before = values.shift(1)
+        if state.exists:
+            before.iloc[0] = bytes(state.get[1])
+        keep = before.isna() | (values != before)
+        state.update((int(rows[order].iloc[-1]), values.iloc[-1]))
+        yield rows[keep.to_numpy()][keys + [order, payload]]
 
     return (df.select(*keys, order, payload).groupBy(*keys)
             .applyInPandasWithState(step, out_schema, LAST_STATE, "append",
