@@ -122,7 +122,7 @@ GROUP BY 1 ORDER BY count DESC, language"""
 
 
 def _sliding_sql(ts: str, size: int, slide: int) -> str:
-    n = size // slide
+    # Each row is repeated once per window holding it (SLIDING_SQL_CTE), index i.
     return f"""SELECT to_timestamp(epoch_us({ts}) // {slide * 1_000_000} * {slide} - i * {slide})
                  AS window_start,
                to_timestamp(epoch_us({ts}) // {slide * 1_000_000} * {slide} - i * {slide} + {size})

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from pulse.functions.html import html_text
 from pulse.operators import feeds
