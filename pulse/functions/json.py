@@ -35,6 +35,25 @@ TOOT_SCHEMA = T.StructType([
 ])
 
 
+def narrow_schema(schema: T.StructType, fields: list[str]) -> T.StructType:
+    """The part of ``schema`` holding only the given dotted field paths (a struct path keeps
+    all of its fields). Parsing with a narrow schema skips building unused values."""
+    out = []
+    for field in schema.fields:
+        wanted = [f for f in fields if f == field.name or f.startswith(field.name + ".")]
+        if not wanted:
+            continue
+        inner = [f[len(field.name) + 1:] for f in wanted if f != field.name]
+        dtype = field.dataType
+        if inner and len(inner) == len(wanted):
+            if isinstance(dtype, T.StructType):
+                dtype = narrow_schema(dtype, inner)
+            elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+                dtype = T.ArrayType(narrow_schema(dtype.elementType, inner), dtype.containsNull)
+        out.append(T.StructField(field.name, dtype, field.nullable))
+    return T.StructType(out)
+
+
 def utf8(c: Column | str) -> Column:
     """Message bytes as text; invalid sequences become replacement characters."""
     c = F.col(c) if isinstance(c, str) else c

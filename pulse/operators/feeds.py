@@ -23,12 +23,10 @@ def _block(order: str, block: int):
     return F.call_function("div", F.col(order), F.lit(block))
 
 
-def drop_repeats(df: DataFrame, feed: Sequence[str] = ("topic", "partition"),
-                 order: str = "offset", payload: str = "value",
-                 block: int = BLOCK) -> DataFrame:
-    """Drop each record whose payload equals that of the record just before it in the same
-    feed (A A B A gives A B A); the first record of a feed is kept. Columns unchanged."""
-    keys = list(feed)
+def _drop_in_blocks(df: DataFrame, keys: list[str], order: str, payload: str,
+                    block: int) -> DataFrame:
+    """Kept records with their block ``_blk`` and ``_rn``, their rank among the kept
+    records of the block (from 1), computed in the same ordered pass as the comparison."""
     tagged = df.withColumn("_blk", _block(order, block)).withColumn("_ghost", F.lit(False))
     # The last record of every block, handed to the next non-empty block of its feed.
     last = (tagged.groupBy(*keys, "_blk")
@@ -45,9 +43,47 @@ def drop_repeats(df: DataFrame, feed: Sequence[str] = ("topic", "partition"),
     both = tagged.select(*cols, "_blk", "_ghost").unionByName(ghost_rows)
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     prev = F.lag(F.struct(F.col(payload).alias("p"))).over(w)
-    kept = both.withColumn("_prev", prev).where(
-        ~F.col("_ghost") & (F.col("_prev").isNull() | ~F.col("_prev.p").eqNullSafe(F.col(payload))))
-    return kept.select(*cols)
+    keep = ~F.col("_ghost") & (F.col("_prev").isNull()
+                               | ~F.col("_prev.p").eqNullSafe(F.col(payload)))
+    running = F.sum(F.col("_keep").cast("long")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    flagged = both.withColumn("_prev", prev).withColumn("_keep", keep)
+    kept = flagged.withColumn("_rn", running).where(F.col("_keep"))
+    return kept.select(*cols, "_blk", "_rn")
+
+
+def drop_repeats(df: DataFrame, feed: Sequence[str] = ("topic", "partition"),
+                 order: str = "offset", payload: str = "value",
+                 block: int = BLOCK) -> DataFrame:
+    """Drop each record whose payload equals that of the record just before it in the same
+    feed (A A B A gives A B A); the first record of a feed is kept. Columns unchanged."""
+    return _drop_in_blocks(df, list(feed), order, payload, block).drop("_blk", "_rn")
+
+
+def _pack_numbered(numbered: DataFrame, n: int, keys: list[str], order: str,
+                   payload: str) -> DataFrame:
+    # The records are read twice (to count each block, then to pack them), so they are
+    # written once to the session's checkpoint folder rather than computed twice.
+    numbered = numbered.checkpoint(eager=True)
+    # A record's index in its feed: its rank in the block plus the number of records in
+    # the feed's earlier blocks (a small table with one row per block).
+    sizes = numbered.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_blk")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    bases = sizes.select(*keys, "_blk", F.coalesce(before, F.lit(0)).alias("_base"))
+    index = F.col("_base") + F.col("_rn") - 1
+    rows = (numbered.join(bases, [*keys, "_blk"], "inner")
+            .withColumn("batch_no", F.call_function("div", index, F.lit(n))))
+    # Most of a batch's records sit in one task, so the partial aggregate assembles the
+    # batch before the shuffle; the shuffle carries whole batches.
+    item = F.struct(F.col(order).alias("o"), utf8(payload).alias("v"))
+    batches = (rows.groupBy(*keys, "batch_no")
+               .agg(F.sort_array(F.collect_list(item)).alias("items"),
+                    F.count(F.lit(1)).alias("_size"))
+               .where(F.col("_size") == n))
+    return batches.select(*keys, "batch_no", F.col("items")[0]["o"].alias("first_offset"),
+                          F.col("items")[n - 1]["o"].alias("last_offset"),
+                          F.to_json(F.transform("items", lambda x: x["v"])).alias("payload"))
 
 
 def pack_batches(kept: DataFrame, n: int = 5, feed: Sequence[str] = ("topic", "partition"),
@@ -57,20 +93,16 @@ def pack_batches(kept: DataFrame, n: int = 5, feed: Sequence[str] = ("topic", "p
     complete batch once as a compact JSON array of its payloads (decoded as UTF-8), with
     its first and last offsets; an incomplete last batch is held back."""
     keys = list(feed)
-    tagged = kept.withColumn("_blk", _block(order, block))
-    sizes = tagged.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_blk")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    bases = sizes.select(*keys, "_blk", F.coalesce(before, F.lit(0)).alias("_base"))
-    local = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order))
-    numbered = (tagged.withColumn("_rn", local).join(bases, [*keys, "_blk"], "inner")
-                .withColumn("batch_no", F.call_function("div", F.col("_base") + F.col("_rn") - 1,
-                                                        F.lit(n))))
-    items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"),
-                                                 utf8(payload).alias("v"))))
-    grouped = (numbered.groupBy(*keys, "batch_no")
-               .agg(items.alias("items"), F.min(order).alias("first_offset"),
-                    F.max(order).alias("last_offset"), F.count(F.lit(1)).alias("_size")))
-    return (grouped.where(F.col("_size") == n)
-            .select(*keys, "batch_no", "first_offset", "last_offset",
-                    F.to_json(F.transform("items", lambda x: x["v"])).alias("payload")))
+    rank = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order))
+    numbered = kept.withColumn("_blk", _block(order, block)).withColumn("_rn", rank)
+    return _pack_numbered(numbered, n, keys, order, payload)
+
+
+def drop_and_pack(df: DataFrame, n: int = 5, feed: Sequence[str] = ("topic", "partition"),
+                  order: str = "offset", payload: str = "value",
+                  block: int = BLOCK) -> DataFrame:
+    """:func:`drop_repeats` then :func:`pack_batches` in one ordered pass: the rank of the
+    kept records is counted while they are compared, so no second sort is needed."""
+    keys = list(feed)
+    return _pack_numbered(_drop_in_blocks(df, keys, order, payload, block), n, keys, order,
+                          payload)

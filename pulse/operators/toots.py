@@ -13,18 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulse.functions.html import html_text
-from pulse.functions.json import has_key, is_object, json_payload, parse_json, utf8
+from pulse.functions.json import (TOOT_SCHEMA, has_key, is_object, json_payload,
+                                  narrow_schema, parse_json, utf8)
 from pulse.functions.time import parse_iso_utc
 
 EPOCH_FLOOR = "0001-01-01 00:00:00"
 
 
-def parse_records(records: DataFrame, *keep: str) -> DataFrame:
+def parse_records(records: DataFrame, *keep: str, fields: list[str] | None = None) -> DataFrame:
     """Records whose value is a JSON object, with the post as struct column ``j`` and the
-    ``keep`` columns (by default partition, offset and timestamp)."""
+    ``keep`` columns (by default partition, offset and timestamp). ``fields`` names the
+    (dotted) post fields the caller reads; only those are parsed."""
     keep = keep or ("partition", "offset", "timestamp")
     text = utf8("value")
-    return records.where(is_object(text)).select(*keep, parse_json(text).alias("j"))
+    schema = narrow_schema(TOOT_SCHEMA, fields) if fields else TOOT_SCHEMA
+    return records.where(is_object(text)).select(*keep, parse_json(text, schema).alias("j"))
 
 
 def is_original(j: Column | None = None) -> Column:
@@ -36,7 +39,7 @@ def is_original(j: Column | None = None) -> Column:
 def compact_payloads(records: DataFrame) -> DataFrame:
     """Each parsed record reduced to {"data", "missatge", "usuari"} as one compact JSON
     text with sorted keys: creation time, content and the account's acct."""
-    parsed = parse_records(records)
+    parsed = parse_records(records, fields=["created_at", "content", "account.acct"])
     payload = json_payload(data=F.col("j.created_at"), missatge=F.col("j.content"),
                            usuari=F.col("j.account.acct"))
     return parsed.select("partition", "offset", payload.alias("payload"))
@@ -44,15 +47,15 @@ def compact_payloads(records: DataFrame) -> DataFrame:
 
 def plain_text(records: DataFrame) -> DataFrame:
     """Plain text of every parsed record whose content is a string (reposts included)."""
-    parsed = parse_records(records).where(F.col("j.content").isNotNull())
+    parsed = parse_records(records, fields=["content"]).where(F.col("j.content").isNotNull())
     return parsed.select("partition", "offset", html_text(F.col("j.content")).alias("text"))
 
 
 def language_key_state(records: DataFrame) -> DataFrame:
     """Messages counted by whether the language key is absent, present with null, or set.
     Absent and null stay apart, which the parsed struct alone cannot tell."""
-    parsed = parse_records(records, "partition", "offset", "value")
     text = utf8("value")
+    parsed = records.where(is_object(text))
     state = (F.when(~has_key(text, "language"), F.lit("absent"))
              .when(F.get_json_object(text, "$.language").isNull(), F.lit("null"))
              .otherwise(F.lit("set")))
@@ -63,7 +66,9 @@ def latest_followers(records: DataFrame) -> DataFrame:
     """Last seen follower count per account: the record with the greatest creation time
     (unreadable counts as earliest), then broker time, partition and offset. A max over a
     struct, so it aggregates partially on the map side and a busy account stays cheap."""
-    parsed = parse_records(records).where(F.col("j.account.acct").isNotNull())
+    parsed = parse_records(records, fields=["created_at", "account.acct",
+                                            "account.followers_count"])
+    parsed = parsed.where(F.col("j.account.acct").isNotNull())
     created = parse_iso_utc(F.col("j.created_at"))
     order = F.struct(F.coalesce(created, F.to_timestamp(F.lit(EPOCH_FLOOR))).alias("t"),
                      F.col("timestamp").alias("b"), F.col("partition").alias("p"),
@@ -78,7 +83,8 @@ def latest_followers(records: DataFrame) -> DataFrame:
 def most_followed_per_language(records: DataFrame) -> DataFrame:
     """Per language of original posts: the account with most followers (null as 0; ties to
     the greatest acct), its count, and the number of originals in the language."""
-    parsed = parse_records(records).where(
+    parsed = parse_records(records, fields=["language", "reblog.id", "account.acct",
+                                            "account.followers_count"]).where(
         is_original() & F.col("j.language").isNotNull() & F.col("j.account.acct").isNotNull())
     best = F.max(F.struct(F.coalesce(F.col("j.account.followers_count"), F.lit(0))
                           .alias("followers"), F.col("j.account.acct").alias("user")))
@@ -93,9 +99,10 @@ def instance_of(j: Column | None = None) -> Column:
     host of the account url; lower-cased; null when neither exists."""
     j = F.col("j") if j is None else j
     acct, url = j["account"]["acct"], j["account"]["url"]
-    from_acct = F.when(acct.contains("@"), F.lower(F.substring_index(acct, "@", -1)))
-    from_url = F.lower(F.regexp_extract(url, r"//([^/]*)", 1))
-    return F.coalesce(F.nullif(from_acct, F.lit("")), F.nullif(from_url, F.lit("")))
+    server = F.lower(F.substring_index(acct, "@", -1))
+    host = F.lower(F.split_part(F.split_part(url, F.lit("//"), F.lit(2)), F.lit("/"), F.lit(1)))
+    return (F.when(acct.contains("@") & (server != ""), server)
+            .when(host != "", host))
 
 
 def kind_of(j: Column | None = None) -> Column:
@@ -113,7 +120,9 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
 
 def instance_window_counts(records: DataFrame, size: str = "1 minute") -> DataFrame:
     """Originals and reposts per event-time tumbling window and server instance."""
-    timed = with_event_time(parse_records(records)).select(
+    parsed = parse_records(records, fields=["created_at", "account.acct", "account.url",
+                                            "reblog.id"])
+    timed = with_event_time(parsed).select(
         "event_time", instance_of().alias("mastodon_instance"), kind_of().alias("kind"))
     return (timed.where(F.col("mastodon_instance").isNotNull())
             .groupBy(F.window("event_time", size).alias("w"), "mastodon_instance", "kind")
@@ -126,7 +135,8 @@ def tag_timeline(records: DataFrame, tag: str, n: int = 20) -> DataFrame:
     """The n newest original posts carrying ``tag`` (case-insensitive, leading '#'
     ignored), one per post id; ties by numeric id, newest first."""
     wanted = tag.removeprefix("#").lower()
-    parsed = parse_records(records).where(is_original())
+    parsed = parse_records(records, fields=["id", "created_at", "content", "account.acct",
+                                            "reblog.id", "tags.name"]).where(is_original())
     tagged = parsed.where(F.exists(F.col("j.tags"), lambda t: F.lower(t["name"]) == wanted))
     posts = tagged.select(F.col("j.id").alias("id"),
                           parse_iso_utc(F.col("j.created_at")).alias("created_at"),

@@ -17,7 +17,7 @@ from pulse.functions.json import is_object, json_payload, parse_json, utf8
 from pulse.functions.time import hour_of_day, local_date, parse_iso_utc
 from pulse.operators.toots import parse_records, read_range
 from pulse.plans.toots import HTML_TO_TEXT_SQL, OBJECTS_SQL_CTE
-from pulse.session import run_folder
+from pulse.session import is_directory, run_folder, table_path
 from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_fields
 from pulse.sources.tables import read_table
 from pulse.streaming import aggregates as agg
@@ -31,7 +31,11 @@ ARRIVAL = "timestamp"
 
 
 def post_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
-    """The post topic of a data folder as a stream."""
+    """The post topic of a data folder as a stream: the files of its folder when the
+    table is a folder of parts, else the single table file."""
+    path = table_path(root, "toot_records")
+    if is_directory(spark, path):
+        return topic_stream(spark, path, None, max_files_per_trigger)
     return topic_stream(spark, root, TOPIC_FILES, max_files_per_trigger)
 
 
@@ -221,7 +225,9 @@ TOOT_POST_COLUMNS = ("id string, created_at timestamp, content string, language
 
 def toot_posts(records: DataFrame) -> DataFrame:
     """Original posts with a non-null id, flattened."""
-    posts = parse_records(records, "partition", "offset").where(
+    fields = ["id", "created_at", "content", "language", "account.username",
+              "account.followers_count", "reblog.id"]
+    posts = parse_records(records, "partition", "offset", fields=fields).where(
         F.col("j.id").isNotNull() & F.col("j.reblog").isNull())
     return posts.select(F.col("j.id").alias("id"),
                         parse_iso_utc(F.col("j.created_at")).alias("created_at"),
@@ -247,7 +253,8 @@ FROM obj WHERE s->>'$.id' IS NOT NULL AND {_ORIGINAL_SQL}"""
 
 def toot_text_feed(spark: SparkSession, root: str) -> DataFrame:
     """A stateless appended feed of the plain text of every post with content."""
-    posts = parse_records(post_stream(spark, root), "partition", "offset").where(
+    posts = parse_records(post_stream(spark, root), "partition", "offset",
+                          fields=["content"]).where(
         F.col("j.content").isNotNull())
     feed = posts.select("partition", "offset", html_text(F.col("j.content")).alias("text"))
     run = _append_job(spark, "toot_text_feed", feed)
@@ -299,7 +306,8 @@ def land_toots_avro(spark: SparkSession, root: str) -> DataFrame:
 
 def land_avro(spark: SparkSession, records: DataFrame) -> str:
     """Land compact posts of a record stream as Avro events; returns the run folder."""
-    parsed = parse_records(records, "partition", "offset", "timestamp")
+    parsed = parse_records(records, "partition", "offset", "timestamp",
+                           fields=["created_at", "content", "account.acct"])
     payload = json_payload(data=F.col("j.created_at"), missatge=F.col("j.content"),
                            usuari=F.col("j.account.acct"))
     millis = F.unix_millis(F.col("timestamp")).cast("string")

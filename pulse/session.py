@@ -18,11 +18,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "pulse", extra: dict | None = None) -> SparkSession:
-    """A session configured the way the library expects: UTC, AQE on, no web UI."""
+                  app_name: str = "pulse", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session configured the way the library expects: UTC, AQE on, no web UI. In local
+    mode all tasks run in the driver's JVM, so ``driver_memory`` is their memory."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -68,3 +71,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -18,9 +18,14 @@ from pulse.functions.text import with_default
 from pulse.operators.toots import is_original, parse_records
 
 
+# Post fields read by the stream aggregations.
+POST_FIELDS = ["created_at", "language", "content", "account.acct", "account.followers_count",
+               "reblog.id"]
+
+
 def originals(records: DataFrame, *keep: str) -> DataFrame:
     """Parsed original posts (reblog absent or null) with column ``j``."""
-    return parse_records(records, *keep).where(is_original())
+    return parse_records(records, *keep, fields=POST_FIELDS).where(is_original())
 
 
 def running_total(posts: DataFrame) -> DataFrame:

@@ -71,3 +71,14 @@ def test_pack_batches_holds_back_remainder(spark, block):
     got = feeds.pack_batches(df, 5, block=block).orderBy("batch_no").collect()
     assert [(r.batch_no, r.first_offset, r.last_offset) for r in got] == [(0, 0, 4), (1, 5, 9)]
     assert json.loads(got[1].payload) == ["v5", "v6", "v7", "v8", "v9"]
+
+
+@pytest.mark.parametrize("block", [2, 3, 7, 1 << 16])
+def test_drop_and_pack_matches_two_steps(spark, block):
+    values = ["a", "a", "b", "c", "c", "c", "d", "e", "f", "f", "g", "h", "i", "j", "k", "k",
+              "l", "m", "n", "o", "p", "q"]
+    df = _feed(spark, values, block)
+    one = feeds.drop_and_pack(df, 3, block=block)
+    two = feeds.pack_batches(feeds.drop_repeats(df, block=block), 3, block=block)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
+    assert one.count() == (len(values) - 5) // 3
