@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulse.functions.json import utf8
+from pulse.session import ensure_checkpoint_dir
 
 BLOCK = 1 << 16
 
@@ -64,6 +65,7 @@ def _pack_numbered(numbered: DataFrame, n: int, keys: list[str], order: str,
                    payload: str) -> DataFrame:
     # The records are read twice (to count each block, then to pack them), so they are
     # written once to the session's checkpoint folder rather than computed twice.
+    ensure_checkpoint_dir(numbered.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     # A record's index in its feed: its rank in the block plus the number of records in
     # the feed's earlier blocks (a small table with one row per block).

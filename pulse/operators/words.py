@@ -84,13 +84,12 @@ def plural_lengths(counts: DataFrame, suffix: str = "s") -> DataFrame:
 def word_line_index(lines: DataFrame, value: str = "value", key: str = "line_id",
                     block: int = LINE_BLOCK) -> DataFrame:
     """Per distinct word: the ascending distinct line ids where it occurs and its total
-    occurrences. Occurrences are first counted per (word, line); the id lists are sorted
-    per block of line ids in parallel and only then concatenated, block by block."""
-    per_line = (words(lines, value, key).groupBy("word", key)
-                .agg(F.count(F.lit(1)).alias("n")))
-    per_block = (per_line.groupBy("word", F.floor(F.col(key) / block).alias("block"))
-                 .agg(F.sort_array(F.collect_list(key)).alias("ids"),
-                      F.sum("n").alias("n")))
+    occurrences. The id sets are built per block of line ids in parallel, de-duplicated
+    on the map side already, and only then concatenated, block by block."""
+    occurrences = words(lines, value, key)
+    per_block = (occurrences.groupBy("word", F.floor(F.col(key) / block).alias("block"))
+                 .agg(F.sort_array(F.collect_set(key)).alias("ids"),
+                      F.count(F.lit(1)).alias("n")))
     ordered = F.sort_array(F.collect_list(F.struct("block", "ids")))
     return (per_block.groupBy("word")
             .agg(F.flatten(F.transform(ordered, lambda b: b["ids"])).alias("lines"),
