@@ -1,9 +1,9 @@
 """Operators over records of the federated-post topic: parsing, payloads, plain text,
 per-account and per-language summaries, instance counts and a hashtag timeline.
 
-Records carry Kafka's row schema (topic, partition, offset, timestamp, key, value). Values
-are parsed once with a declared schema; a record counts as parsed only when its value is a
-well-formed JSON object. Every operator works on a batch DataFrame and, unless it sorts or
+Records carry Kafka's row schema (topic, partition, offset, timestamp, key, value). A record
+counts as parsed only when its value is a well-formed JSON object; values are then parsed
+with the declared post schema, narrowed to the fields each operator reads. Every operator works on a batch DataFrame and, unless it sorts or
 ranks, on a streaming one too.
 """
 
