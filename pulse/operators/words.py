@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulse.functions.text import (add_suffix, char_count, consonant_count, normalize_text,
                                   tokens, vowel_count, word_count)
+from pulse.operators.ranking import number_rows
 
 # Line ids are grouped into blocks of this many ids when building per-word line lists, so
 # a word found on most lines is sorted and de-duplicated by many tasks, not one.
@@ -60,12 +61,11 @@ def words_with_char(counts: DataFrame, ch: str = "s", n: int = 2) -> DataFrame:
 
 def words_of_length(counts: DataFrame, n: int = 7) -> DataFrame:
     """Frequency ranking of the words of exactly ``n`` characters: rank 1 is the most
-    repeated; the number of rows is the number of such words. The ranking window runs
-    over the distinct words only, after the occurrences have been aggregated."""
+    repeated; the number of rows is the number of such words. The ranks are assigned in
+    parallel over range partitions of the ranking, not in one task."""
     order = [F.desc("count"), F.asc("word")]
-    return (counts.where(F.length("word") == n)
-            .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "count")
-            .orderBy("rank"))
+    ranked = number_rows(counts.where(F.length("word") == n), order)
+    return ranked.select("rank", "word", "count").orderBy("rank")
 
 
 def consonant_heavy_words(counts: DataFrame) -> DataFrame:

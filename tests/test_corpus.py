@@ -67,3 +67,17 @@ def test_line_index_small_blocks(spark):
     got = {r.word: (r.lines, r.occurrences)
            for r in w.word_line_index(lines, block=2).collect()}
     assert got == {"a": ([1, 2, 9], 4), "b": ([1, 5], 2), "c": ([2], 1)}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_number_rows_matches_a_single_window(spark, parts):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from pulse.operators.ranking import number_rows
+    rows = [(f"w{i % 37}", (i * 7919) % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "word string, count bigint").distinct()
+    order = [F.desc("count"), F.asc("word")]
+    got = {(r.word, r["count"]): r["rank"] for r in number_rows(df, order, partitions=parts).collect()}
+    want = {(r.word, r["count"]): r["rank"] for r in
+            df.select("*", F.row_number().over(Window.orderBy(*order)).alias("rank")).collect()}
+    assert got == want
