@@ -15,6 +15,8 @@ from pulse.functions.text import strip_white_space
 # Elements and markup whose content is never text.
 NON_TEXT_PATTERN = (r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
                     r"|<style\b[^>]*>.*?</style\s*>")
+# Cheap test for the markup above, so most texts skip the costlier removal.
+NON_TEXT_START = r"(?i)<(?:!--|script|style)"
 TAG_PATTERN = r"<[^>]*>"
 
 # Named entities decoded, with their characters.
@@ -57,7 +59,8 @@ def decode_entities(c: Column | str) -> Column:
 def html_text(c: Column | str) -> Column:
     """Stripped, entity-decoded text nodes joined by one space; '' for empty input."""
     c = F.col(c) if isinstance(c, str) else c
-    body = F.regexp_replace(c, F.lit(NON_TEXT_PATTERN), F.lit(" <x> "))
+    body = F.when(c.rlike(NON_TEXT_START),
+                  F.regexp_replace(c, F.lit(NON_TEXT_PATTERN), F.lit(" <x> "))).otherwise(c)
     nodes = F.split(body, TAG_PATTERN)
     stripped = F.transform(nodes, lambda n: strip_white_space(decode_entities(n)))
     return F.array_join(F.filter(stripped, lambda n: n != ""), " ")
