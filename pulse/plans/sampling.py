@@ -37,8 +37,10 @@ def seat_quota_fractions(spark: SparkSession, root: str) -> DataFrame:
 _PER_SEAT = POSTS_PER_SEAT_SQL.replace("ORDER BY ratio_tweets_diputado, capital", "")
 QUOTA_SQL_CTE = f"""
 per_seat AS ({_PER_SEAT}),
-m AS (SELECT floor(min(ratio_tweets_diputado) * 100) / 100 AS r FROM per_seat),
-fr AS (SELECT capital, diputados * r / tweets AS fraction FROM per_seat, m)"""
+fr AS (SELECT capital,
+              diputados * (SELECT floor(min(ratio_tweets_diputado) * 100) / 100 FROM per_seat)
+                / tweets AS fraction
+       FROM per_seat)"""
 
 SEAT_QUOTA_FRACTIONS_SQL = f"WITH {QUOTA_SQL_CTE} SELECT capital, fraction FROM fr"
 

@@ -144,7 +144,7 @@ def sliding_top_languages(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 
 SLIDING_SQL_CTE = """,
-slide AS (SELECT o.*, i FROM orig o, range(12) r(i))"""
+slide AS (SELECT o.*, unnest(range(12)) AS i FROM orig o)"""
 
 SLIDING_TOP_LANGUAGES_SQL = f"""WITH {ORIGINALS_SQL_CTE}{SLIDING_SQL_CTE},
 c AS ({_sliding_sql('"timestamp"', 60, 5)}, coalesce(language, 'Unknown') AS language,
