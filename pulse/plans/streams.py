@@ -153,17 +153,20 @@ SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start
                  ORDER BY count DESC, language)::INTEGER AS rank FROM c) WHERE rank <= 10"""
 
 
+def _rank_dashboard(k: int):
+    order = [F.desc("num_toots"), F.asc("lang")]
+    return lambda rows: agg.top_per_window(rows, k, order, rank=None)
+
+
 def language_dashboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per sliding minute and language: posts, mean content length, most-followed account,
     for the ten busiest languages of each window."""
     posts = agg.originals(post_stream(spark, root), ARRIVAL)
     stream = agg.dashboard_aggregate(posts, ARRIVAL, "60 seconds", "5 seconds")
-    rank = lambda df: agg.top_per_window(df, k, [F.desc("num_toots"), F.asc("lang")],
-                                         rank=None)
     return _snapshot_job(spark, "language_dashboard", stream,
                          "window_start timestamp, window_end timestamp, lang string, "
                          "num_toots bigint, avg_len_content double, user string, "
-                         "followers bigint", transform=rank)
+                         "followers bigint", transform=_rank_dashboard(k))
 
 
 LANGUAGE_DASHBOARD_SQL = f"""WITH {ORIGINALS_SQL_CTE}{SLIDING_SQL_CTE},
@@ -354,9 +357,7 @@ def per_batch_dashboard_publish(spark: SparkSession, root: str, k: int = 10) ->
     run = run_folder(spark, "per_batch_dashboard_publish")
     posts = agg.originals(post_stream(spark, root), ARRIVAL)
     stream = agg.dashboard_aggregate(posts, ARRIVAL, "60 seconds", "5 seconds")
-    rank = lambda df: agg.top_per_window(df, k, [F.desc("num_toots"), F.asc("lang")],
-                                         rank=None)
-    finish(publish_batches(stream, rank, f"{run}/out", f"{run}/checkpoint"))
+    finish(publish_batches(stream, _rank_dashboard(k), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 

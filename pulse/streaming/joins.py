@@ -24,7 +24,9 @@ TIME_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def as_count_rows(counts: DataFrame, kind: str) -> DataFrame:
     """Rows of one kind of an instance-window count table, in the stream row format."""
-    text = lambda c: F.date_format(F.col(c), TIME_TEXT)
+    def text(c: str):
+        return F.date_format(F.col(c), TIME_TEXT)
+
     return counts.where(F.col("kind") == kind).select(
         F.struct(text("window_start").alias("start"), text("window_end").alias("end"))
         .alias("window"), "mastodon_instance", F.col("count").cast("int").alias("count"))

@@ -29,8 +29,10 @@ def test_sliding_counts_survive_restart(spark, data_root, tmp_path):
     topic, out, ckpt = str(tmp_path / "t"), str(tmp_path / "o"), str(tmp_path / "c")
     base = time.time() - 1000
     # Windows of 12 hours sliding by one hour keep the 12:1 overlap with enough rows each.
-    build = lambda s: agg.window_counts(agg.originals(s, "timestamp"), "timestamp", "12 hours",
-                                        "1 hour", key=agg.language("Unknown"))
+    def build(stream):
+        return agg.window_counts(agg.originals(stream, "timestamp"), "timestamp", "12 hours",
+                                 "1 hour", key=agg.language("Unknown"))
+
     for i in range(4):
         _write_wave(recs.where(F.col("offset") % 4 == i), f"{topic}/w{i}", base + i)
         if i in (1, 3):
