@@ -131,14 +131,16 @@ def instance_window_counts(records: DataFrame, size: str = "1 minute") -> DataFr
                     "mastodon_instance", "kind", "count"))
 
 
-def tag_timeline(records: DataFrame, tag: str, n: int = 20) -> DataFrame:
+def tag_timeline(records: DataFrame, tag: str | None, n: int = 20) -> DataFrame:
     """The n newest original posts carrying ``tag`` (case-insensitive, leading '#'
-    ignored), one per post id; ties by numeric id, newest first."""
-    wanted = tag.removeprefix("#").lower()
+    ignored; every original post when ``tag`` is None), one per post id; ties by numeric
+    id, newest first. Each partition keeps its own n newest; one small merge ranks them."""
     parsed = parse_records(records, fields=["id", "created_at", "content", "account.acct",
                                             "reblog.id", "tags.name"]).where(is_original())
-    tagged = parsed.where(F.exists(F.col("j.tags"), lambda t: F.lower(t["name"]) == wanted))
-    posts = tagged.select(F.col("j.id").alias("id"),
+    if tag is not None:
+        wanted = tag.removeprefix("#").lower()
+        parsed = parsed.where(F.exists(F.col("j.tags"), lambda t: F.lower(t["name"]) == wanted))
+    posts = parsed.select(F.col("j.id").alias("id"),
                           parse_iso_utc(F.col("j.created_at")).alias("created_at"),
                           F.col("j.account.acct").alias("acct"),
                           F.col("j.content").alias("content"))

@@ -7,6 +7,7 @@ import json
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulse.operators import toots
 from pulse.sources.tables import TOPIC_SCHEMA
@@ -80,3 +81,29 @@ def test_timeline_tag_is_case_insensitive(records):
 def test_plain_text_skips_missing_content(records):
     got = {r.offset: r.text for r in toots.plain_text(records).collect()}
     assert got == {0: "a", 1: "", 2: 'é & "q"', 8: "b"}
+
+
+def test_timeline_without_tag(records):
+    got = [r.id for r in toots.tag_timeline(records, None, 3).collect()]
+    # Originals only (offset 1 is a repost), newest first; an unreadable time sorts last.
+    assert got == ["6", "3", "1"]
+
+
+def test_compact_payloads_stream_to_topic(spark, tmp_path):
+    from pulse.sources.topics import read_topic_folder, stream_to_topic
+    from pulse.streaming.sinks import finish
+    from pulse.streaming.sources import topic_stream
+    rows = [("t", 0, i, T0, 0, None, v.encode()) for i, v in enumerate(VALUES)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(str(tmp_path / "in"))
+    stream = toots.parse_records(topic_stream(spark, str(tmp_path / "in")),
+                                 fields=["account.acct"]).select(
+        "offset", F.col("j.account.acct").alias("acct"))
+    q = stream_to_topic(stream.select("acct", F.col("offset").cast("string").alias("v")),
+                        "acct_topic", "acct", "v", str(tmp_path / "ckpt"),
+                        folder=str(tmp_path / "topic"))
+    finish(q)
+    back = read_topic_folder(spark, str(tmp_path / "topic")).collect()
+    assert sorted((r.key, r.value) for r in back) == sorted(
+        [(a.encode(), str(o).encode()) for o, a in
+         [(0, "x@Host.Example"), (1, "y"), (2, "z@h.example"), (3, "w"), (8, "v@host.example")]])
+    assert {r.topic for r in back} == {"acct_topic"}
