@@ -16,13 +16,14 @@ from pulse.streaming.sources import topic_stream
 
 
 def restartable_language_counts(spark: SparkSession, topic: str, out: str, checkpoint: str,
-                                trigger: str = "10 seconds",
-                                file_glob: str | None = None) -> StreamingQuery:
+                                trigger: str = "10 seconds", file_glob: str | None = None,
+                                keep: int | None = 2) -> StreamingQuery:
     """Running originals per language over a topic folder, on a fixed processing-time
-    cadence, complete mode, one snapshot per batch under ``out``."""
+    cadence, complete mode, one snapshot per batch under ``out`` (the newest ``keep`` of
+    this run are kept)."""
     posts = agg.originals(topic_stream(spark, topic, file_glob))
     counts = agg.running_counts(posts, agg.language())
-    return start_snapshots(counts, out, checkpoint, "complete", trigger=trigger)
+    return start_snapshots(counts, out, checkpoint, "complete", trigger=trigger, keep=keep)
 
 
 def publish_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], out: str,

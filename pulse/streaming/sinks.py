@@ -41,21 +41,38 @@ def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 
 
 def snapshot_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                    fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+                    fmt: str = "parquet", keep: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch, post-processed by ``transform``, to
-    ``path/batch_id=<id>``. Replaying a batch id overwrites the same folder."""
+    ``path/batch_id=<id>``. Replaying a batch id overwrites the same folder. With ``keep``,
+    only the newest ``keep`` snapshots written by this writer are kept: older ones that it
+    wrote itself are removed once a newer one is complete (never folders of earlier runs)."""
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(f"{path}/{SNAPSHOT_PREFIX}{batch_id}")
+        target = f"{path}/{SNAPSHOT_PREFIX}{batch_id}"
+        out.write.mode("overwrite").format(fmt).save(target)
+        if target not in written:
+            written.append(target)
+        while keep is not None and len(written) > keep:
+            _remove_folder(batch.sparkSession, written.pop(0))
     return write
 
 
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def start_snapshots(df: DataFrame, path: str, checkpoint: str, mode: str = "complete",
                     transform: Callable[[DataFrame], DataFrame] | None = None,
-                    trigger: str | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Run a (usually complete-mode) query, publishing each batch as a snapshot folder."""
+                    trigger: str | None = None, fmt: str = "parquet",
+                    keep: int | None = None) -> StreamingQuery:
+    """Run a (usually complete-mode) query, publishing each batch as a snapshot folder;
+    ``keep`` bounds how many of this run's snapshots stay (see :func:`snapshot_writer`)."""
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(snapshot_writer(path, transform, fmt)))
+              .foreachBatch(snapshot_writer(path, transform, fmt, keep)))
     return _trigger(writer, trigger).start()
 
 

@@ -53,3 +53,14 @@ def test_dashboard_batches_are_ranked(spark, data_root):
     out = streams.per_batch_dashboard_publish(spark, folder(data_root, "sf0.01"))
     per_window = out.groupBy("batch_id", "window_start").count()
     assert per_window.agg(F.max("count")).first()[0] <= 10
+
+
+def test_snapshot_writer_keeps_newest_of_its_own(spark, tmp_path):
+    out = tmp_path / "out"
+    batch = spark.createDataFrame([(1, "a")], "k int, v string")
+    # A folder from an earlier run: never removed by a later writer.
+    snapshot_writer(str(out))(batch, 0)
+    write = snapshot_writer(str(out), keep=2)
+    for batch_id in range(1, 5):
+        write(batch, batch_id)
+    assert snapshot_ids(spark, str(out)) == [0, 3, 4]
