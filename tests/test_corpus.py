@@ -81,3 +81,15 @@ def test_number_rows_matches_a_single_window(spark, parts):
     want = {(r.word, r["count"]): r["rank"] for r in
             df.select("*", F.row_number().over(Window.orderBy(*order)).alias("rank")).collect()}
     assert got == want
+
+
+def test_counts_sum_to_tokens(spark, data_root):
+    from pyspark.sql import functions as F
+    lines = corpus.lines(spark, folder(data_root, "odd"))
+    counts = w.word_counts(lines)
+    stats = w.vocabulary_stats(counts).first()
+    assert counts.agg(F.sum("count")).first()[0] == stats.tokens
+    index = w.word_line_index(lines)
+    joined = index.join(counts, "word")
+    assert joined.where("occurrences <> count or size(lines) > occurrences").count() == 0
+    assert joined.count() == counts.count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -79,3 +80,24 @@ def test_closed_windows_with_watermark(spark, data_root, tmp_path):
     want = agg.window_counts(agg.originals(recs, "timestamp"), "timestamp", "1 hour",
                              key=agg.language())
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_late_records_still_count(spark, tmp_path):
+    # Made-up posts: the second wave brings a post created an hour before the first wave.
+    def record(offset, created):
+        value = ('{"id":"%d","created_at":"%s","language":"ca","reblog":null}'
+                 % (offset, created)).encode()
+        return ("t", 0, offset, datetime(2023, 11, 6, 13), 0, None, value)
+
+    topic, out, ckpt = str(tmp_path / "t"), str(tmp_path / "o"), str(tmp_path / "c")
+    base = time.time() - 1000
+    waves = [[record(0, "2023-11-06T12:30:00Z"), record(1, "2023-11-06T12:31:00Z")],
+             [record(2, "2023-11-06T11:30:00Z")]]
+    for i, wave in enumerate(waves):
+        _write_wave(spark.createDataFrame(wave, TOPIC_SCHEMA), f"{topic}/w{i}", base + i)
+        stream = topic_stream(spark, topic + "/*", max_files_per_trigger=1)
+        timed = agg.originals(stream).withColumn("t", F.to_timestamp("j.created_at"))
+        finish(start_snapshots(agg.window_counts(timed, "t", "1 hour", key=agg.language()),
+                               out, ckpt))
+    got = sorted((str(r.window_start), r["count"]) for r in latest_snapshot(spark, out, "x int").collect())
+    assert got == [("2023-11-06 11:00:00", 1), ("2023-11-06 12:00:00", 2)]
