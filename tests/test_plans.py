@@ -64,3 +64,25 @@ def test_offsets_pushed_to_scan(spark, data_root):
 def test_dimension_broadcast(spark, data_root):
     plan = plan_text(warehouse.reservations_by_room_type(spark, folder(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_large_dimension_falls_back_to_shuffle_join(spark, data_root):
+    from pulse.operators import joins
+    from pulse.operators.warehouse import count_by_dimension
+    from pulse.sources.tables import read_table
+    root = folder(data_root, "sf0.001")
+    fact, dim = read_table(spark, root, "h_reserva"), read_table(spark, root, "d_tipo_habitacion")
+    small = count_by_dimension(fact, dim, "id_tipo_habitacion", "desc_tipo_habitacion")
+    try:
+        # Switch off Spark's own size-based broadcast so only the checked hint counts.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        d = joins.bounded_broadcast(dim.select("id_tipo_habitacion", "desc_tipo_habitacion"), 5)
+        large = fact.select("id_tipo_habitacion").join(d, "id_tipo_habitacion") \
+            .groupBy("desc_tipo_habitacion").count()
+        plan = plan_text(large)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert sorted(map(tuple, large.collect())) == sorted(map(tuple, small.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
