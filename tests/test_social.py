@@ -53,3 +53,13 @@ def test_per_seat_has_no_python_and_broadcasts(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Broadcast" in plan
+
+
+def test_hour_and_day_in_another_zone(spark, data_root):
+    from pulse.operators import social as so
+    root = folder(data_root, "sf0.01")
+    got = so.posts_per_hour_day(social.posts(spark, root), tz="Europe/Madrid")
+    sql = """SELECT hour(created_at AT TIME ZONE 'Europe/Madrid')::INTEGER AS hour,
+                    strftime(created_at AT TIME ZONE 'Europe/Madrid', '%m-%d-%y') AS day,
+                    count(*) AS count FROM tweets GROUP BY 1, 2"""
+    assert_same_rows(got, duck_query(root, sql))
