@@ -32,16 +32,20 @@ def position_messages(states: DataFrame) -> DataFrame:
     return fields.select(F.col("callsign").alias("key"), *FEED_FIELDS, value.alias("value"))
 
 
+# Columns returned by the random draw, in order.
+DRAW_COLUMNS = ["icao24", "snapshot_time", "callsign", "origin_country", "longitude",
+                "latitude", "baro_altitude", "velocity", "vertical_rate"]
+
+
 def random_states(states: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly n pseudo-random states, repeatable whatever the partitioning: the smallest
-    hashes of '<seed>:<icao24>:<snapshot epoch microseconds>', ranked from 1."""
+    hashes of '<seed>:<icao24>:<snapshot epoch microseconds>', ranked from 1. Polls of one
+    aircraft at one time share a hash; they are ordered by their remaining columns."""
     parts = [F.col("icao24"), F.unix_micros(F.col("snapshot_time"))]
-    ties = [F.col("icao24"), F.col("snapshot_time")]
+    ties = [F.col(c).asc_nulls_first() for c in DRAW_COLUMNS]
     top = sample_n(states, n, seed, parts, ties)
-    rank = F.row_number().over(Window.orderBy("_h", "icao24", "snapshot_time"))
-    return top.select(rank.alias("rank"), "icao24", "snapshot_time", "callsign",
-                      "origin_country", "longitude", "latitude", "baro_altitude", "velocity",
-                      "vertical_rate").orderBy("rank")
+    rank = F.row_number().over(Window.orderBy(F.col("_h"), *ties))
+    return top.select(rank.alias("rank"), *DRAW_COLUMNS).orderBy("rank")
 
 
 def aircraft_per_country(states: DataFrame) -> DataFrame:

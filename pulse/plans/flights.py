@@ -54,13 +54,17 @@ def random_flights_n(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return fl.random_states(states(spark, root), n, 42)
 
 
-RANDOM_FLIGHTS_N_SQL = """
-SELECT row_number() OVER (ORDER BY h, icao24, snapshot_time)::INTEGER AS rank, icao24,
+_DRAW_ORDER = ("h, icao24 NULLS FIRST, snapshot_time NULLS FIRST, callsign NULLS FIRST, "
+               "origin_country NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST, "
+               "baro_altitude NULLS FIRST, velocity NULLS FIRST, vertical_rate NULLS FIRST")
+
+RANDOM_FLIGHTS_N_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_DRAW_ORDER})::INTEGER AS rank, icao24,
        snapshot_time, callsign, origin_country, longitude, latitude, baro_altitude, velocity,
        vertical_rate
 FROM (SELECT *, ('0x' || substr(md5('42:' || icao24 || ':' || epoch_us(snapshot_time)::VARCHAR),
                                 1, 8))::BIGINT AS h FROM flight_states)
-ORDER BY h, icao24, snapshot_time LIMIT 5"""
+ORDER BY {_DRAW_ORDER} LIMIT 5"""
 
 
 def aircraft_per_country(spark: SparkSession, root: str) -> DataFrame:
