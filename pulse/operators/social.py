@@ -139,3 +139,13 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
                         F.col("user.followers_count").alias("followers_count"),
                         F.col("place.name").alias("place_name"),
                         F.col(f"{REPOST_MARKER}.user.screen_name").alias("retweeted_screen_name"))
+
+
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: among rows sharing it, the greatest by their other columns, so
+    the choice never depends on partitioning or retries. A partial aggregate, so a key
+    repeated a million times is reduced on the map side."""
+    others = [c for c in df.columns if c != key]
+    best = F.max(F.struct(*[F.col(c) for c in others])).alias("_row")
+    return df.groupBy(key).agg(best).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]) \
+        .select(*df.columns)

@@ -16,6 +16,7 @@ from pulse.functions.html import html_text
 from pulse.functions.json import (TOOT_SCHEMA, has_key, is_object, json_payload,
                                   narrow_schema, parse_json, utf8)
 from pulse.functions.time import parse_iso_utc
+from pulse.operators.social import one_per_key
 
 EPOCH_FLOOR = "0001-01-01 00:00:00"
 
@@ -144,7 +145,7 @@ def tag_timeline(records: DataFrame, tag: str | None, n: int = 20) -> DataFrame:
                           parse_iso_utc(F.col("j.created_at")).alias("created_at"),
                           F.col("j.account.acct").alias("acct"),
                           F.col("j.content").alias("content"))
-    one_per_id = posts.dropDuplicates(["id"])
+    one_per_id = one_per_key(posts, "id")
     order = [F.desc_nulls_last("created_at"), F.desc(F.col("id").try_cast("decimal(38,0)")),
              F.desc("id")]
     top = one_per_id.orderBy(*order).limit(n)

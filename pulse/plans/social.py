@@ -161,7 +161,7 @@ def load_posts(raw: DataFrame, target: str, quarantine: str) -> None:
     row per valid post id to ``target``, replacing both folders."""
     valid = social.valid_posts()
     raw.where(~valid).write.mode("overwrite").parquet(quarantine)
-    social.flatten_posts(raw.where(valid).dropDuplicates(["id"])) \
+    social.flatten_posts(social.one_per_key(raw.where(valid), "id")) \
         .write.mode("overwrite").parquet(target)
 
 

@@ -41,6 +41,15 @@ def test_post_table_load(spark, data_root):
     assert_same_rows(got, duck_query(odd, f"SELECT id FROM ({social.POST_TABLE_LOAD_SQL})"))
 
 
+def test_one_per_key_is_deterministic(spark):
+    from pulse.operators.social import one_per_key
+    rows = [(1, "b", 2), (1, "a", 9), (1, "b", 1), (2, None, 3), (2, None, None)]
+    df = spark.createDataFrame(rows, "k int, s string, n int")
+    want = {(1, "b", 2), (2, None, 3)}
+    assert {tuple(r) for r in one_per_key(df, "k").collect()} == want
+    assert {tuple(r) for r in one_per_key(df.repartition(3), "k").collect()} == want
+
+
 def test_position_feed_round_trip(spark, data_root):
     root = folder(data_root, "sf0.01")
     got = flights.flight_position_feed(spark, root)
