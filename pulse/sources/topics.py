@@ -48,7 +48,9 @@ def write_topic(df: DataFrame, topic: str, key: str | None, value: str,
 def stream_to_topic(df: DataFrame, topic: str, key: str | None, value: str, checkpoint: str,
                     folder: str | None = None, servers: str | None = None,
                     partitions: int = DEFAULT_PARTITIONS) -> StreamingQuery:
-    """The streaming form of :func:`write_topic`, exactly once through its checkpoint."""
+    """The streaming form of :func:`write_topic`. Into a folder topic each message lands
+    exactly once (the file sink's commit log); Kafka's sink is at-least-once, so readers
+    of a Kafka topic should tolerate a repeated message after a restart."""
     messages = as_messages(df, key, value)
     if servers:
         return (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
