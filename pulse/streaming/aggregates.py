@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pulse.functions.text import with_default
 from pulse.operators.toots import is_original, parse_records
 
-
 # Post fields read by the stream aggregations.
 POST_FIELDS = ["created_at", "language", "content", "account.acct", "account.followers_count",
                "reblog.id"]
