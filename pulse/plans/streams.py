@@ -24,15 +24,24 @@ from pulse.streaming import aggregates as agg
 from pulse.streaming.queries import publish_batches
 from pulse.streaming.sinks import (AVRO_FORMAT, finish, latest_snapshot, start_append,
                                    start_snapshots)
-from pulse.streaming.sources import topic_stream
+from pulse.streaming.sources import kafka_stream, topic_stream
 
 TOPIC_FILES = "toot_records.parquet"
 ARRIVAL = "timestamp"
 
 
+# Session settings that point the streaming jobs at a Kafka topic instead of topic files.
+KAFKA_SERVERS_CONF = "pulse.kafka.servers"
+KAFKA_TOPIC_CONF = "pulse.kafka.topic"
+
+
 def post_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
-    """The post topic of a data folder as a stream: the files of its folder when the
-    table is a folder of parts, else the single table file."""
+    """The post topic as a stream, from its earliest record: a Kafka topic when the
+    session sets ``pulse.kafka.servers`` (and ``pulse.kafka.topic``), otherwise the topic
+    files of the data folder (the table's folder of parts, or its single file)."""
+    servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
+    if servers:
+        return kafka_stream(spark, servers, spark.conf.get(KAFKA_TOPIC_CONF, "toot_records"))
     path = table_path(root, "toot_records")
     if is_directory(spark, path):
         return topic_stream(spark, path, None, max_files_per_trigger)

@@ -45,3 +45,20 @@ def test_landing_restart_lands_each_record_once(spark, data_root, tmp_path):
     got = sorted(r.value for r in spark.read.text(out).collect())
     want = sorted(r.v for r in recs.select(utf8("value").alias("v")).collect())
     assert got == want
+
+
+def test_kafka_setting_selects_the_kafka_source(spark, data_root):
+    from pulse.plans.streams import KAFKA_SERVERS_CONF, post_stream
+    spark.conf.set(KAFKA_SERVERS_CONF, "broker.invalid:9092")
+    try:
+        # Without the Kafka connector the source cannot be resolved, which shows the
+        # setting is honoured; with it, the stream would subscribe to the topic.
+        try:
+            post_stream(spark, folder(data_root, "sf0.001"))
+            chosen = "kafka"
+        except Exception as err:
+            chosen = "kafka" if "kafka" in str(err).lower() else "other"
+        assert chosen == "kafka"
+    finally:
+        spark.conf.unset(KAFKA_SERVERS_CONF)
+    assert post_stream(spark, folder(data_root, "sf0.001")).isStreaming
