@@ -22,8 +22,8 @@ from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_field
 from pulse.sources.tables import read_table
 from pulse.streaming import aggregates as agg
 from pulse.streaming.queries import publish_batches
-from pulse.streaming.sinks import (AVRO_FORMAT, finish, latest_snapshot, start_append,
-                                   start_snapshots)
+from pulse.streaming.sinks import (AVRO_FORMAT, finish, land_avro, land_by_time, land_text,
+                                   latest_snapshot, start_append, start_snapshots)
 from pulse.streaming.sources import kafka_stream, topic_stream
 
 TOPIC_FILES = "toot_records.parquet"
@@ -56,10 +56,9 @@ def _snapshot_job(spark, name, stream, empty_schema, transform=None, mode="compl
     return latest_snapshot(spark, f"{run}/out", empty_schema)
 
 
-def _append_job(spark, name, stream, fmt="parquet", partition_by=None, options=None):
+def _append_job(spark, name, stream, fmt="parquet"):
     run = run_folder(spark, name)
-    query = start_append(stream, f"{run}/out", f"{run}/checkpoint", fmt, partition_by, options)
-    finish(query)
+    finish(start_append(stream, f"{run}/out", f"{run}/checkpoint", fmt))
     return run
 
 
@@ -279,7 +278,8 @@ TOOT_TEXT_FEED_SQL = HTML_TO_TEXT_SQL
 def land_toot_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every message landed as one line of text files; the landing read back."""
     lines = post_stream(spark, root).select(utf8("value").alias("value"))
-    run = _append_job(spark, "land_toot_lines", lines, fmt="text")
+    run = run_folder(spark, "land_toot_lines")
+    finish(land_text(lines, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.text(f"{run}/out")
 
 
@@ -296,8 +296,8 @@ def land_toots_by_hour(spark: SparkSession, root: str, max_records: int = 100) -
     """Messages landed in one folder per arrival hour, at most 100 records per file."""
     lines = post_stream(spark, root).select(utf8("value").alias("value"),
                                             arrival_hour().alias("hour"))
-    run = _append_job(spark, "land_toots_by_hour", lines, fmt="text", partition_by=["hour"],
-                      options={"maxRecordsPerFile": max_records})
+    run = run_folder(spark, "land_toots_by_hour")
+    finish(land_by_time(lines, f"{run}/out", f"{run}/checkpoint", "hour", max_records))
     landed = spark.read.schema("value string, hour string").text(f"{run}/out")
     return landed.select("hour", "value")
 
@@ -312,11 +312,11 @@ AVRO_EVENT_SCHEMA = "headers map<string,string>, body binary"
 
 def land_toots_avro(spark: SparkSession, root: str) -> DataFrame:
     """Compact posts landed as real Avro event files; the events read back."""
-    run = land_avro(spark, post_stream(spark, root))
+    run = land_compact_avro(spark, post_stream(spark, root))
     return spark.read.format(AVRO_FORMAT).load(f"{run}/out")
 
 
-def land_avro(spark: SparkSession, records: DataFrame) -> str:
+def land_compact_avro(spark: SparkSession, records: DataFrame) -> str:
     """Land compact posts of a record stream as Avro events; returns the run folder."""
     parsed = parse_records(records, "partition", "offset", "timestamp",
                            fields=["created_at", "content", "account.acct"])
@@ -325,7 +325,9 @@ def land_avro(spark: SparkSession, records: DataFrame) -> str:
     millis = F.unix_millis(F.col("timestamp")).cast("string")
     events = parsed.select(F.create_map(F.lit("timestamp"), millis).alias("headers"),
                            F.encode(payload, "UTF-8").alias("body"))
-    return _append_job(spark, "land_toots_avro", events, fmt=AVRO_FORMAT)
+    run = run_folder(spark, "land_toots_avro")
+    finish(land_avro(events, f"{run}/out", f"{run}/checkpoint"))
+    return run
 
 
 LAND_TOOTS_AVRO_SQL = f"""WITH {OBJECTS_SQL_CTE}
@@ -349,7 +351,7 @@ def read_avro_events(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed_avro(spark: SparkSession, root: str) -> DataFrame:
     """Land the compact posts as Avro, then read the events back as records."""
-    run = land_avro(spark, post_stream(spark, root))
+    run = land_compact_avro(spark, post_stream(spark, root))
     return read_avro_events(spark, f"{run}/out")
 
 

@@ -123,3 +123,23 @@ def preview(df: DataFrame, rows: int = 20, mode: str = "append", name: str | Non
     else:
         writer = writer.format("console").option("numRows", str(rows)).option("truncate", "false")
     return _trigger(writer, trigger).start()
+
+
+def land_text(lines: DataFrame, path: str, checkpoint: str,
+              trigger: str | None = None) -> StreamingQuery:
+    """Land a stream of text lines (one string column) as text files under ``path``."""
+    return start_append(lines, path, checkpoint, fmt="text", trigger=trigger)
+
+
+def land_by_time(lines: DataFrame, path: str, checkpoint: str, label: str,
+                 max_records: int = 100, trigger: str | None = None) -> StreamingQuery:
+    """Land text lines in one folder per value of the ``label`` column (for example an
+    hour), no file holding more than ``max_records`` lines."""
+    return start_append(lines, path, checkpoint, fmt="text", partition_by=[label],
+                        options={"maxRecordsPerFile": max_records}, trigger=trigger)
+
+
+def land_avro(events: DataFrame, path: str, checkpoint: str,
+              trigger: str | None = None) -> StreamingQuery:
+    """Land a stream as Avro files (the Avro file format, addressed by class name)."""
+    return start_append(events, path, checkpoint, fmt=AVRO_FORMAT, trigger=trigger)

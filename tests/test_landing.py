@@ -26,7 +26,8 @@ def test_hourly_files_are_capped(spark, data_root):
 
 
 def test_avro_files_are_avro(spark, data_root):
-    run = streams.land_avro(spark, streams.post_stream(spark, folder(data_root, "sf0.001")))
+    stream = streams.post_stream(spark, folder(data_root, "sf0.001"))
+    run = streams.land_compact_avro(spark, stream)
     files = [f for f in os.listdir(f"{run}/out") if f.endswith(".avro")]
     assert files
     with open(os.path.join(run, "out", files[0]), "rb") as fh:
