@@ -64,3 +64,40 @@ def test_snapshot_writer_keeps_newest_of_its_own(spark, tmp_path):
     for batch_id in range(1, 5):
         write(batch, batch_id)
     assert snapshot_ids(spark, str(out)) == [0, 3, 4]
+
+
+def test_last_published_batch_is_the_dashboard(spark, data_root):
+    from pulse.plans.streams import LANGUAGE_DASHBOARD_SQL
+    from tests.conftest import assert_same_rows, duck_query
+    root = folder(data_root, "sf0.01")
+    out = streams.per_batch_dashboard_publish(spark, root)
+    last = out.agg(F.max("batch_id")).first()[0]
+    got = out.where(F.col("batch_id") == last).drop("batch_id")
+    assert_same_rows(got, duck_query(root, LANGUAGE_DASHBOARD_SQL))
+
+
+def test_inferred_fields_match_python(spark, data_root):
+    import json as js
+    import pyarrow.parquet as pq
+    root = folder(data_root, "sf0.01")
+    paths = set()
+
+    def walk(obj, prefix):
+        if isinstance(obj, dict):
+            for k, v in obj.items():
+                p = f"{prefix}.{k}" if prefix else k
+                paths.add(p)
+                walk(v, p)
+        elif isinstance(obj, list):
+            for v in obj:
+                walk(v, f"{prefix}[]")
+
+    for v in pq.read_table(root + "/toot_records.parquet").column("value").to_pylist():
+        try:
+            doc = js.loads(v.decode("utf-8"))
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            walk(doc, "")
+    got = {r.path for r in streams.infer_toot_schema(spark, root).collect()}
+    assert got == paths
