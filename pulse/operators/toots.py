@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulse.functions.html import html_text
 from pulse.functions.json import (TOOT_SCHEMA, has_key, is_object, json_payload,
@@ -21,13 +22,16 @@ from pulse.operators.social import one_per_key
 EPOCH_FLOOR = "0001-01-01 00:00:00"
 
 
-def parse_records(records: DataFrame, *keep: str, fields: list[str] | None = None) -> DataFrame:
+def parse_records(records: DataFrame, *keep: str, fields: list[str] | None = None,
+                  schema: T.StructType = TOOT_SCHEMA) -> DataFrame:
     """Records whose value is a JSON object, with the post as struct column ``j`` and the
     ``keep`` columns (by default partition, offset and timestamp). ``fields`` names the
-    (dotted) post fields the caller reads; only those are parsed."""
+    (dotted) post fields the caller reads; only those are parsed. ``schema`` is the
+    declared post schema, or one inferred and frozen by
+    :func:`pulse.sources.schemas.infer_json_schema`."""
     keep = keep or ("partition", "offset", "timestamp")
     text = utf8("value")
-    schema = narrow_schema(TOOT_SCHEMA, fields) if fields else TOOT_SCHEMA
+    schema = narrow_schema(schema, fields) if fields else schema
     return records.where(is_object(text)).select(*keep, parse_json(text, schema).alias("j"))
 
 

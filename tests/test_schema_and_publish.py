@@ -101,3 +101,18 @@ def test_inferred_fields_match_python(spark, data_root):
             walk(doc, "")
     got = {r.path for r in streams.infer_toot_schema(spark, root).collect()}
     assert got == paths
+
+
+def test_frozen_schema_parses_records(spark, data_root, tmp_path):
+    from pulse.operators.toots import parse_records
+    recs = spark.read.schema(TOPIC_SCHEMA).parquet(
+        folder(data_root, "sf0.001") + "/toot_records.parquet")
+    schema = infer_json_schema(spark, recs.select(utf8("value").alias("value")),
+                               str(tmp_path / "staged"))
+    freeze_schema(schema, str(tmp_path / "schema.json"))
+    frozen = load_frozen_schema(spark, str(tmp_path / "schema.json"))
+    with_frozen = parse_records(recs, fields=["id", "account.acct"], schema=frozen)
+    declared = parse_records(recs, fields=["id", "account.acct"])
+    pick = ["partition", "offset", "j.id", "j.account.acct"]
+    assert sorted(map(tuple, with_frozen.select(*pick).collect())) == \
+        sorted(map(tuple, declared.select(*pick).collect()))
