@@ -32,7 +32,10 @@ def parse_records(records: DataFrame, *keep: str, fields: list[str] | None = Non
     keep = keep or ("partition", "offset", "timestamp")
     text = utf8("value")
     schema = narrow_schema(schema, fields) if fields else schema
-    return records.where(is_object(text)).select(*keep, parse_json(text, schema).alias("j"))
+    # The parsed post comes out of a one-element generator, so later filters on its fields
+    # stay above it; pushed below, each filter would parse the text once more.
+    post = F.explode(F.array(parse_json(text, schema))).alias("j")
+    return records.where(is_object(text)).select(*keep, post)
 
 
 def is_original(j: Column | None = None) -> Column:

@@ -86,3 +86,12 @@ def test_large_dimension_falls_back_to_shuffle_join(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [toots.instance_window_counts, toots.latest_followers_per_account,
+                                 toots.most_followed_per_language, toots.html_to_text,
+                                 toots.tag_timeline],
+                         ids=lambda j: j.__name__)
+def test_each_record_is_parsed_once(spark, data_root, job):
+    plan = plan_text(job(spark, folder(data_root, "sf0.001")))
+    assert plan.count("from_json(") == 1
