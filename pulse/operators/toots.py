@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulse.functions.html import html_text
-from pulse.functions.json import (TOOT_SCHEMA, has_key, is_object, json_payload,
-                                  narrow_schema, parse_json, utf8)
+from pulse.functions.json import (TOOT_SCHEMA, is_object, json_payload, narrow_schema,
+                                  object_keys, parse_json, utf8)
 from pulse.functions.time import parse_iso_utc
 from pulse.operators.social import one_per_key
 
@@ -63,9 +63,14 @@ def language_key_state(records: DataFrame) -> DataFrame:
     """Messages counted by whether the language key is absent, present with null, or set.
     Absent and null stay apart, which the parsed struct alone cannot tell."""
     text = utf8("value")
-    parsed = records.where(is_object(text))
-    state = (F.when(~has_key(text, "language"), F.lit("absent"))
-             .when(F.get_json_object(text, "$.language").isNull(), F.lit("null"))
+    # The keys are listed once; the one-element generator keeps the filter on them from
+    # being pushed below, where it would list them a second time.
+    keys = records.select(F.explode(F.array(F.struct(
+        object_keys(text).alias("keys"),
+        F.get_json_object(text, "$.language").isNull().alias("no_value")))).alias("m"))
+    parsed = keys.where(F.col("m.keys").isNotNull())
+    state = (F.when(~F.array_contains("m.keys", "language"), F.lit("absent"))
+             .when(F.col("m.no_value"), F.lit("null"))
              .otherwise(F.lit("set")))
     return parsed.groupBy(state.alias("state")).agg(F.count(F.lit(1)).alias("messages"))
 

@@ -69,10 +69,14 @@ def words_of_length(counts: DataFrame, n: int = 7) -> DataFrame:
 
 
 def consonant_heavy_words(counts: DataFrame) -> DataFrame:
-    """Distinct words with strictly more consonants than vowels, with both numbers."""
-    return (counts.select("word", consonant_count("word").alias("consonants"),
-                          vowel_count("word").alias("vowels"))
-            .where(F.col("consonants") > F.col("vowels")))
+    """Distinct words with strictly more consonants than vowels, with both numbers. The
+    letters are counted once per distinct word: the test also reads the word's count, so
+    the optimizer keeps it after the aggregation instead of running it on every
+    occurrence of every word."""
+    letters = counts.select("word", "count", consonant_count("word").alias("consonants"),
+                            vowel_count("word").alias("vowels"))
+    heavy = F.when(F.col("count") > 0, F.col("consonants") > F.col("vowels"))
+    return letters.where(heavy).select("word", "consonants", "vowels")
 
 
 def plural_lengths(counts: DataFrame, suffix: str = "s") -> DataFrame:
