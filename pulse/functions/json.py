@@ -62,8 +62,8 @@ def utf8(c: Column | str) -> Column:
 
 def parse_json(c: Column | str, schema: T.StructType = TOOT_SCHEMA) -> Column:
     """Parse JSON text into a struct of ``schema``. Malformed text gives a struct of nulls,
-    so test the text with :func:`is_object` first. Fields a query never reads are pruned
-    from the parse by the optimizer."""
+    so test the text with :func:`is_object` first; pass a schema narrowed to the fields
+    the caller reads (:func:`narrow_schema`) to skip building the others."""
     c = F.col(c) if isinstance(c, str) else c
     return F.from_json(c, schema)
 
