@@ -7,6 +7,7 @@ import os
 import time
 from datetime import datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ def test_line_stream_preview(spark, tmp_path):
     assert sorted(r.value for r in spark.table("lines_preview").collect()) == ["one", "two"]
 
 
-def test_closed_windows_with_watermark(spark, data_root, tmp_path):
+@pytest.mark.parametrize("event_time", [False, True])
+def test_closed_windows_with_watermark(spark, data_root, tmp_path, event_time):
     recs = spark.read.schema(TOPIC_SCHEMA).parquet(
         folder(data_root, "sf0.01") + "/toot_records.parquet")
     topic, out, ckpt = str(tmp_path / "t"), str(tmp_path / "o"), str(tmp_path / "c")
@@ -73,11 +75,15 @@ def test_closed_windows_with_watermark(spark, data_root, tmp_path):
           b'{"id":"0","created_at":"2999-01-01T00:00:00Z","language":"zz","reblog":null}')],
         TOPIC_SCHEMA)
     _write_wave(closer, f"{topic}/w9", base + 9)
-    q = closed_window_counts(spark, topic + "/*", out, ckpt, "1 hour", event_time=False,
+    q = closed_window_counts(spark, topic + "/*", out, ckpt, "1 hour", event_time=event_time,
                              watermark="1 hour")
     finish(q)
     got = spark.read.parquet(out).where("language <> 'zz' or language is null")
-    want = agg.window_counts(agg.originals(recs, "timestamp"), "timestamp", "1 hour",
+    posts = agg.originals(recs, "timestamp")
+    if event_time:
+        posts = posts.withColumn("t", F.try_to_timestamp(F.col("j.created_at"))) \
+            .where(F.col("t").isNotNull())
+    want = agg.window_counts(posts, "t" if event_time else "timestamp", "1 hour",
                              key=agg.language())
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
