@@ -3,8 +3,9 @@ per-account and per-language summaries, instance counts and a hashtag timeline.
 
 Records carry Kafka's row schema (topic, partition, offset, timestamp, key, value). A record
 counts as parsed only when its value is a well-formed JSON object; each value is then
-parsed once, with the declared post schema narrowed to the fields each operator reads. Every operator works on a batch DataFrame and, unless it sorts or
-ranks, on a streaming one too.
+parsed once, with the declared post schema narrowed to the fields each operator reads.
+Every operator works on a batch DataFrame and, unless it sorts or ranks, on a streaming
+one too.
 """
 
 from __future__ import annotations
