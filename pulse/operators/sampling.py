@@ -30,7 +30,8 @@ def quota_fractions(per_seat: DataFrame) -> DataFrame:
 
 
 def stratified_sample(df: DataFrame, fractions: DataFrame, stratum: str = "place.name",
-                      seed: int = 42, key: str = "id", broadcast_fractions: bool = True) -> DataFrame:
+                      seed: int = 42, key: str = "id",
+                      broadcast_fractions: bool = True) -> DataFrame:
     """Keep a row of a listed stratum when its keyed hash falls below the stratum's fraction
     (values above 1 act as 1); rows of unlisted strata drop out. ``fractions`` holds one
     row per stratum (columns capital, fraction). When the strata come from a table whose

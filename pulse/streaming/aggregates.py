@@ -78,7 +78,8 @@ def dashboard_aggregate(posts: DataFrame, ts: str, size: str, slide: str,
 
 
 def top_per_window(counts: DataFrame, k: int, order: Sequence[Column],
-                   window: Sequence[str] = ("window_start",), rank: str | None = "rank") -> DataFrame:
+                   window: Sequence[str] = ("window_start",),
+                   rank: str | None = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each window by ``order`` (a total order), numbered from
     1 without gaps. Meant for one micro-batch or a batch result; each window is one small
     group (one row per key), never the whole stream."""

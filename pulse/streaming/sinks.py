@@ -41,7 +41,8 @@ def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 
 
 def snapshot_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                    fmt: str = "parquet", keep: int | None = None) -> Callable[[DataFrame, int], None]:
+                    fmt: str = "parquet",
+                    keep: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch, post-processed by ``transform``, to
     ``path/batch_id=<id>``. Replaying a batch id overwrites the same folder. With ``keep``,
     only the newest ``keep`` snapshots written by this writer are kept: older ones that it
@@ -105,7 +106,8 @@ def snapshot_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
-def latest_snapshot(spark: SparkSession, path: str, empty_schema, fmt: str = "parquet") -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str, empty_schema,
+                    fmt: str = "parquet") -> DataFrame:
     """The newest finished snapshot, or an empty frame of ``empty_schema`` if none."""
     ids = snapshot_ids(spark, path)
     if not ids:

@@ -43,7 +43,8 @@ def kafka_range(spark: SparkSession, servers: str, topic: str, starting: str = "
             .option("endingOffsets", ending).load())
 
 
-def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Newline-delimited events dropped into a landing folder, one row per line (column
     ``value``): the file-based replacement for a line-oriented network listener."""
     reader = spark.readStream.format("text")

@@ -40,7 +40,8 @@ def drop_repeats_stream(df: DataFrame, feed: Sequence[str] = ("topic", "partitio
     keys = list(feed)
     out_schema = _feed_schema(df, keys, [df.schema[order], df.schema[payload]])
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
         values = rows[payload].map(bytes)
         before = values.shift(1)
@@ -65,7 +66,8 @@ def pack_batches_stream(kept: DataFrame, n: int = 5, feed: Sequence[str] = ("top
                                            T.StructField("last_offset", T.LongType()),
                                            T.StructField("payload", T.StringType())])
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(key: tuple, batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
         if state.exists:
             index, offsets, values = state.get[0], list(state.get[1]), list(state.get[2])
