@@ -1,9 +1,9 @@
 """Near duplicates by the Jaccard similarity of word shingles, exactly.
 
-One minus the similarity is a metric, so distances to a pivot bound the distance between two
-documents. Unrelated texts, however, are all at distance 1 from each other and from any pivot,
-which would leave each of them on every region's border. The corpus is therefore first cut into
-neighbourhoods that keep unrelated texts apart:
+One minus the similarity is a metric, and pivots can divide a metric space into regions. Unrelated
+texts, however, are all at distance 1 from each other and from any pivot, which would put each of
+them on every region's border. The corpus is therefore first cut into neighbourhoods that keep
+unrelated texts apart:
 
 * Two sets within the radius differ in at most k shingles. If all shingles are dealt to more
   than k classes by their hash, some class holds the same shingles of both. Each set joins one
@@ -11,8 +11,8 @@ neighbourhoods that keep unrelated texts apart:
   missed, and sets that merely share a common phrase rarely meet.
 * A neighbourhood takes one member as its pivot. Members within the radius are linked to it
   directly, so a group of thousands of near copies costs one comparison each and not all pairs.
-* Members that are still in different components are then compared where the triangle
-  inequality allows a link: their distances to the pivot must not differ by more than the radius.
+* Overlapping neighbourhoods form a region. Where the pivots' links have not yet joined a region
+  into one component, its sets are compared block by block, so that no link is missed.
 
 Documents with equal sets are one node throughout, so copies add no work.
 """
@@ -23,6 +23,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ DEALS = 12
 _SALT = np.random.default_rng(11).integers(0, 2**63, DEALS + 3, dtype=np.uint64)
 # Rows of outgoing batches are flushed at about this many signatures.
 FLUSH = 200_000
+# Sets compared in one task, at most two blocks; shingles per step of the comparison; and the
+# largest region that is compared as a whole.
+BLOCK, COLUMNS, REGION = 250, 4096, 5000
 
 
 def size_steps(threshold: int) -> list[int]:
@@ -91,15 +95,14 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int):
 
 
 def _measured(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """``pairs`` of the prints ``a`` and ``b`` with their sets' ids, whether they are ``linked``
-    and their ``distance``."""
+    """``pairs`` of the prints ``a`` and ``b`` as their sets' ids, and whether they are
+    ``linked``."""
     one, other = (sets.select(F.col("a").alias(x), F.col("id").alias(f"{x}_id"),
                               F.col("shingles").alias(f"{x}_set")) for x in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - F.col("common")
     return (pairs.join(one, "a").join(other, "b").withColumn("common", common)
-            .select("a", "b", "a_id", "b_id", (100 * F.col("common") >= threshold * union)
-                    .alias("linked"), (1 - F.col("common") / union).alias("distance")))
+            .select("a_id", "b_id", (100 * F.col("common") >= threshold * union).alias("linked")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col: str = "doc_id",
@@ -181,8 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
         sets, threshold))
     links = spokes.where("linked").select("a_id", "b_id")
     component = connected_components(links)
-    rest = kept_on_disk(_across(members, sets, spokes, component, threshold))
-    more = rest.where("linked").select("a_id", "b_id")
+    more = kept_on_disk(_across(members, sets, spokes, component, threshold))
     if not more.isEmpty():
         component = connected_components(links.unionByName(more))
 
@@ -194,26 +196,69 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
         .alias("component_id"))
 
 
+def linked_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> np.ndarray:
+    """Links that connect what the similarities among ``sets`` connect: a row for each set that
+    has a path to one with a smaller place, with the ids of both."""
+    sizes = np.array([len(x) for x in sets])
+    _, value, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of one set alone add nothing to an intersection.
+    shared = copies > 1
+    row = np.repeat(np.arange(len(sets)), sizes)[shared[value]]
+    column = (np.cumsum(shared) - 1)[value[shared[value]]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[part], column[part] - first] = 1
+        common += holds @ holds.T
+    union = sizes[:, None] + sizes - common
+    near = 100 * common >= threshold * union
+    np.fill_diagonal(near, True)
+    least = np.arange(len(sets))
+    while (smaller := np.where(near, least, len(sets)).min(1)).tolist() != least.tolist():
+        least = smaller
+    moved = np.flatnonzero(least != np.arange(len(sets)))
+    return np.column_stack([ids[moved], ids[least[moved]]])
+
+
 def _across(members: DataFrame, sets: DataFrame, spokes: DataFrame, component: DataFrame,
             threshold: int) -> DataFrame:
-    """The measured pairs of neighbours that no path links yet and the pivot can't rule out."""
-    own = (sets.select("a", "id").join(component, "id", "left")
-           .select("a", F.coalesce("component", "id").alias("component")))
-    by_name = Window.partitionBy("name")
-    to_pivot = spokes.select("a", F.col("b").alias("pivot"), "distance")
-    open_ = kept_on_disk(
-        members.join(own, "a").withColumn("least", F.min("component").over(by_name))
-        .withColumn("most", F.max("component").over(by_name))
-        .where((F.col("least") != F.col("most")) & (F.col("a") != F.col("pivot")))
-        .join(to_pivot, ["a", "pivot"]).select("name", "a", "component", "distance"))
-    # Components are paired first, so that the members of a large one never meet each other.
-    parts = open_.select("name", "component").distinct()
-    paired = (parts.join(parts.withColumnRenamed("component", "other"), "name")
-              .where(F.col("component") < F.col("other")))
-    second = open_.select("name", F.col("a").alias("b"), F.col("component").alias("other"),
-                          F.col("distance").alias("b_distance"))
-    radius = 1 - threshold / 100 + 1e-9
-    pairs = (open_.join(paired, ["name", "component"]).join(second, ["name", "other"])
-             .where(F.abs(F.col("distance") - F.col("b_distance")) <= radius)
-             .select("a", "b").distinct())
-    return _measured(pairs, sets, threshold)
+    """Links among neighbours that no path connects yet.
+
+    Members of overlapping neighbourhoods form a region. A region that is one component is done.
+    The sets of any other are compared in one task as a matrix product, which puts out links only
+    and no pairs. Regions of more than BLOCK sets are cut into blocks, and each pair of blocks is a
+    task of its own; those of more than REGION sets fall back to their single neighbourhoods."""
+    region = connected_components(spokes.select("a_id", "b_id"))
+    nodes = kept_on_disk(
+        sets.select("a", "id").join(region.withColumnRenamed("component", "region"), "id", "left")
+        .join(component, "id", "left").select("a", "id", F.coalesce("region", "id").alias("region"),
+                                              F.coalesce("component", "id").alias("component")))
+
+    def unfinished(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("part").agg(F.count("id").alias("n"), F.min("component").alias("least"),
+                                         F.max("component").alias("most"))
+        return rows.join(sizes.where(F.col("least") != F.col("most")).select("part", "n"), "part")
+
+    whole = unfinished(nodes.withColumn("part", F.struct("region", F.lit(None).cast("long").alias("name"))))
+    large = whole.where(F.col("n") > REGION).select("a", "id", "region", "component")
+    single = unfinished(large.join(members.select("a", "name"), "a")
+                        .withColumn("part", F.struct("region", "name")))
+    columns = ["part", "id", "n"]
+    blocks = F.ceil(F.col("n") / BLOCK)
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = (whole.where(F.col("n") <= REGION).select(*columns).unionByName(single.select(*columns))
+             .withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", other)
+             .select("id", "part", F.least("own", "other").alias("one"),
+                     F.greatest("own", "other").alias("two")))
+    kind = sets.schema["id"].dataType.simpleString()
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        found = linked_sets(rows["id"].to_numpy(), [x.view(np.uint64) for x in rows["shingles"]], threshold)
+        return pd.DataFrame(found, columns=["a_id", "b_id"])
+
+    return (dealt.join(sets.select("id", "shingles"), "id").groupBy("part", "one", "two")
+            .applyInPandas(compare, f"a_id {kind}, b_id {kind}"))
