@@ -24,13 +24,14 @@ def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` as the struct ``row``, with ``n_words``, ``word_chars``, ``n_symbols``,
+def measures(docs: DataFrame, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
+    """``docs`` as the struct ``row`` (all columns, or only ``columns``), with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_lines`` (lines with a word), ``n_dup_lines`` and ``n_repeat_words`` (words in three-word
     windows that occur twice or more in the text)."""
-    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    counted = (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    counted = (docs.select(F.struct(*[docs[c] for c in columns or docs.columns]).alias("row"),
+                           docs[text_col].alias("text"))
                .select("row", F.length(_without(text, SPACE)).cast("long").alias("word_chars"),
                        (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long")
                        .alias("n_symbols"), held(words_of(text), "words"))
@@ -105,17 +106,23 @@ def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
             .withColumn("host_failed", F.greatest(*[F.col(name) for name in RULES]) > max_rate))
 
 
+def judge(measured: DataFrame, host_col: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """``measured`` (see :func:`measures`) with ``base_failed``, ``host_failed`` and ``kept``
+    (neither failed). It is read twice, for the hosts and for the verdicts: store it before where
+    it is small, as it is without the texts."""
+    measured = measured.withColumn("host", F.col("row").getField(host_col))
+    verdicts = host_verdicts(measured, max_rate).select(F.col("host").alias("judged"),
+                                                        "host_failed")
+    return (measured.join(bounded_broadcast(verdicts), F.col("host").eqNullSafe(F.col("judged")))
+            .drop("host", "judged").withColumn("base_failed", base_failed())
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")))
+
+
 def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                     max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """Every row of ``docs`` as the struct ``row``, its measures, ``base_failed``,
-    ``host_failed`` and ``kept`` (neither failed).
+    """Every row of ``docs`` as the struct ``row``, with its measures and its verdict.
 
     A null text has no words and fails. Rows without host are judged as one host. Repeated rows
     are judged alike; an empty table gives an empty result.
     """
-    measured = measures(docs, text_col).withColumn("host", F.col("row").getField(host_col))
-    verdicts = host_verdicts(measured, max_rate).select(F.col("host").alias("judged"),
-                                                        "host_failed")
-    return (measured.join(bounded_broadcast(verdicts), F.col("host").eqNullSafe(F.col("judged")))
-            .drop("host", "judged").withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")))
+    return judge(measures(docs, text_col), host_col, max_rate)

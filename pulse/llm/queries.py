@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulse.llm import (chat_format, exact_dedup, jaccard_join, license_scan, line_dedup, mixing,
                        quality_model, quality_rules, sentence_pieces, sharding)
+from pulse.llm.columns import kept_on_disk
 from pulse.session import table_path
 
 
@@ -37,7 +38,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document, with its host's failures taken into account."""
-    return quality_rules.judge_documents(_documents(spark, root)).select(
+    measured = quality_rules.measures(_documents(spark, root), columns=["doc_id", "source"])
+    return quality_rules.judge(kept_on_disk(measured)).select(
         F.col("row.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "kept", "host_failed")
 
@@ -61,8 +63,7 @@ def chat_turns(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Sub-word ids of every document, and whether they decode to the same text."""
-    docs, vocabulary = _documents(spark, root), sentence_pieces.read_vocabulary()
-    return sentence_pieces.encode_texts(docs, vocabulary)
+    return sentence_pieces.encode_texts(_documents(spark, root), sentence_pieces.read_vocabulary())
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
