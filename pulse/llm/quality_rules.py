@@ -32,7 +32,7 @@ def measures(docs: DataFrame, text_col: str = "text", columns: list[str] | None
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     counted = (docs.select(F.struct(*[docs[c] for c in columns or docs.columns]).alias("row"),
                            docs[text_col].alias("text"))
-               .select("row", F.length(_without(text, SPACE)).cast("long").alias("word_chars"),
+               .select("row", "text", F.length(_without(text, SPACE)).cast("long").alias("word_chars"),
                        (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long")
                        .alias("n_symbols"), held(words_of(text), "words"))
                .select("row", "word_chars", "n_symbols", "words", held(lines, "lines")))
