@@ -11,8 +11,9 @@ unrelated texts apart:
   missed, and sets that merely share a common phrase rarely meet.
 * A neighbourhood takes one member as its pivot. Members within the radius are linked to it
   directly, so a group of thousands of near copies costs one comparison each and not all pairs.
-* Overlapping neighbourhoods form a region. Where the pivots' links have not yet joined a region
-  into one component, its sets are compared block by block, so that no link is missed.
+* The distance to the pivot parts a neighbourhood into a near and a far side, with the texts on
+  the border in both. Sides that the pivots' links have not joined into one component are then
+  compared block by block, so that no link is missed.
 
 Documents with equal sets are one node throughout, so copies add no work.
 """
@@ -23,7 +24,6 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +39,10 @@ DEALS = 12
 _SALT = np.random.default_rng(11).integers(0, 2**63, DEALS + 3, dtype=np.uint64)
 # Rows of outgoing batches are flushed at about this many signatures.
 FLUSH = 200_000
-# Sets compared in one task, at most two blocks; shingles per step of the comparison; and the
-# largest region that is compared as a whole.
-BLOCK, COLUMNS, REGION = 250, 4096, 5000
+# Sets of a block, of which at most two are compared at once, and shingles per step.
+BLOCK, COLUMNS = 250, 4096
+# Distance to the pivot from which on members count as its far side.
+FAR = 0.5
 
 
 def size_steps(threshold: int) -> list[int]:
@@ -95,14 +96,15 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int):
 
 
 def _measured(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """``pairs`` of the prints ``a`` and ``b`` as their sets' ids, and whether they are
-    ``linked``."""
+    """``pairs`` of the prints ``a`` and ``b`` with their sets' ids, whether they are ``linked``
+    and their ``distance``."""
     one, other = (sets.select(F.col("a").alias(x), F.col("id").alias(f"{x}_id"),
                               F.col("shingles").alias(f"{x}_set")) for x in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - F.col("common")
     return (pairs.join(one, "a").join(other, "b").withColumn("common", common)
-            .select("a_id", "b_id", (100 * F.col("common") >= threshold * union).alias("linked")))
+            .select("a", "b", "a_id", "b_id", (100 * F.col("common") >= threshold * union)
+                    .alias("linked"), (1 - F.col("common") / union).alias("distance")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col: str = "doc_id",
@@ -196,7 +198,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
         .alias("component_id"))
 
 
-def linked_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> np.ndarray:
+def linked_sets(ids: list, sets: list[np.ndarray], threshold: int) -> list[tuple]:
     """Links that connect what the similarities among ``sets`` connect: a row for each set that
     has a path to one with a smaller place, with the ids of both."""
     sizes = np.array([len(x) for x in sets])
@@ -208,9 +210,10 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> np.n
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
+    width = min(COLUMNS, int(shared.sum()))
     for first in range(0, int(shared.sum()), COLUMNS):
-        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
-        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        part = slice(*np.searchsorted(column, [first, first + width]))
+        holds = np.zeros((len(sets), width), np.float32)
         holds[row[part], column[part] - first] = 1
         common += holds @ holds.T
     union = sizes[:, None] + sizes - common
@@ -220,45 +223,67 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> np.n
     while (smaller := np.where(near, least, len(sets)).min(1)).tolist() != least.tolist():
         least = smaller
     moved = np.flatnonzero(least != np.arange(len(sets)))
-    return np.column_stack([ids[moved], ids[least[moved]]])
+    return [(ids[i], ids[least[i]]) for i in moved]
+
+
+def _compared(threshold: int):
+    """Links within each run of rows that have the same ``cell``, as a function of batches with
+    the columns cell, id and shingles in the order of cells. It holds one cell at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, ids, sets = None, [], []
+
+        def links() -> pa.RecordBatch:
+            order = sorted(range(len(ids)), key=ids.__getitem__)
+            found = linked_sets([ids[i] for i in order], [sets[i] for i in order], threshold)
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], id_type)
+                                               for i in (0, 1)], names=["a_id", "b_id"])
+
+        for batch in batches:
+            id_type = batch.column(1).type
+            for key, own, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                   batch.column(2), strict=True):
+                if key != cell:
+                    if len(ids) > 1:
+                        yield links()
+                    cell, ids, sets = key, [], []
+                ids.append(own)
+                sets.append(s.values.to_numpy().view(np.uint64))
+        if len(ids) > 1:
+            yield links()
+    return run
 
 
 def _across(members: DataFrame, sets: DataFrame, spokes: DataFrame, component: DataFrame,
             threshold: int) -> DataFrame:
     """Links among neighbours that no path connects yet.
 
-    Members of overlapping neighbourhoods form a region. A region that is one component is done.
-    The sets of any other are compared in one task as a matrix product, which puts out links only
-    and no pairs. Regions of more than BLOCK sets are cut into blocks, and each pair of blocks is a
-    task of its own; those of more than REGION sets fall back to their single neighbourhoods."""
-    region = connected_components(spokes.select("a_id", "b_id"))
+    By the triangle inequality, a link can't join a member that is nearer to the pivot than FAR to
+    one that is farther than FAR and the radius. So each neighbourhood is parted there, and what
+    lies between belongs to both sides. The near sides of overlapping neighbourhoods form a region
+    of near copies; a far side holds texts that share little more than a phrase. Where a region or
+    far side isn't one component yet, its sets are compared as a matrix product, which puts out
+    links and no pairs. One of more than BLOCK sets is cut into blocks, and each pair of blocks is
+    compared on its own."""
+    border = FAR + 1 - threshold / 100
+    region = connected_components(spokes.where(F.col("distance") <= border).select("a_id", "b_id"))
     nodes = kept_on_disk(
         sets.select("a", "id").join(region.withColumnRenamed("component", "region"), "id", "left")
         .join(component, "id", "left").select("a", "id", F.coalesce("region", "id").alias("region"),
                                               F.coalesce("component", "id").alias("component")))
-
-    def unfinished(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("part").agg(F.count("id").alias("n"), F.min("component").alias("least"),
-                                         F.max("component").alias("most"))
-        return rows.join(sizes.where(F.col("least") != F.col("most")).select("part", "n"), "part")
-
-    whole = unfinished(nodes.withColumn("part", F.struct("region", F.lit(None).cast("long").alias("name"))))
-    large = whole.where(F.col("n") > REGION).select("a", "id", "region", "component")
-    single = unfinished(large.join(members.select("a", "name"), "a")
-                        .withColumn("part", F.struct("region", "name")))
-    columns = ["part", "id", "n"]
+    far = (members.join(spokes.where(F.col("distance") > FAR)
+                        .select("a", F.col("b").alias("pivot")).distinct(), ["a", "pivot"])
+           .join(nodes, "a").select(F.xxhash64("name", F.lit("far")).alias("part"), "id", "component"))
+    near = nodes.select(F.xxhash64("region").alias("part"), "id", "component")
+    parts = kept_on_disk(near.unionByName(far))
+    sizes = (parts.groupBy("part").agg(F.count("id").alias("n"), F.min("component").alias("least"),
+                                       F.max("component").alias("most"))
+             .where(F.col("least") != F.col("most")).select("part", "n"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = (whole.where(F.col("n") <= REGION).select(*columns).unionByName(single.select(*columns))
-             .withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", other)
-             .select("id", "part", F.least("own", "other").alias("one"),
-                     F.greatest("own", "other").alias("two")))
+    dealt = (parts.join(sizes, "part").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("id", F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other"))
+                     .alias("cell")))
     kind = sets.schema["id"].dataType.simpleString()
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        found = linked_sets(rows["id"].to_numpy(), [x.view(np.uint64) for x in rows["shingles"]], threshold)
-        return pd.DataFrame(found, columns=["a_id", "b_id"])
-
-    return (dealt.join(sets.select("id", "shingles"), "id").groupBy("part", "one", "two")
-            .applyInPandas(compare, f"a_id {kind}, b_id {kind}"))
+    return (dealt.join(sets.select("id", "shingles"), "id").select("cell", "id", "shingles")
+            .repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_compared(threshold), f"a_id {kind}, b_id {kind}"))
