@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulse.session import ensure_checkpoint_dir
+from pulse.session import ensure_checkpoint_dir, run_folder
 
 # ASCII white space, the separators between words.
 SPACE = " \t\n\x0b\x0c\r"
@@ -37,6 +37,15 @@ def kept_on_disk(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table to a new folder below the shared checkpoint folder, and read from
+    there. Loops need this: a checkpoint keeps what the optimizer has inferred about its columns,
+    and with each turn that grows until planning takes longer than the work."""
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_by_key(many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Give each row of ``many`` the columns of the row of ``one`` that has its ``keys``, null
     keys included.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulse.llm.columns import join_by_key, kept_on_disk
+from pulse.llm.columns import join_by_key, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     is never gathered: its smallest neighbour comes from a partial aggregation.
     """
     a, b = links.columns
-    edges = kept_on_disk(links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("other"))
-                         .where(F.col("id") != F.col("other")).distinct())
+    edges = written(links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("other"))
+                    .where(F.col("id") != F.col("other")).distinct(), "components")
     state = None
     while (found := edges.agg(F.count("id"), F.bit_xor(F.xxhash64("id", "other"))).first()) != state:
         state = found
@@ -27,11 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = both.groupBy("id").agg(F.least("id", F.min("other")).alias("least"))
         large = (join_by_key(both.where(F.col("other") > F.col("id")), smallest, ["id"])
                  .select(F.col("other").alias("id"), F.col("least").alias("other")).distinct())
-        large = kept_on_disk(large)
+        large = written(large, "components")
         smallest = large.groupBy("id").agg(F.min("other").alias("least"))
         small = (join_by_key(large, smallest, ["id"])
                  .select(F.col("other").alias("id"), F.col("least").alias("other"))
                  .where(F.col("id") != F.col("other"))
                  .unionByName(smallest.withColumnRenamed("least", "other")))
-        edges = kept_on_disk(small.distinct())
+        edges = written(small.distinct(), "components")
     return edges.withColumnRenamed("other", "component")
