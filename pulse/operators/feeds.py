@@ -24,12 +24,11 @@ def _block(order: str, block: int):
     return F.call_function("div", F.col(order), F.lit(block))
 
 
-def _ghosts_by_aggregate(tagged: DataFrame, keys: list[str], order: str,
-                         payload: str) -> DataFrame:
+def _with_ghosts(tagged: DataFrame, keys: list[str], order: str, payload: str) -> DataFrame:
     # The last record of every block, taken by a partial aggregate over (offset, payload),
-    # handed to the next non-empty block of its feed. Spark sorts the records by block on
-    # the map side for this aggregate; it works for any number of blocks.
-    last = (tagged.groupBy(*keys, "_blk")
+    # handed to the next non-empty block of its feed. Records without offset have no place in
+    # the feed and precede nothing.
+    last = (tagged.where(F.col("_blk").isNotNull()).groupBy(*keys, "_blk")
             .agg(F.max_by(F.struct(F.col(order).alias("o"), F.col(payload).alias("p")),
                           F.col(order)).alias("last")))
     nxt = F.lead("_blk").over(Window.partitionBy(*keys).orderBy("_blk"))
@@ -43,45 +42,16 @@ def _ghosts_by_aggregate(tagged: DataFrame, keys: list[str], order: str,
     return tagged.select(*cols, "_blk", "_ghost").unionByName(ghost_rows)
 
 
-def _ghosts_by_broadcast(tagged: DataFrame, ends: DataFrame, keys: list[str],
-                         order: str) -> DataFrame:
-    # ``ends`` holds each block's largest offset and the feed's next non-empty block; it
-    # is small (checked by the caller) and broadcast. Each record is sent to its block,
-    # and the last record of a block is also sent, as a ghost, to the next one.
-    cols = [c for c in tagged.columns if c not in ("_blk", "_ghost")]
-    joined = tagged.join(F.broadcast(ends), [*keys, "_blk"], "inner")
-    itself = F.struct(*[F.col(c) for c in cols], F.col("_blk"), F.lit(False).alias("_ghost"))
-    ghost = F.when((F.col(order) == F.col("_end")) & F.col("_next").isNotNull(),
-                   F.struct(*[F.col(c) for c in cols], F.col("_next").alias("_blk"),
-                            F.lit(True).alias("_ghost")))
-    copies = joined.select(F.explode(F.array(itself, ghost)).alias("r"))
-    return copies.where(F.col("r").isNotNull()).select("r.*")
-
-
-# Up to this many blocks, the block ends are broadcast instead of found by a sorted
-# aggregate; the table has about 50 bytes per block.
-MAX_BROADCAST_BLOCKS = 500_000
-
-
 def _drop_in_blocks(df: DataFrame, keys: list[str], order: str, payload: str,
-                    block: int, max_broadcast_blocks: int | None = None) -> DataFrame:
+                    block: int) -> DataFrame:
     """Kept records with their block ``_blk`` and ``_rn``, their rank among the kept
     records of the block (from 1), computed in the same ordered pass as the comparison."""
-    limit = MAX_BROADCAST_BLOCKS if max_broadcast_blocks is None else max_broadcast_blocks
     tagged = df.withColumn("_blk", _block(order, block)).withColumn("_ghost", F.lit(False))
-    # Each block's largest offset: a hash aggregate over the offsets alone, cheap to
-    # compute and to count.
-    ends = (df.select(*keys, _block(order, block).alias("_blk"), F.col(order))
-            .groupBy(*keys, "_blk").agg(F.max(order).alias("_end"))
-            .withColumn("_next", F.lead("_blk").over(Window.partitionBy(*keys).orderBy("_blk"))))
-    if ends.limit(limit + 1).count() <= limit:
-        both = _ghosts_by_broadcast(tagged, ends, keys, order)
-    else:
-        both = _ghosts_by_aggregate(tagged, keys, order, payload)
+    both = _with_ghosts(tagged, keys, order, payload)
     cols = df.columns
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     prev = F.lag(F.struct(F.col(payload).alias("p"))).over(w)
-    keep = ~F.col("_ghost") & (F.col("_prev").isNull()
+    keep = ~F.col("_ghost") & (F.col(order).isNull() | F.col("_prev").isNull()
                                | ~F.col("_prev.p").eqNullSafe(F.col(payload)))
     running = F.sum(F.col("_keep").cast("long")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -91,12 +61,11 @@ def _drop_in_blocks(df: DataFrame, keys: list[str], order: str, payload: str,
 
 
 def drop_repeats(df: DataFrame, feed: Sequence[str] = ("topic", "partition"),
-                 order: str = "offset", payload: str = "value", block: int = BLOCK,
-                 max_broadcast_blocks: int | None = None) -> DataFrame:
+                 order: str = "offset", payload: str = "value", block: int = BLOCK) -> DataFrame:
     """Drop each record whose payload equals that of the record just before it in the same
-    feed (A A B A gives A B A); the first record of a feed is kept. Columns unchanged."""
-    return _drop_in_blocks(df, list(feed), order, payload, block,
-                           max_broadcast_blocks).drop("_blk", "_rn")
+    feed (A A B A gives A B A); the first record of a feed is kept, and so is every record
+    without offset. Null keys are a feed of their own. Columns unchanged."""
+    return _drop_in_blocks(df, list(feed), order, payload, block).drop("_blk", "_rn")
 
 
 def _pack_numbered(numbered: DataFrame, n: int, keys: list[str], order: str,
@@ -112,7 +81,9 @@ def _pack_numbered(numbered: DataFrame, n: int, keys: list[str], order: str,
                               .rowsBetween(Window.unboundedPreceding, -1))
     bases = sizes.select(*keys, "_blk", F.coalesce(before, F.lit(0)).alias("_base"))
     index = F.col("_base") + F.col("_rn") - 1
-    rows = (numbered.join(bases, [*keys, "_blk"], "inner")
+    bases = bases.select(F.struct(*keys, "_blk").alias("_place"), "_base")
+    # Places are compared as structs, in which null keys and offsets equal each other.
+    rows = (numbered.withColumn("_place", F.struct(*keys, "_blk")).join(bases, "_place")
             .withColumn("batch_no", F.call_function("div", index, F.lit(n))))
     # Most of a batch's records sit in one task, so the partial aggregate assembles the
     # batch before the shuffle; the shuffle carries whole batches.
@@ -139,10 +110,9 @@ def pack_batches(kept: DataFrame, n: int = 5, feed: Sequence[str] = ("topic", "p
 
 
 def drop_and_pack(df: DataFrame, n: int = 5, feed: Sequence[str] = ("topic", "partition"),
-                  order: str = "offset", payload: str = "value", block: int = BLOCK,
-                  max_broadcast_blocks: int | None = None) -> DataFrame:
+                  order: str = "offset", payload: str = "value", block: int = BLOCK) -> DataFrame:
     """:func:`drop_repeats` then :func:`pack_batches` in one ordered pass: the rank of the
     kept records is counted while they are compared, so no second sort is needed."""
     keys = list(feed)
-    kept = _drop_in_blocks(df, keys, order, payload, block, max_broadcast_blocks)
+    kept = _drop_in_blocks(df, keys, order, payload, block)
     return _pack_numbered(kept, n, keys, order, payload)

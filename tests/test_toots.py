@@ -50,26 +50,34 @@ def _feed(spark, values, block):
     return spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
 
 
-# Block ends found by broadcast (default) or, past a limit of 0 blocks, by aggregate.
-@pytest.mark.parametrize("limit", [None, 0])
 @pytest.mark.parametrize("block", [1, 2, 3, 1 << 16])
-def test_drop_repeats_neighbour_only(spark, block, limit):
+def test_drop_repeats_neighbour_only(spark, block):
     df = _feed(spark, ["A", "A", "B", "A", "A", "A", "C", "C"], block)
-    kept = feeds.drop_repeats(df, block=block, max_broadcast_blocks=limit).orderBy("offset")
+    kept = feeds.drop_repeats(df, block=block).orderBy("offset")
     assert [r.offset for r in kept.collect()] == [0, 2, 3, 6]
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_drop_repeats_with_offset_gaps(spark, limit):
+def test_drop_repeats_with_offset_gaps(spark):
     rows = [("t", 0, o, v.encode()) for o, v in [(0, "A"), (5, "A"), (9, "B"), (200, "B"),
                                                  (201, "C")]]
     rows += [("t", 1, o, v.encode()) for o, v in [(3, "A"), (4, "A"), (8, "A")]]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
-    kept = feeds.drop_repeats(df, block=4, max_broadcast_blocks=limit)
+    kept = feeds.drop_repeats(df, block=4)
     assert sorted((r.partition, r.offset) for r in kept.collect()) == [(0, 0), (0, 9), (0, 201),
                                                                         (1, 3)]
 
 
+def test_feeds_keep_rows_with_null_keys_or_offsets(spark):
+    rows = [("t", None, 0, b"A"), ("t", None, 1, b"A"), ("t", None, 2, b"B"), ("t", 0, None, b"A"),
+            ("t", 0, None, b"A"), ("t", 0, 0, None), ("t", 0, 1, b"A")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    kept = {(r.partition, r.offset) for r in feeds.drop_repeats(df).collect()}
+    assert feeds.drop_repeats(df).count() == 6
+    assert kept == {(None, 0), (None, 2), (0, None), (0, 0), (0, 1)}
+    packed = feeds.drop_and_pack(df.where("partition is null"), 2).collect()
+    assert [(r.first_offset, r.last_offset, r.payload) for r in packed] == [(0, 2, '["A","B"]')]
+
+
 @pytest.mark.parametrize("block", [2, 5, 1 << 16])
 def test_pack_batches_holds_back_remainder(spark, block):
     df = _feed(spark, [f"v{i}" for i in range(12)], block)
@@ -83,7 +91,7 @@ def test_drop_and_pack_matches_two_steps(spark, block):
     values = ["a", "a", "b", "c", "c", "c", "d", "e", "f", "f", "g", "h", "i", "j", "k", "k",
               "l", "m", "n", "o", "p", "q"]
     df = _feed(spark, values, block)
-    one = feeds.drop_and_pack(df, 3, block=block, max_broadcast_blocks=0)
+    one = feeds.drop_and_pack(df, 3, block=block)
     two = feeds.pack_batches(feeds.drop_repeats(df, block=block), 3, block=block)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
     assert one.count() == (len(values) - 5) // 3
