@@ -17,7 +17,10 @@ NON_TEXT_PATTERN = (r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
                     r"|<style\b[^>]*>.*?</style\s*>")
 # Cheap test for the markup above, so most texts skip the costlier removal.
 NON_TEXT_START = r"(?i)<(?:!--|script|style)"
-TAG_PATTERN = r"<[^>]*>"
+# A tag begins with a letter, '/', '!' or '?'; a '>' inside its quoted attributes doesn't end it,
+# unless a quote is never closed.
+TAG_PATTERN = (r"""<[a-zA-Z/!?][^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>"""
+               r"""|<[a-zA-Z/!?][^>]*+>""")
 
 # Named entities decoded, with their characters.
 NAMED_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"}
@@ -37,8 +40,8 @@ def _decode_piece(piece: Column) -> Column:
     expr = F.when(piece == F.lit(named[0][0]), F.lit(named[0][1]))
     for entity, char in named[1:]:
         expr = expr.when(piece == F.lit(entity), F.lit(char))
-    decimal = F.regexp_extract(piece, r"^&#([0-9]{1,7});$", 1)
-    hexa = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1)
+    decimal = F.regexp_extract(piece, r"^&#0*([0-9]{1,7});$", 1)
+    hexa = F.regexp_extract(piece, r"^&#[xX]0*([0-9a-fA-F]{1,6});$", 1)
     numeric = F.coalesce(
         _code_point_char(F.when(decimal != "", decimal.cast("bigint"))),
         _code_point_char(F.when(hexa != "", F.conv(hexa, 16, 10).cast("bigint"))),

@@ -24,13 +24,8 @@ TOOT_SCHEMA = T.StructType([
         T.StructField("followers_count", T.LongType()),
         T.StructField("url", T.StringType()),
     ])),
-    T.StructField("reblog", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("account", T.StructType([
-            T.StructField("username", T.StringType()),
-            T.StructField("acct", T.StringType()),
-        ])),
-    ])),
+    # As JSON text: any value other than null marks a repost, whatever its type.
+    T.StructField("reblog", T.StringType()),
     T.StructField("tags", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
 ])
 
@@ -57,7 +52,13 @@ def narrow_schema(schema: T.StructType, fields: list[str]) -> T.StructType:
 def utf8(c: Column | str) -> Column:
     """Message bytes as text; invalid sequences become replacement characters."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.decode(c, "UTF-8")
+    return F.make_valid_utf8(c.cast("string"))
+
+
+def valid_utf8(c: Column | str) -> Column:
+    """Message bytes as text; null where they aren't valid UTF-8, and so can't be JSON."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_validate_utf8(c.cast("string"))
 
 
 def parse_json(c: Column | str, schema: T.StructType = TOOT_SCHEMA) -> Column:
@@ -77,7 +78,10 @@ def is_object(c: Column | str) -> Column:
 def object_keys(c: Column | str) -> Column:
     """Top-level keys of a JSON object text; null for anything that is not an object."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.json_object_keys(c)
+    # The key listing stops where the object ends. As the first of two array elements, a text
+    # with anything after its object gives another length or no array at all.
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.when(alone, F.json_object_keys(c))
 
 
 def has_key(c: Column | str, key: str) -> Column:

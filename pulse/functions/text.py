@@ -89,3 +89,9 @@ def hashtags(c: Column | str) -> Column:
 def with_default(c: Column | str, default: str = "Unknown") -> Column:
     """Label a missing value."""
     return F.coalesce(_col(c), F.lit(default))
+
+
+def one_line(c: Column | str) -> Column:
+    """Text with its line breaks as spaces, so that a text file holds it as one line. In JSON
+    they can only stand between tokens, where a space means the same."""
+    return F.translate(_col(c), "\r\n", "  ")

@@ -30,19 +30,15 @@ def quota_fractions(per_seat: DataFrame) -> DataFrame:
 
 
 def stratified_sample(df: DataFrame, fractions: DataFrame, stratum: str = "place.name",
-                      seed: int = 42, key: str = "id",
-                      broadcast_fractions: bool = True) -> DataFrame:
+                      seed: int = 42, key: str = "id") -> DataFrame:
     """Keep a row of a listed stratum when its keyed hash falls below the stratum's fraction
     (values above 1 act as 1); rows of unlisted strata drop out. ``fractions`` holds one
-    row per stratum (columns capital, fraction). When the strata come from a table whose
-    size has been checked, as the district capitals are, the fractions are broadcast and
-    the sampled table is never shuffled; pass ``broadcast_fractions=False`` otherwise."""
+    row per stratum (columns capital, fraction). Fractions of few enough strata are broadcast,
+    so that the sampled table isn't shuffled."""
     table = fractions.select(F.col("capital").alias("_stratum"),
                              F.least(F.col("fraction"), F.lit(1.0)).alias("_fraction"))
-    if broadcast_fractions:
-        table = F.broadcast(table)
     cols = df.columns
-    return (df.join(table, F.col(stratum) == F.col("_stratum"), "inner")
+    return (df.join(bounded_broadcast(table), F.col(stratum) == F.col("_stratum"), "inner")
             .where(unit_fraction(seed, F.col(key)) < F.col("_fraction"))
             .select(*cols))
 

@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 
 from pulse.functions.html import html_text
 from pulse.functions.json import (TOOT_SCHEMA, is_object, json_payload, narrow_schema,
-                                  object_keys, parse_json, utf8)
+                                  object_keys, parse_json, valid_utf8)
 from pulse.functions.time import parse_iso_utc
 from pulse.operators.social import one_per_key
 
 EPOCH_FLOOR = "0001-01-01 00:00:00"
+# The content with its JSON type, which tells a string from a number or an object.
+CONTENT_SCHEMA = T.StructType([T.StructField("content", T.VariantType())])
 
 
 def parse_records(records: DataFrame, *keep: str, fields: list[str] | None = None,
@@ -31,7 +33,7 @@ def parse_records(records: DataFrame, *keep: str, fields: list[str] | None = Non
     declared post schema, or one inferred and frozen by
     :func:`pulse.sources.schemas.infer_json_schema`."""
     keep = keep or ("partition", "offset", "timestamp")
-    text = utf8("value")
+    text = valid_utf8("value")
     schema = narrow_schema(schema, fields) if fields else schema
     # The parsed post comes out of a one-element generator, so later filters on its fields
     # stay above it; pushed below, each filter would parse the text once more.
@@ -47,23 +49,27 @@ def is_original(j: Column | None = None) -> Column:
 
 def compact_payloads(records: DataFrame) -> DataFrame:
     """Each parsed record reduced to {"data", "missatge", "usuari"} as one compact JSON
-    text with sorted keys: creation time, content and the account's acct."""
+    text with sorted keys: creation time, content and the account's acct. The account and the
+    broker time come with it."""
     parsed = parse_records(records, fields=["created_at", "content", "account.acct"])
     payload = json_payload(data=F.col("j.created_at"), missatge=F.col("j.content"),
                            usuari=F.col("j.account.acct"))
-    return parsed.select("partition", "offset", payload.alias("payload"))
+    return parsed.select("partition", "offset", "timestamp", F.col("j.account.acct").alias("acct"),
+                         payload.alias("payload"))
 
 
 def plain_text(records: DataFrame) -> DataFrame:
     """Plain text of every parsed record whose content is a string (reposts included)."""
-    parsed = parse_records(records, fields=["content"]).where(F.col("j.content").isNotNull())
-    return parsed.select("partition", "offset", html_text(F.col("j.content")).alias("text"))
+    parsed = parse_records(records, schema=CONTENT_SCHEMA)
+    texts = parsed.where(F.schema_of_variant("j.content") == "STRING")
+    return texts.select("partition", "offset",
+                        html_text(F.col("j.content").cast("string")).alias("text"))
 
 
 def language_key_state(records: DataFrame) -> DataFrame:
     """Messages counted by whether the language key is absent, present with null, or set.
     Absent and null stay apart, which the parsed struct alone cannot tell."""
-    text = utf8("value")
+    text = valid_utf8("value")
     # The keys are listed once; the one-element generator keeps the filter on them from
     # being pushed below, where it would list them a second time.
     keys = records.select(F.explode(F.array(F.struct(

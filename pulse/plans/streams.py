@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulse.functions.html import html_text
-from pulse.functions.json import is_object, json_payload, parse_json, utf8
+from pulse.functions.json import is_object, parse_json, utf8
 from pulse.functions.time import hour_of_day, local_date, parse_iso_utc
-from pulse.operators.toots import parse_records, read_range
+from pulse.operators.toots import compact_payloads, parse_records, plain_text, read_range
 from pulse.plans.toots import HTML_TO_TEXT_SQL, OBJECTS_SQL_CTE
 from pulse.session import is_directory, run_folder, table_path
 from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_fields
@@ -264,11 +263,7 @@ FROM obj WHERE s->>'$.id' IS NOT NULL AND {_ORIGINAL_SQL}"""
 
 def toot_text_feed(spark: SparkSession, root: str) -> DataFrame:
     """A stateless appended feed of the plain text of every post with content."""
-    posts = parse_records(post_stream(spark, root), "partition", "offset",
-                          fields=["content"]).where(
-        F.col("j.content").isNotNull())
-    feed = posts.select("partition", "offset", html_text(F.col("j.content")).alias("text"))
-    run = _append_job(spark, "toot_text_feed", feed)
+    run = _append_job(spark, "toot_text_feed", plain_text(post_stream(spark, root)))
     return spark.read.parquet(f"{run}/out")
 
 
@@ -283,7 +278,8 @@ def land_toot_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(f"{run}/out")
 
 
-LAND_TOOT_LINES_SQL = "SELECT decode(value) AS value FROM toot_records"
+LAND_TOOT_LINES_SQL = """
+SELECT translate(decode(value), chr(13) || chr(10), '  ') AS value FROM toot_records"""
 
 
 def arrival_hour(ts: str = ARRIVAL):
@@ -303,7 +299,8 @@ def land_toots_by_hour(spark: SparkSession, root: str, max_records: int = 100) -
 
 
 LAND_TOOTS_BY_HOUR_SQL = """
-SELECT strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS hour, decode(value) AS value
+SELECT strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS hour,
+       translate(decode(value), chr(13) || chr(10), '  ') AS value
 FROM toot_records"""
 
 
@@ -318,13 +315,10 @@ def land_toots_avro(spark: SparkSession, root: str) -> DataFrame:
 
 def land_compact_avro(spark: SparkSession, records: DataFrame) -> str:
     """Land compact posts of a record stream as Avro events; returns the run folder."""
-    parsed = parse_records(records, "partition", "offset", "timestamp",
-                           fields=["created_at", "content", "account.acct"])
-    payload = json_payload(data=F.col("j.created_at"), missatge=F.col("j.content"),
-                           usuari=F.col("j.account.acct"))
     millis = F.unix_millis(F.col("timestamp")).cast("string")
-    events = parsed.select(F.create_map(F.lit("timestamp"), millis).alias("headers"),
-                           F.encode(payload, "UTF-8").alias("body"))
+    events = compact_payloads(records).select(
+        F.create_map(F.lit("timestamp"), millis).alias("headers"),
+        F.encode("payload", "UTF-8").alias("body"))
     run = run_folder(spark, "land_toots_avro")
     finish(land_avro(events, f"{run}/out", f"{run}/checkpoint"))
     return run

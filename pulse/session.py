@@ -8,7 +8,6 @@ never overwrites or removes anything it did not create itself.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,12 +58,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark uses for ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/pulse-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, folder = _file_system(spark, path)
+    fs.mkdirs(folder)
     return path
 
 
@@ -75,7 +80,5 @@ def table_path(root: str, name: str) -> str:
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark can reach (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

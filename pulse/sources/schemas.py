@@ -6,17 +6,19 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulse.functions.json import is_object
+from pulse.functions.text import one_line
+
 
 def infer_json_schema(spark: SparkSession, texts: DataFrame, staging: str,
                       column: str = "value", sampling_ratio: float = 1.0) -> T.StructType:
     """One merged schema over the JSON objects in ``texts[column]``: the texts are staged
     as JSON-line files and Spark's distributed JSON inference runs over them (over a
     fraction of them when ``sampling_ratio`` is below 1). Texts that are not JSON objects
-    are left out. Bound ``texts`` (an offset range) on large topics."""
-    objects = texts.where(F.json_object_keys(F.col(column)).isNotNull()).select(column)
+    are left out; one over several lines is staged as one. Bound ``texts`` (an offset range) on large topics."""
+    objects = texts.where(is_object(column)).select(one_line(column).alias(column))
     objects.write.mode("overwrite").text(staging)
     return spark.read.option("samplingRatio", str(sampling_ratio)).json(staging).schema
 

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pulse.functions.text import one_line
+
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 SNAPSHOT_PREFIX = "batch_id="
 
@@ -129,14 +131,17 @@ def preview(df: DataFrame, rows: int = 20, mode: str = "append", name: str | Non
 
 def land_text(lines: DataFrame, path: str, checkpoint: str,
               trigger: str | None = None) -> StreamingQuery:
-    """Land a stream of text lines (one string column) as text files under ``path``."""
+    """Land a stream of text lines (one string column) as text files under ``path``, a
+    text with line breaks as one line too."""
+    lines = lines.select(*[one_line(c).alias(c) for c in lines.columns])
     return start_append(lines, path, checkpoint, fmt="text", trigger=trigger)
 
 
 def land_by_time(lines: DataFrame, path: str, checkpoint: str, label: str,
                  max_records: int = 100, trigger: str | None = None) -> StreamingQuery:
     """Land text lines in one folder per value of the ``label`` column (for example an
-    hour), no file holding more than ``max_records`` lines."""
+    hour), no file holding more than ``max_records`` lines. A text with line breaks is one line."""
+    lines = lines.select(*[c if c == label else one_line(c).alias(c) for c in lines.columns])
     return start_append(lines, path, checkpoint, fmt="text", partition_by=[label],
                         options={"maxRecordsPerFile": max_records}, trigger=trigger)
 

@@ -33,6 +33,10 @@ def _feed_schema(df: DataFrame, feed: Sequence[str], extra: list[T.StructField])
     return T.StructType([df.schema[c] for c in feed] + extra)
 
 
+def _value(v) -> bytes | None:
+    return None if v is None else bytes(v)
+
+
 def drop_repeats_stream(df: DataFrame, feed: Sequence[str] = ("topic", "partition"),
                         order: str = "offset", payload: str = "value") -> DataFrame:
     """Streaming twin of :func:`pulse.operators.feeds.drop_repeats` (append mode): the
@@ -43,13 +47,12 @@ def drop_repeats_stream(df: DataFrame, feed: Sequence[str] = ("topic", "partitio
     def step(key: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        values = rows[payload].map(bytes)
-        before = values.shift(1)
-        if state.exists:
-            before.iloc[0] = bytes(state.get[1])
-        keep = before.isna() | (values != before)
-        state.update((int(rows[order].iloc[-1]), values.iloc[-1]))
-        yield rows[keep.to_numpy()][keys + [order, payload]]
+        values = [_value(v) for v in rows[payload]]
+        # The very first record of a feed repeats nothing, even where its value is null.
+        first = not state.exists or values[0] != _value(state.get[1])
+        keep = [first, *[v != before for before, v in zip(values, values[1:])]]
+        state.update((int(rows[order].iloc[-1]), values[-1]))
+        yield rows[keep][keys + [order, payload]]
 
     return (df.select(*keys, order, payload).groupBy(*keys)
             .applyInPandasWithState(step, out_schema, LAST_STATE, "append",
@@ -74,14 +77,13 @@ def pack_batches_stream(kept: DataFrame, n: int = 5, feed: Sequence[str] = ("top
         else:
             index, offsets, values = 0, [], []
         offsets += [int(o) for o in rows[order]]
-        values += [bytes(v).decode("utf-8", errors="replace") for v in rows[payload]]
-        out = []
-        while len(offsets) >= n:
-            out.append((*key, index // n, offsets[0], offsets[n - 1],
-                        json.dumps(values[:n], ensure_ascii=False, separators=(",", ":"))))
-            index += n
-            offsets, values = offsets[n:], values[n:]
-        state.update((index, offsets, values))
+        values += [None if v is None else bytes(v).decode("utf-8", errors="replace")
+                   for v in rows[payload]]
+        full = len(offsets) // n * n
+        out = [(*key, (index + i) // n, offsets[i], offsets[i + n - 1],
+                json.dumps(values[i:i + n], ensure_ascii=False, separators=(",", ":")))
+               for i in range(0, full, n)]
+        state.update((index + full, offsets[full:], values[full:]))
         yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
     return (kept.select(*keys, order, payload).groupBy(*keys)
