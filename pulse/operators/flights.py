@@ -56,3 +56,38 @@ def aircraft_per_country(states: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                                 1)).alias("positioned"))
             .orderBy(F.desc("aircraft"), F.asc("origin_country")))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def _great_circle_km(lat1, lon1, lat2, lon2):
+    """Distance between two points given in degrees, by the haversine formula."""
+    half_lat, half_lon = F.radians(lat2 - lat1) / 2, F.radians(lon2 - lon1) / 2
+    h = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
+        F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def tracks(states: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of an aircraft's positions no more than ``gap_minutes`` apart, numbered from 1 in
+    time order, with their duration, distance and top altitude. Polls without position don't
+    count. Of several positions at one time the one with the least latitude, then longitude,
+    stands, so repeated polls change nothing."""
+    positions = (states.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+                 .groupBy("icao24", "snapshot_time")
+                 .agg(F.min(F.struct("latitude", "longitude")).alias("p"),
+                      F.max("baro_altitude").alias("altitude")))
+    in_time = Window.partitionBy("icao24").orderBy("snapshot_time")
+    before = positions.withColumn(
+        "last", F.lag(F.struct("snapshot_time", "p")).over(in_time))
+    waited = F.unix_micros("snapshot_time") - F.unix_micros("last.snapshot_time")
+    joined = F.coalesce(waited <= gap_minutes * 60_000_000, F.lit(False))
+    km = _great_circle_km(F.col("last.p.latitude"), F.col("last.p.longitude"),
+                          F.col("p.latitude"), F.col("p.longitude"))
+    return (before.withColumn("km", F.when(joined, km).otherwise(0.0))
+            .withColumn("track_no", F.sum(F.when(joined, 0).otherwise(1)).over(in_time).cast("int"))
+            .groupBy("icao24", "track_no")
+            .agg(F.min("snapshot_time").alias("start_time"), F.max("snapshot_time").alias("end_time"),
+                 F.count(F.lit(1)).alias("positions"), F.sum("km").alias("distance_km"),
+                 F.max("altitude").alias("max_altitude")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulse.functions.numeric import ratio
 from pulse.functions.text import hashtags
-from pulse.functions.time import day_label, hour_of_day
+from pulse.functions.time import day_label, hour_of_day, local_date
 from pulse.operators.joins import bounded_broadcast
 
 REPOST_MARKER = "retweeted_status"
@@ -149,3 +149,35 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in others])).alias("_row")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_row.{c}").alias(c) for c in others]) \
         .select(*df.columns)
+
+
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """Hashtags that stand together in original posts: the number of posts with both, and the
+    lift over chance. Repeats in a post and repeated captures of it count once. Only the tags
+    of one post are ever paired, never all tags."""
+    tags = (originals(posts).where(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(hashtags("text")))))
+                 .alias("tags")))
+    total = tags.agg(F.count(F.lit(1)).cast("double")).scalar()
+    per_tag = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n"))
+    pairs = (tags.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+             .select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags")))
+                     .alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
+    lift = F.col("posts") * total / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (pairs.join(per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(per_tag.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+            .select("tag_a", "tag_b", "posts", lift.alias("lift")))
+
+
+def daily_activity(posts: DataFrame) -> DataFrame:
+    """Per UTC day and post language: distinct posts, those that are originals, those with a
+    place, and distinct authors. A post captured twice counts once."""
+    place = F.col("place.name")
+    return (posts.groupBy(local_date("created_at", "UTC").alias("day"), "lang")
+            .agg(F.count_distinct("id").alias("posts"),
+                 F.count_distinct(F.when(F.col("retweeted_status").isNull(), F.col("id")))
+                 .alias("originals"),
+                 F.count_distinct(F.when(place != "", F.col("id"))).alias("geolocated"),
+                 F.count_distinct("user.screen_name").alias("authors")))

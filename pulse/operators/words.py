@@ -106,3 +106,31 @@ def greatest_tokens(lines: DataFrame, k: int = 5, value: str = "value") -> DataF
     top = words(lines, value).orderBy(F.desc("word")).limit(k)
     return (top.select(F.row_number().over(Window.orderBy(F.desc("word"))).alias("rank"), "word")
             .orderBy("rank"))
+
+
+def word_positions(lines: DataFrame, value: str = "value", key: str = "line_id") -> DataFrame:
+    """Per distinct word and line: the ascending places, from 1, where the word stands in the
+    line. A positional index for phrase search whose rows are never longer than one line,
+    however common the word."""
+    placed = lines.select(key, F.posexplode(tokens(normalize_text(value))).alias("at", "word"))
+    return (placed.groupBy("word", key)
+            .agg(F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions")))
+
+
+def adjacent_pairs(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Neighbouring words of a line, in order, with their count and lift: how much more often
+    they follow each other than if the words were drawn independently. Only distinct pairs are
+    shuffled, and a common word's total comes from partial sums."""
+    split = lines.select(F.explode(F.array(tokens(normalize_text(value)))).alias("w"))
+    follow = F.size("w") - 1
+    pairs = (split.where(follow > 0)
+             .select(F.explode(F.arrays_zip(F.slice("w", F.lit(1), follow).alias("a"),
+                                            F.slice("w", F.lit(2), follow).alias("b"))).alias("p"))
+             .groupBy(F.col("p.a").alias("first_word"), F.col("p.b").alias("second_word"))
+             .agg(F.count(F.lit(1)).alias("count")))
+    firsts = pairs.groupBy("first_word").agg(F.sum("count").alias("f"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("count").alias("s"))
+    total = pairs.agg(F.sum("count").cast("double")).scalar()
+    lift = F.col("count") * total / (F.col("f").cast("double") * F.col("s"))
+    return (pairs.join(firsts, "first_word").join(seconds, "second_word")
+            .select("first_word", "second_word", "count", lift.alias("lift")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulse.operators import words as w
+from pulse.sources.files import read_lines
 from pulse.sources.tables import read_table
 
 
@@ -136,3 +137,20 @@ GREATEST_TOKENS_SQL = f"""WITH {NORMALIZED_LINES_SQL_CTE}
 SELECT row_number() OVER (ORDER BY word DESC)::INTEGER AS rank, word
 FROM (SELECT word FROM tok ORDER BY word DESC LIMIT 5) ORDER BY rank
 """
+
+
+def word_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Per word and line: the places where the word stands in the line."""
+    return w.word_positions(lines(spark, root))
+
+
+WORD_POSITIONS_SQL = f"""WITH {NORMALIZED_LINES_SQL_CTE},
+t AS (SELECT line_id, regexp_extract_all(text, '[^{_WS}]+') AS w FROM norm),
+p AS (SELECT line_id, unnest(w) AS word, generate_subscripts(w, 1)::INTEGER AS place FROM t)
+SELECT word, line_id, list(place ORDER BY place) AS positions FROM p GROUP BY word, line_id
+"""
+
+
+def adjacent_word_pairs(spark: SparkSession, *paths: str) -> DataFrame:
+    """Words that follow each other in the text files under ``paths``, with count and lift."""
+    return w.adjacent_pairs(read_lines(spark, *paths))

@@ -76,3 +76,26 @@ AIRCRAFT_PER_COUNTRY_SQL = """
 SELECT origin_country, count(DISTINCT icao24) AS aircraft, count(*) AS polls,
        count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS positioned
 FROM flight_states GROUP BY 1 ORDER BY aircraft DESC, origin_country"""
+
+
+def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The tracks of every aircraft, split where contact was lost for over half an hour."""
+    return fl.tracks(states(spark, root), gap_minutes=30)
+
+
+FLIGHT_TRACKS_SQL = """
+WITH p AS (
+  SELECT icao24, snapshot_time AS t, min({'a': latitude, 'o': longitude}) AS p,
+         max(baro_altitude) AS alt
+  FROM flight_states WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(t) OVER w AS t0, lag(p) OVER w AS p0 FROM p
+      WINDOW w AS (PARTITION BY icao24 ORDER BY t)),
+k AS (SELECT *, coalesce(t - t0 <= INTERVAL 30 MINUTE, false) AS same FROM l),
+n AS (SELECT *, sum(CASE WHEN same THEN 0 ELSE 1 END) OVER (PARTITION BY icao24 ORDER BY t)
+                ::INTEGER AS track_no,
+             CASE WHEN same THEN 2 * 6371 * asin(sqrt(least(1,
+               sin(radians(p.a - p0.a) / 2) ** 2 + cos(radians(p.a)) * cos(radians(p0.a))
+               * sin(radians(p.o - p0.o) / 2) ** 2))) ELSE 0 END AS km FROM k)
+SELECT icao24, track_no, min(t) AS start_time, max(t) AS end_time, count(*) AS positions,
+       sum(km)::DOUBLE AS distance_km, max(alt) AS max_altitude
+FROM n GROUP BY icao24, track_no"""

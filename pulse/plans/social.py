@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulse.operators import social
 from pulse.session import run_folder
-from pulse.sources.tables import read_table
+from pulse.sources.catalog import read_catalog_table
+from pulse.sources.files import read_json
+from pulse.sources.tables import TWEETS_SCHEMA, read_table
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +174,27 @@ SELECT id, created_at, text, lang, "user".screen_name AS screen_name, "user".lan
 FROM (SELECT *, row_number() OVER (PARTITION BY id) AS k FROM tweets
       WHERE id IS NOT NULL AND created_at IS NOT NULL AND "user".screen_name IS NOT NULL
         AND "user".screen_name <> '') WHERE k = 1"""
+
+
+def hashtag_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which hashtags go together in original posts, and how much more often than chance."""
+    return social.hashtag_pairs(posts(spark, root))
+
+
+HASHTAG_PAIRS_SQL = f"""
+WITH o AS (SELECT id, text FROM tweets WHERE retweeted_status IS NULL AND id IS NOT NULL),
+t AS (SELECT DISTINCT id, unnest(regexp_extract_all(text, '{_HASHTAG_RE}')) AS tag FROM o),
+f AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+      FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY 1, 2)
+SELECT tag_a, tag_b, posts,
+       posts * (SELECT count(DISTINCT id) FROM o)::DOUBLE / (fa.n::DOUBLE * fb.n) AS lift
+FROM p JOIN f fa ON fa.tag = tag_a JOIN f fb ON fb.tag = tag_b"""
+
+
+def daily_post_report(spark: SparkSession, json_path: str, table: str) -> DataFrame:
+    """Load posts from JSON files into the new catalog table ``table``, with its files in a run
+    folder, and report each day's activity per post language from there."""
+    target = f"{run_folder(spark, 'daily_post_report')}/posts"
+    read_json(spark, json_path, TWEETS_SCHEMA).write.option("path", target).saveAsTable(table)
+    return social.daily_activity(read_catalog_table(spark, table))

@@ -24,8 +24,8 @@ from pulse.streaming.queries import publish_batches
 from pulse.streaming.sinks import (AVRO_FORMAT, finish, land_avro, land_by_time, land_text,
                                    latest_snapshot, start_append, start_snapshots)
 from pulse.streaming.sources import kafka_stream, topic_stream
+from pulse.streaming.state import drop_repeats_stream, pack_batches_stream
 
-TOPIC_FILES = "toot_records.parquet"
 ARRIVAL = "timestamp"
 
 
@@ -41,10 +41,15 @@ def post_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
     servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
     if servers:
         return kafka_stream(spark, servers, spark.conf.get(KAFKA_TOPIC_CONF, "toot_records"))
-    path = table_path(root, "toot_records")
+    return topic_files(spark, root, "toot_records", max_files_per_trigger)
+
+
+def topic_files(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
+    """The topic records of one table of the data folder as a stream."""
+    path = table_path(root, name)
     if is_directory(spark, path):
         return topic_stream(spark, path, None, max_files_per_trigger)
-    return topic_stream(spark, root, TOPIC_FILES, max_files_per_trigger)
+    return topic_stream(spark, root, f"{name}.parquet", max_files_per_trigger)
 
 
 def _snapshot_job(spark, name, stream, empty_schema, transform=None, mode="complete",
@@ -375,3 +380,44 @@ def infer_toot_schema(spark: SparkSession, root: str) -> DataFrame:
                                f"{run}/sample")
     freeze_schema(schema, f"{run}/schema.json")
     return schema_fields(spark, schema)
+
+
+# ---- feeds: repeats and batches -----------------------------------------------------------
+
+def _kept_records(spark: SparkSession, root: str) -> str:
+    both = post_stream(spark, root).unionByName(topic_files(spark, root, "poll_records"))
+    return f"{_append_job(spark, 'stream_repeat_drop', drop_repeats_stream(both))}/out"
+
+
+def stream_repeat_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Live over the post topic and the poll topic: each record that differs from the one just
+    before it in its partition."""
+    return spark.read.parquet(_kept_records(spark, root))
+
+
+_FEEDS_SQL_CTE = """
+both_topics AS (SELECT * FROM toot_records UNION ALL SELECT * FROM poll_records),
+kept AS (
+  SELECT topic, "partition", "offset", value FROM (
+    SELECT *, lag(value) OVER w AS prev, row_number() OVER w AS rn FROM both_topics
+    WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+  WHERE rn = 1 OR prev IS DISTINCT FROM value)"""
+
+STREAM_REPEAT_DROP_SQL = f"WITH {_FEEDS_SQL_CTE} SELECT * FROM kept"
+
+
+def stream_batch_packing(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The records kept by :func:`stream_repeat_drop`, read as a stream and packed into JSON
+    arrays of ``n``; an incomplete array waits in the state."""
+    kept = _kept_records(spark, root)
+    stream = spark.readStream.schema(spark.read.parquet(kept).schema).parquet(kept)
+    run = _append_job(spark, "stream_batch_packing", pack_batches_stream(stream, n))
+    return spark.read.parquet(f"{run}/out")
+
+
+STREAM_BATCH_PACKING_SQL = f"""WITH {_FEEDS_SQL_CTE},
+num AS (SELECT *, (row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1)
+                  // 5 AS batch_no FROM kept)
+SELECT topic, "partition", batch_no, min("offset") AS first_offset, max("offset") AS last_offset,
+       to_json(list(decode(value) ORDER BY "offset"))::VARCHAR AS payload
+FROM num GROUP BY topic, "partition", batch_no HAVING count(*) = 5"""

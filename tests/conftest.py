@@ -13,7 +13,7 @@ import pytest
 
 from pulse.session import build_session
 
-TABLES = ["tweets", "user_profiles", "districts", "toot_records", "corpus_lines",
+TABLES = ["tweets", "user_profiles", "districts", "toot_records", "poll_records", "corpus_lines",
           "flight_states", "h_reserva", "d_hotel", "d_pais", "d_regimen", "d_tipo_habitacion"]
 
 

@@ -22,6 +22,9 @@ CASES = [
     (warehouse.reservations_by_country, warehouse.RESERVATIONS_BY_COUNTRY_SQL),
     (warehouse.channel_revenue, warehouse.CHANNEL_REVENUE_SQL),
     (flights.aircraft_per_country, flights.AIRCRAFT_PER_COUNTRY_SQL),
+    (flights.flight_tracks, flights.FLIGHT_TRACKS_SQL),
+    (warehouse.hotel_night_occupancy, warehouse.HOTEL_NIGHT_OCCUPANCY_SQL),
+    (warehouse.star_key_audit, warehouse.STAR_KEY_AUDIT_SQL),
 ]
 
 

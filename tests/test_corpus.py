@@ -20,6 +20,7 @@ CASES = [
     (corpus.plural_word_lengths, corpus.PLURAL_WORD_LENGTHS_SQL),
     (corpus.word_line_index, corpus.WORD_LINE_INDEX_SQL),
     (corpus.greatest_tokens, corpus.GREATEST_TOKENS_SQL),
+    (corpus.word_positions, corpus.WORD_POSITIONS_SQL),
 ]
 
 

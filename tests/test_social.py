@@ -19,6 +19,7 @@ CASES = [
     (social.hourly_profile, social.HOURLY_PROFILE_SQL),
     (social.posts_per_seat, social.POSTS_PER_SEAT_SQL),
     (social.distinct_users_per_language, social.DISTINCT_USERS_PER_LANGUAGE_SQL),
+    (social.hashtag_pairs, social.HASHTAG_PAIRS_SQL),
 ]
 
 

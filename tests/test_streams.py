@@ -22,6 +22,8 @@ CASES = [
     (streams.land_toots_by_hour, streams.LAND_TOOTS_BY_HOUR_SQL),
     (streams.land_toots_avro, streams.LAND_TOOTS_AVRO_SQL),
     (streams.read_landed_avro, streams.READ_LANDED_AVRO_SQL),
+    (streams.stream_repeat_drop, streams.STREAM_REPEAT_DROP_SQL),
+    (streams.stream_batch_packing, streams.STREAM_BATCH_PACKING_SQL),
 ]
 
 
