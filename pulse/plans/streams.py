@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 
 from pulse.functions.json import is_object, parse_json, utf8
 from pulse.functions.time import hour_of_day, local_date, parse_iso_utc
+from pulse.operators import archive
 from pulse.operators.toots import compact_payloads, parse_records, plain_text, read_range
 from pulse.plans.toots import HTML_TO_TEXT_SQL, OBJECTS_SQL_CTE
 from pulse.session import is_directory, run_folder, table_path
-from pulse.sources.schemas import freeze_schema, infer_json_schema, schema_fields
+from pulse.sources.schemas import (freeze_schema, infer_json_schema, load_frozen_schema,
+                                   schema_fields)
 from pulse.sources.tables import read_table
 from pulse.streaming import aggregates as agg
 from pulse.streaming.queries import publish_batches
@@ -421,3 +423,51 @@ num AS (SELECT *, (row_number() OVER (PARTITION BY topic, "partition" ORDER BY "
 SELECT topic, "partition", batch_no, min("offset") AS first_offset, max("offset") AS last_offset,
        to_json(list(decode(value) ORDER BY "offset"))::VARCHAR AS payload
 FROM num GROUP BY topic, "partition", batch_no HAVING count(*) = 5"""
+
+
+# ---- the post archive ----------------------------------------------------------------------
+
+def load_archive(spark: SparkSession, records: DataFrame, sample: DataFrame,
+                 folder: str) -> DataFrame:
+    """Stream the posts of ``records`` into the archive in ``folder``, by arrival day, and return
+    the archive, one row per post. Records that hold no post go to its quarantine unchanged.
+
+    The first run infers the schema from the records of ``sample`` and stores it; later runs on
+    the same folder parse with it and go on where the last one stopped."""
+    if not is_directory(spark, f"{folder}/schema.json"):
+        texts = sample.select(utf8("value").alias("value"))
+        freeze_schema(infer_json_schema(spark, texts, f"{folder}/sample"), f"{folder}/schema.json")
+    schema = load_frozen_schema(spark, f"{folder}/schema.json")
+    posts = archive.archive_rows(records, schema)
+    started = [start_append(posts, f"{folder}/posts", f"{folder}/checkpoint/posts",
+                            partition_by=["arrival_day"]),
+               start_append(records.where(~archive.is_post()), f"{folder}/quarantine",
+                            f"{folder}/checkpoint/quarantine")]
+    for query in started:
+        finish(query)
+    return archive.first_arrivals(
+        spark.read.schema(posts.schema).parquet(f"{folder}/posts").select(*posts.columns))
+
+
+def toot_archive_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load every post of the topic, reposts included, into a clean table by arrival day that
+    survives restarts; give ``folder`` to go on with an earlier archive."""
+    return load_archive(spark, post_stream(spark, root), read_table(spark, root, "toot_records"),
+                        folder or run_folder(spark, "toot_archive_load"))
+
+
+TOOT_ARCHIVE_LOAD_SQL = f"""WITH {OBJECTS_SQL_CTE},
+f AS (SELECT *, s->>'$.id' AS id, row_number() OVER (PARTITION BY s->>'$.id'
+               ORDER BY "timestamp", "partition", "offset") AS k
+      FROM obj WHERE s->>'$.id' IS NOT NULL)
+SELECT id, ("timestamp" AT TIME ZONE 'UTC')::DATE AS arrival_day,
+       try_cast(s->>'$.created_at' AS TIMESTAMPTZ) AS created_at, s->>'$.language' AS language,
+       s->>'$.content' AS content, s->>'$.url' AS url,
+       try_cast(s->>'$.replies_count' AS BIGINT) AS replies_count,
+       try_cast(s->>'$.sensitive' AS BOOLEAN) AS sensitive, s->>'$.account.acct' AS acct,
+       s->>'$.account.username' AS username,
+       try_cast(s->>'$.account.followers_count' AS BIGINT) AS followers_count,
+       s->>'$.reblog.id' AS reblog_id, s->>'$.reblog.account.acct' AS reblog_acct,
+       CASE WHEN json_type(s, '$.tags') = 'ARRAY'
+            THEN json_extract_string(s, '$.tags[*].name') END AS tags
+FROM f WHERE k = 1"""

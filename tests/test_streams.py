@@ -24,6 +24,7 @@ CASES = [
     (streams.read_landed_avro, streams.READ_LANDED_AVRO_SQL),
     (streams.stream_repeat_drop, streams.STREAM_REPEAT_DROP_SQL),
     (streams.stream_batch_packing, streams.STREAM_BATCH_PACKING_SQL),
+    (streams.toot_archive_load, streams.TOOT_ARCHIVE_LOAD_SQL),
 ]
 
 
