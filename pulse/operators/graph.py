@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulse.operators.social import REPOST_MARKER, reposts
+from pulse.session import run_folder
 
 
 def repost_edges(posts: DataFrame, min_weight: int = 2, marker: str = REPOST_MARKER,
@@ -60,3 +61,44 @@ def enrich_vertices(verts: DataFrame, profiles: DataFrame) -> DataFrame:
     return (verts.join(collapse_profiles(profiles), "id", "inner")
             .select("id", "outDegree", "inDegree", "lang", "followers")
             .orderBy(F.desc_nulls_last("followers"), F.asc("id")))
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+              steps: int = 4) -> DataFrame:
+    """PageRank of every vertex of weighted ``edges`` (src, dst, weight) as id and score; the
+    scores sum to 1.
+
+    What vertices without outgoing edges hold is spread evenly, which only scales all scores
+    alike. So each vertex starts with 1, receives its neighbours' damped shares until the total
+    grows by no more than ``tolerance``, and is divided by the total at the end. No score is
+    then off by more than ``tolerance / (1 - damping)`` of itself. Self-loops are solved for
+    directly. Every few steps the scores are written as a table, so a lost executor costs those
+    steps and plans stay short."""
+    spark, run = edges.sparkSession, run_folder(edges.sparkSession, "influence")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+    leaving = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = stored(edges.join(leaving, "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")), "shares")
+    loops = shares.where("src = dst").select(F.col("src").alias("id"), F.col("share").alias("loop"))
+    kept = stored(vertex_ids(shares).join(loops, "id", "left")
+                  .select("id", (1 - F.coalesce("loop", F.lit(0.0))).alias("kept")), "vertices")
+    links = shares.where("src <> dst")
+    scores, total, turn = kept.select("id", (1 / F.col("kept")).alias("y")), 0.0, 0
+    while True:
+        for _ in range(steps):
+            received = (links.join(scores.withColumnRenamed("id", "src"), "src")
+                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("y"))
+                                                               .alias("received")))
+            scores = kept.join(received, "id", "left").select(
+                "id", ((1 + F.coalesce("received", F.lit(0.0))) / F.col("kept")).alias("y"))
+        scores, turn = stored(scores, f"scores-{turn}"), turn + 1
+        grown = scores.agg(F.coalesce(F.sum("y"), F.lit(0.0))).first()[0]
+        # Scores only grow, so the last step's growth is at most that of all steps together.
+        # Growth below the rounding of the total can't be told from none.
+        if grown - total <= max(tolerance, 1e-14 * grown):
+            return scores.select("id", (F.col("y") / F.lit(grown)).alias("score"))
+        total = grown

@@ -99,3 +99,9 @@ SELECT "user".screen_name AS src, retweeted_status."user".screen_name AS dst,
 FROM tweets WHERE retweeted_status IS NOT NULL AND "user".screen_name IS NOT NULL
   AND retweeted_status."user".screen_name IS NOT NULL AND {SAMPLE_PREDICATE_SQL}
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def repost_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every account of the repost graph scored by PageRank, so that being reposted by
+    influential accounts counts more."""
+    return g.influence(edges(spark, root))
