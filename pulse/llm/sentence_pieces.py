@@ -1,11 +1,14 @@
 """Sub-word encoding and decoding with the vocabulary of a SentencePiece model.
 
 An Aho-Corasick automaton over all pieces reads a text once. At each position its output links
-name every piece that ends there, and a Viterbi step keeps the best score of a segmentation up
-to that position. Characters that no piece has are written as their UTF-8 bytes.
-
-White space only begins pieces, so the best segmentation of a text is that of its parts, each a
-run of blanks with the word after it. Parts recur often; each task remembers recent ones.
+name every piece that ends there. Scores of a unigram model are log probabilities: a Viterbi step
+keeps the best score of a segmentation up to that position. Scores of a BPE model are the ranks by
+which neighbours merge: of the pieces that end at a position, one alone stays unmerged next to the
+piece before it. Characters that no piece has are written as their UTF-8 bytes.
+
+White space only begins pieces, so the segmentation of a text is that of its parts, each a run of
+blanks with the word after it. A character that no longer piece has, as most Chinese ones, is a part
+of its own. Parts recur often; each process remembers recent ones.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,26 +29,28 @@ from pyspark.sql import DataFrame
 from pulse.llm.columns import id_and_text
 
 BLANK = "▁"
-# Parts remembered by a task (about 100 MB).
+# Parts, and pairs of pieces, remembered by a process (about 100 MB each).
 REMEMBERED = 500_000
 # Rows of an outgoing batch.
 ROWS = 500
 _UNREACHED = float("-inf")
-_PART = re.compile(r" *[^ ]+| +$")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Scored pieces, and the ids of the 256 single bytes."""
+    """Scored pieces, and the ids of the 256 single bytes. With ``by_rank`` the scores order the
+    merges of a BPE model; else they are log probabilities."""
 
     pieces: tuple[tuple[str, int, float], ...]
     byte_ids: tuple[int, ...]
+    by_rank: bool = False
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
     """The pieces of the SentencePiece model file at ``path``, read on the caller's machine; by
     default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
     from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
     model = SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -56,7 +63,37 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
         raise ValueError("the model has no pieces for single bytes, so it can't encode every text")
     if any(BLANK in text.lstrip(BLANK) for text, _, _ in pieces):
         raise ValueError("a piece has white space after a word, so texts can't be cut at blanks")
-    return Vocabulary(pieces, tuple(single[i] for i in range(256)))
+    proto = ModelProto.FromString(model.serialized_model_proto())
+    by_rank = proto.trainer_spec.model_type == TrainerSpec.BPE
+    whole = (ModelProto.SentencePiece.USER_DEFINED, ModelProto.SentencePiece.UNUSED)
+    if by_rank and any(x.type in whole for x in proto.pieces):
+        raise ValueError("the model has user-defined or unused pieces, which don't merge by rank")
+    return Vocabulary(pieces, tuple(single[i] for i in range(256)), by_rank)
+
+
+class Neighbours(dict):
+    """Maps two texts to whether merging by rank leaves them as two pieces side by side; with an
+    empty first text, whether it makes the second one piece."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._scores = {text: score for text, _, score in vocabulary.pieces}
+
+    def merge(self, text: str) -> list[str]:
+        """The characters of a short text, merged: the neighbours that form the piece with the
+        highest score come first, and the leftmost of equals."""
+        parts = list(text)
+        while ways := [(-self._scores[a + b], i) for i, (a, b) in enumerate(pairwise(parts))
+                       if a + b in self._scores]:
+            i = min(ways)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = found = self.merge("".join(pair)) == [x for x in pair if x]
+        return found
 
 
 class Encoder(dict):
@@ -67,21 +104,18 @@ class Encoder(dict):
         self._bytes = vocabulary.byte_ids
         self._automaton = ahocorasick.Automaton()
         for text, piece, score in vocabulary.pieces:
-            self._automaton.add_word(text, (len(text), piece, score))
+            self._automaton.add_word(text, (len(text), piece, score, text))
         self._automaton.make_automaton()
+        self._neighbours = Neighbours(vocabulary) if vocabulary.by_rank else None
+        joined = {BLANK}.union(*[text for text, _, _ in vocabulary.pieces if len(text) > 1])
+        self._parts = re.compile(f" *[{re.escape(''.join(sorted(joined)))}]+| +|[^ ]")
         # Worse than any piece, so that bytes are the last resort.
         self._last_resort = min((x[2] for x in vocabulary.pieces), default=0.0) * 2 - 100
 
     def best(self, text: str) -> list[int]:
-        """The piece ids of the best-scored segmentation, with ``BLANK`` for white space."""
+        """The piece ids of the model's segmentation, with ``BLANK`` for white space."""
         size = len(text)
-        score, back = [0.0] + [_UNREACHED] * size, [None] * (size + 1)
-        for last, found in self._automaton.iter(text):
-            total = score[last + 1 - found[0]] + found[2]
-            if total > score[last + 1]:
-                score[last + 1], back[last + 1] = total, found
-        if _UNREACHED in score:
-            back = self._best_with_bytes(text)
+        back = self._best_scored(text) if self._neighbours is None else self._merged(text)
         ids: list[int] = []
         while size:
             if back[size]:
@@ -92,6 +126,24 @@ class Encoder(dict):
                 ids += [self._bytes[x] for x in reversed(text[size].encode("utf-8"))]
         return ids[::-1]
 
+    def _merged(self, text: str) -> list[tuple | None]:
+        # The last piece of every beginning of the text. A merge depends on nothing beyond a border
+        # that stays, so it is enough that each piece stays next to the one before it. None marks
+        # characters that are no piece.
+        back, before, stay, settled = [None] * (len(text) + 1), ["", *text], self._neighbours, -1
+        for last, found in self._automaton.iter(text):
+            if last != settled and stay[before[last + 1 - found[0]], found[3]]:
+                back[last + 1], before[last + 1], settled = found, found[3], last
+        return back
+
+    def _best_scored(self, text: str) -> list[tuple | None]:
+        score, back = [0.0] + [_UNREACHED] * len(text), [None] * (len(text) + 1)
+        for last, found in self._automaton.iter(text):
+            total = score[last + 1 - found[0]] + found[2]
+            if total > score[last + 1]:
+                score[last + 1], back[last + 1] = total, found
+        return self._best_with_bytes(text) if _UNREACHED in score else back
+
     def _best_with_bytes(self, text: str) -> list[tuple | None]:
         # The same pass, but a place that no piece reaches is reached by the bytes of the
         # character before it; None marks these characters.
@@ -126,7 +178,13 @@ class Encoder(dict):
         """Piece ids of a text. As the models do, it puts a blank before the first word."""
         if not text:
             return np.zeros(0, np.int32)
-        return np.frombuffer(b"".join(map(self.__getitem__, _PART.findall(" " + text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self._parts.findall(" " + text))), np.int32)
+
+
+@lru_cache(maxsize=1)
+def kept_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder of a process, so that a task finds what those before it have remembered."""
+    return Encoder(vocabulary)
 
 
 class Decoder:
@@ -150,7 +208,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
     pieces decode to the very same text) of every row. Null and empty texts have no pieces;
     repeated rows each give a row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        encoder, decoder = kept_encoder(vocabulary), Decoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)

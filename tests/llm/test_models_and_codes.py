@@ -52,6 +52,29 @@ def test_documents_round_trip(documents):
     assert sentence_pieces.encode_texts(documents.limit(0), vocabulary).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no folder of public vocabularies")
+def test_ids_are_those_of_the_model(documents):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = sentence_pieces.Encoder(sentence_pieces.read_vocabulary())
+    odd = [" The committee", "internationalisation of  the   committees'", " " * 45 + "x" + " " * 7,
+           "naïve Straße, 東京都の委員会 위원회", "a\tb\r\n\x00\x01c", "\U0001f600\U0001f600 ⅷx", "=" * 300]
+    for text in [*odd, *[x.text or "" for x in documents.collect()]]:
+        text = text.replace(sentence_pieces.BLANK, "")
+        assert encoder.encode(text).tolist() == model.encode(text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("ab c"))
+def test_pieces_merge_by_rank(text):
+    ranked = sentence_pieces.Vocabulary(SMALL.pieces, SMALL.byte_ids, by_rank=True)
+    merged = sentence_pieces.Neighbours(ranked).merge(("▁" + text.replace(" ", "▁")) if text else "")
+    ids = {t: [i] for t, i, _ in SMALL.pieces} | {"c": [100 + ord("c")]}
+    assert sentence_pieces.Encoder(ranked).encode(text).tolist() == [i for x in merged for i in ids[x]]
+
+
 def test_network_learns_noise_from_prose(spark, documents):
     rng = np.random.default_rng(0)
     word = lambda: "".join(rng.choice(list("etaoin"), rng.integers(2, 8)))
