@@ -3,7 +3,8 @@
 Each document is measured and tested against a few rules. A host's share of failures is then
 shrunk towards what is usual, with a beta prior fitted to all hosts, so that a host with three
 documents isn't condemned for two bad ones. Hosts whose shrunk share of any rule is above the
-limit lose all their documents.
+limit lose all their documents. At the others each document has to keep every rule itself, and the
+more of a host's documents are full of symbols or repeated lines, the fewer of them are allowed.
 """
 
 from __future__ import annotations
@@ -73,6 +74,13 @@ def base_failed() -> Column:
             | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
 
+def own_failed() -> Column:
+    """Too many symbols or repeated lines. The limits of the rules shrink by the host's failure
+    rates, the columns ``symbols`` and ``repeated_lines``."""
+    return ((10 * F.col("n_symbols") > (1 - F.col("symbols")) * F.col("word_chars"))
+            | (10 * F.col("n_dup_lines") > 3 * (1 - F.col("repeated_lines")) * F.col("n_lines")))
+
+
 #: The rules whose failures are counted per host.
 RULES = {
     "short": lambda: F.col("n_words") < MIN_WORDS,
@@ -107,15 +115,16 @@ def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
 
 
 def judge(measured: DataFrame, host_col: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """``measured`` (see :func:`measures`) with ``base_failed``, ``host_failed`` and ``kept``
-    (neither failed). It is read twice, for the hosts and for the verdicts: store it before where
+    """``measured`` (see :func:`measures`) with ``base_failed``, ``own_failed``, ``host_failed``
+    and ``kept`` (none failed). It is read twice, for the hosts and for the verdicts: store it before where
     it is small, as it is without the texts."""
     measured = measured.withColumn("host", F.col("row").getField(host_col))
-    verdicts = host_verdicts(measured, max_rate).select(F.col("host").alias("judged"),
-                                                        "host_failed")
+    verdicts = host_verdicts(measured, max_rate).select(
+        F.col("host").alias("judged"), "host_failed", "symbols", "repeated_lines")
     return (measured.join(bounded_broadcast(verdicts), F.col("host").eqNullSafe(F.col("judged")))
-            .drop("host", "judged").withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")))
+            .withColumn("base_failed", base_failed()).withColumn("own_failed", own_failed())
+            .drop("host", "judged", "symbols", "repeated_lines")
+            .withColumn("kept", ~F.col("base_failed") & ~F.col("own_failed") & ~F.col("host_failed")))
 
 
 def judge_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source",

@@ -212,6 +212,32 @@ def test_hosts_are_judged_by_shrunk_rates(spark):
     assert failed == {"junk"}
 
 
+def test_documents_that_break_a_rule_go_from_good_hosts(spark):
+    good = prose(1, 80)
+    # Made-up junk: prose full of symbols, and a line that recurs.
+    symbols, lines = good.replace(" ", " $%# "), "\nmore\n".join(good.split())
+    df = spark.createDataFrame(
+        [(i, good, f"s{i % 4}") for i in range(200)] + [(1000, symbols, "s1"), (1001, lines, "s2")],
+        "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(df)
+    assert judged.where("host_failed or base_failed").count() == 0
+    assert {x[0] for x in judged.where("not kept").select("row.doc_id").collect()} == {1000, 1001}
+
+
+def test_limits_are_stricter_at_bad_hosts(spark):
+    # Made-up texts: a tenth of symbols is too much; this one has a little less.
+    near = " ".join(["wordsword"] * 3 + [f"number{i}" for i in range(97)]) + " " + "$" * 80
+    bad = near + "$" * 400
+    df = spark.createDataFrame(
+        [(i, bad if i % 5 < 2 else near, "bad") for i in range(200)]
+        + [(1000 + i, near, f"fine{i % 20}") for i in range(2000)],
+        "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(df)
+    assert judged.where("host_failed").count() == 0
+    assert judged.where("row.source = 'bad' and kept").count() == 0
+    assert judged.where("row.source <> 'bad' and not kept").count() == 0
+
+
 def test_shards_are_even_and_gapless(documents):
     found = sharding.curve_shards(documents, 4).collect()
     given = documents.collect()
