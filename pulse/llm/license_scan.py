@@ -3,12 +3,15 @@
 Every pair of neighbouring words of every text is joined to the places of equal pairs in the
 templates. A pair at word i of the text and word j of a template votes for the diagonal i - j;
 a verbatim notice puts all its votes on one diagonal, and an inserted or lost word moves the
-rest to a diagonal nearby. Neighbouring diagonals are merged, and a span counts where enough of
-the template's pairs agree.
+rest to a diagonal nearby. Neighbouring diagonals are merged into spans. A span counts where it has
+enough different pairs of the template, and all of those that tell one license from another.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ NOTICES = {
 }
 # Share of a notice's word pairs that must be found, and how far apart merged diagonals may be.
 MIN_SHARE, DRIFT = 0.75, 2
+# Word pairs that tell licenses apart: those with a version number or a qualifier, and the one after
+# "gnu", where "lesser" or "affero" would stand.
+_QUALIFIER = r"(?:[0-9]+|nc|nd|sa|lesser|library|affero)"
+TELLING = re.compile(rf"gnu .*|{_QUALIFIER} .*|.* {_QUALIFIER}")
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,12 +50,17 @@ def _pairs(words: Column) -> Column:
 def template_pairs(spark: SparkSession, phrases: dict[str, str],
                    notices: dict[str, str]) -> DataFrame:
     """A row for each word pair of each template: ``pair``, ``place``, ``template`` (a number),
-    ``label``, ``size`` (pairs of the template) and ``exact``."""
-    rows = [(i, text.split(), label, exact) for i, (text, label, exact) in enumerate(
+    ``label``, ``size`` (pairs of the template), ``exact``, ``telling`` (whether the pair tells
+    licenses apart) and ``n_telling`` (such pairs of the template)."""
+    telling = lambda words: [i for i, x in enumerate(pairwise(words)) if TELLING.fullmatch(" ".join(x))]
+    rows = [(i, text.split(), telling(text.split()), label, exact) for i, (text, label, exact) in enumerate(
         [(*x, True) for x in phrases.items()] + [(*x, False) for x in notices.items()])]
-    table = spark.createDataFrame(rows, "template int, words array<string>, label string, exact boolean")
-    return table.select("template", "label", "exact", (F.size("words") - 1).alias("size"),
-                        F.posexplode(_pairs(F.col("words"))).alias("place", "pair"))
+    table = spark.createDataFrame(
+        rows, "template int, words array<string>, places array<int>, label string, exact boolean")
+    return table.select("template", "label", "exact", (F.size("words") - 1).alias("size"), "places",
+                        F.size("places").alias("n_telling"),
+                        F.posexplode(_pairs(F.col("words"))).alias("place", "pair")).withColumn(
+        "telling", F.array_contains("places", F.col("place"))).drop("places")
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -59,8 +71,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     Returns the id under its own name, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (smallest and largest of these places, null without any),
     ``base_labels``, ``labels`` (those of notices too; distinct, sorted, comma-joined) and
-    ``score`` (largest share of a template found, 0 to 1; shares under ``min_share`` give a
-    score but no label). Words are runs of ASCII letters and digits and of non-ASCII characters,
+    ``score`` (largest share of a template found, 0 to 1; shares under ``min_share``, and notices
+    with another version number or qualifier, give a score but no label). Words are runs of ASCII letters and digits and of non-ASCII characters,
     without regard to the case of A-Z. A null text counts as empty. Repeated rows each give a
     row; templates have two words at least.
     """
@@ -81,19 +93,22 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
              .where(F.col("template").isNotNull() | (F.col("at") == 0))
              .withColumn("diagonal", F.col("at") - 1 - F.col("place")))
     key = ["row", "id", "n_words"]
-    template = ["template", "label", "exact", "size"]
-    votes = voted.groupBy(*key, *template, "diagonal").agg(F.count("template").alias("votes"))
+    template = ["template", "label", "exact", "size", "n_telling"]
     # Neighbouring diagonals of one text and notice within the drift are one span.
     one = Window.partitionBy(*key, *template).orderBy("diagonal")
-    fresh = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(one) > DRIFT)
-                       | F.col("exact"), F.lit(True))
-    spans = (votes.withColumn("fresh", fresh.cast("int"))
-             .withColumn("span", F.sum("fresh").over(one))
-             .groupBy(*key, *template, "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start")))
-    share = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
+    drift = F.when(F.col("exact"), 0).otherwise(DRIFT)
+    fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(one) > drift, F.lit(True))
+    # A pair that the text repeats counts once.
+    places = (voted.withColumn("fresh", fresh.cast("int"))
+              .withColumn("span", F.sum("fresh").over(one))
+              .groupBy(*key, *template, "span", "place", "telling")
+              .agg(F.min("diagonal").alias("diagonal")))
+    spans = places.groupBy(*key, *template, "span").agg(
+        F.count("place").alias("votes"), F.count_if("telling").alias("told"),
+        F.min("diagonal").alias("start"))
+    share = F.col("votes") / F.col("size")
     base = F.col("exact") & (F.col("votes") == F.col("size"))
-    found = base | (~F.col("exact") & (share >= min_share))
+    found = base | (~F.col("exact") & (share >= min_share) & (F.col("told") == F.col("n_telling")))
     joined = lambda test: F.array_join(F.sort_array(F.collect_set(F.when(test, F.col("label")))), ",")
     return (spans.groupBy(*key)
             .agg(F.count_if(base).alias("n_base"),

@@ -288,3 +288,17 @@ def test_license_phrases_match_plain_python(spark, documents):
     assert labels[6002] == "gpl,gpl-3.0"
     assert all(set(x.base_labels.split(",")) - {""} <= set(x.labels.split(",")) for x in found.collect())
     assert license_scan.scan_licenses(documents.limit(0)).count() == 0
+
+
+def test_notices_of_other_licenses_are_told_apart(spark):
+    # Made-up notices.
+    gnu = "This work is licensed under the GNU {}General Public License, version {}"
+    mozilla = "subject to the terms of the Mozilla Public License, version {}"
+    want = {gnu.format("", 3): "gpl,gpl-3.0", gnu.format("", 2): "gpl", gnu.format("Lesser ", 3): "gpl",
+            gnu.format("Affero ", 3): "gpl", "see CC BY, CC BY, CC BY, CC BY, CC BY": "cc-by",
+            "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0", "licensed under CC BY-NC-SA 4.0": "cc-by",
+            mozilla.format("2.0"): "mpl-2.0", mozilla.format("1.1"): ""}
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = {x.doc_id: x for x in license_scan.scan_licenses(df).collect()}
+    assert [found[i].labels for i in range(len(want))] == list(want.values())
+    assert found[4].score == 1 and found[4].n_base == 5
