@@ -45,19 +45,17 @@ def split_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     """One row per turn: ``conv``, ``turn``, ``part`` (from 0 within a row of ``turns``),
     ``marker`` (role number or null), ``text`` and ``feature``. A new part begins at every line
     that starts with a speaker's name and a colon."""
-    text = F.coalesce(turns[text_col], F.lit(""))
-    cut = F.split(F.regexp_replace(text, "(?m)" + _MARKER.replace("(?i)", "(?i)", 1), "\u0000$1\u0001"),
-                  "\u0000")
+    # Cut before each marker, at a place without width: no character serves as a mark, so a text
+    # may hold any.
+    cut = F.split(F.coalesce(turns[text_col], F.lit("")), f"(?m)(?={_MARKER})")
     parts = F.filter(cut, lambda x, i: (i > 0) | (F.btrim(x, F.lit(SPACE)) != "")
                      | (F.size(cut) == 1))
     rows = turns.select(turns[conv_col].alias("conv"), turns[turn_col].cast("long").alias("turn"),
                         turns[role_col].cast("string").alias("role"),
                         F.posexplode(parts).alias("part", "piece"))
-    named = F.instr("piece", "\u0001") > 0
-    body = F.btrim(F.when(named, F.substring_index("piece", "\u0001", -1)).otherwise(F.col("piece")),
-                   F.lit(SPACE))
-    marker = F.when(named, _role(F.substring_index("piece", "\u0001", 1))).when(
-        F.col("part") == 0, _role(F.col("role")))
+    name = F.regexp_extract("piece", _MARKER, 1)
+    body = F.btrim(F.regexp_replace("piece", _MARKER, ""), F.lit(SPACE))
+    marker = F.when(name != "", _role(name)).when(F.col("part") == 0, _role(F.col("role")))
     length = F.least(F.floor(F.log10(F.length("text") + 1)), F.lit(3)).cast("int")
     feature = (length * 4 + F.contains("text", F.lit("?")).cast("int") * 2
                + F.rlike("text", F.lit(r"(?m)^(```|[-*] |\d+\. )")).cast("int"))

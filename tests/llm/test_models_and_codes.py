@@ -132,6 +132,17 @@ def test_missing_and_written_speakers_are_recovered(spark):
     assert chat_format.format_chats(df.limit(0)).count() == 0
 
 
+def test_turns_keep_control_characters(spark):
+    # Made-up turns with control characters in the text.
+    texts = ["before\x01after", "one\x00two", "User: a\x01b\x00c\nBot: \x00d\x01", "\x01", "\x00AI: x"]
+    df = spark.createDataFrame([(i, 0, "user", x) for i, x in enumerate(texts)],
+                               "conv_id long, turn int, role string, text string")
+    found = sorted((x.conv_id, x.part, x.rendered.split("\n", 1)[1].removesuffix("\n<|end|>\n"))
+                   for x in chat_format.format_chats(df).collect())
+    assert found == [(0, 0, texts[0]), (1, 0, texts[1]), (2, 0, "a\x01b\x00c"), (2, 1, "\x00d\x01"),
+                     (3, 0, "\x01"), (4, 0, texts[4])]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"B", b"b", b" ", b"\n", b"xy", b"q" * 30]), max_size=40), st.integers(1, 4))
 def test_shingles_are_those_of_the_words(parts, size):
