@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulse.llm import (chat_format, exact_dedup, jaccard_join, license_scan, line_dedup, mixing,
-                       quality_model, quality_rules, sentence_pieces, sharding)
+from pulse.llm import (chat_format, exact_dedup, jaccard_join, lexical_search, license_scan,
+                       line_dedup, mixing, quality_model, quality_rules, secret_scan, sentence_pieces,
+                       sharding)
 from pulse.llm.columns import kept_on_disk
 from pulse.session import table_path
 
@@ -76,3 +77,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices of every document."""
     return license_scan.scan_licenses(_documents(spark, root))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, as leads to leaked test texts."""
+    return lexical_search.search(_documents(spark, root),
+                                 spark.read.parquet(table_path(root, "benchmark")), k=50)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document, by pattern and by character models."""
+    return secret_scan.scan_secrets(_documents(spark, root))
