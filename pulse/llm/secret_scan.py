@@ -78,18 +78,24 @@ def _apart(spans: DataFrame) -> DataFrame:
 
 def fit_ratios(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of CHARACTERS, first character by first, from strings
-    ``text`` of which some are ``secret``. A pair that was never seen counts once."""
+    ``text`` of which some are ``secret``."""
     pairs = F.transform(F.sequence(F.lit(1), F.length("text") - 1), lambda i: F.substr("text", i, F.lit(2)))
     counted = (samples.where(F.length("text") > 1).select("secret", F.explode(pairs).alias("pair"))
                .groupBy("pair", "secret").count())
     # At most two rows for each pair of the characters.
     known = counted.where(F.translate("pair", CHARACTERS, "") == "").collect()
     seen = Counter({(x.secret, x.pair): x["count"] for x in known})
-    starts = Counter()
+    size, starts, ends, every = len(CHARACTERS), Counter(), Counter(), Counter()
     for (secret, pair), n in seen.items():
         starts[secret, pair[0]] += n
-    size = len(CHARACTERS)
-    share = lambda secret, a, b: math.log((seen[secret, a + b] + 1) / (starts[secret, a] + size))
+        ends[secret, pair[1]] += n
+        every[secret] += n
+
+    def share(secret: bool, a: str, b: str) -> float:
+        # Rare pairs lean on how frequent their second character is in all.
+        alone = (ends[secret, b] + 1) / (every[secret] + size)
+        return math.log((seen[secret, a + b] + size * alone) / (starts[secret, a] + size))
+
     return [share(True, a, b) - share(False, a, b) for a in CHARACTERS for b in CHARACTERS]
 
 
