@@ -78,9 +78,11 @@ def is_object(c: Column | str) -> Column:
 def object_keys(c: Column | str) -> Column:
     """Top-level keys of a JSON object text; null for anything that is not an object."""
     c = F.col(c) if isinstance(c, str) else c
-    # The key listing stops where the object ends. As the first of two array elements, a text
-    # with anything after its object gives another length or no array at all.
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    # The key listing stops where the object ends. As an element of an array of two, a text with
+    # anything after its object gives another length or no array at all. It must do so as the first
+    # and as the last element, since a text may close the array itself.
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2)
+             & (F.json_array_length(F.concat(F.lit("[0,"), c, F.lit("]"))) == 2))
     return F.when(alone, F.json_object_keys(c))
 
 
@@ -93,9 +95,3 @@ def json_payload(**fields: Column) -> Column:
     """Compact JSON text of the given fields in sorted key order, nulls written as null."""
     ordered = [fields[k].alias(k) for k in sorted(fields)]
     return F.to_json(F.struct(*ordered), {"ignoreNullFields": "false"})
-
-
-def bits_payload(c: Column | str) -> Column:
-    """A number as its base-2 digits, as message bytes."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.encode(F.bin(c), "UTF-8")

@@ -151,6 +151,16 @@ def instance_window_counts(records: DataFrame, size: str = "1 minute") -> DataFr
                     "mastodon_instance", "kind", "count"))
 
 
+def leading_tag(records: DataFrame) -> str | None:
+    """The hashtag, in lower case, that most original posts carry, each post id counted once; of
+    equal ones the first in code-point order."""
+    posts = parse_records(records, fields=["id", "reblog.id", "tags.name"]).where(is_original())
+    tags = posts.select(F.col("j.id").alias("id"), F.explode("j.tags.name").alias("tag"))
+    first = (tags.where("tag is not null").groupBy(F.lower("tag").alias("tag"))
+             .agg(F.count_distinct("id").alias("n")).orderBy(F.desc("n"), "tag").first())
+    return first and first.tag
+
+
 def tag_timeline(records: DataFrame, tag: str | None, n: int = 20) -> DataFrame:
     """The n newest original posts carrying ``tag`` (case-insensitive, leading '#'
     ignored; every original post when ``tag`` is None), one per post id; ties by numeric

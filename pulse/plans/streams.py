@@ -1,7 +1,10 @@
 """Streaming jobs over the post topic. Each job reads the topic as a stream from its
-earliest record, runs until the input is drained (or on a fixed cadence when asked),
-writes through an exactly-once sink below a fresh run folder in the session's checkpoint
-folder, and returns the sink's content read back as a batch DataFrame.
+earliest record in bounded micro-batches, runs until the input is drained, writes through an
+exactly-once sink and returns the sink's content read back as a batch DataFrame.
+
+A job keeps its output and its checkpoint in ``folder``. Called again with the same folder it
+goes on where it stopped, and reads only what has arrived since. Without one it takes a new folder
+below the session's checkpoint folder and starts from the beginning.
 
 The SQL constants state each job's final result over the whole topic for DuckDB.
 """
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulse.functions.json import is_object, parse_json, utf8
+from pulse.functions.json import is_object, parse_json, utf8, valid_utf8
 from pulse.functions.time import hour_of_day, local_date, parse_iso_utc
 from pulse.operators import archive
 from pulse.operators.toots import compact_payloads, parse_records, plain_text, read_range
@@ -22,11 +25,12 @@ from pulse.sources.schemas import (freeze_schema, infer_json_schema, load_frozen
                                    schema_fields)
 from pulse.sources.tables import read_table
 from pulse.streaming import aggregates as agg
-from pulse.streaming.queries import publish_batches
+from pulse.streaming.changes import ChangeLog, start_changes
+from pulse.streaming.queries import publish_changed_windows
 from pulse.streaming.sinks import (AVRO_FORMAT, finish, land_avro, land_by_time, land_text,
                                    latest_snapshot, start_append, start_snapshots)
 from pulse.streaming.sources import kafka_stream, topic_stream
-from pulse.streaming.state import drop_repeats_stream, pack_batches_stream
+from pulse.streaming.state import start_feeds
 
 ARRIVAL = "timestamp"
 
@@ -34,46 +38,56 @@ ARRIVAL = "timestamp"
 # Session settings that point the streaming jobs at a Kafka topic instead of topic files.
 KAFKA_SERVERS_CONF = "pulse.kafka.servers"
 KAFKA_TOPIC_CONF = "pulse.kafka.topic"
+# Session settings that bound a micro-batch: by bytes of topic files, or by Kafka records.
+BATCH_BYTES_CONF, BATCH_RECORDS_CONF = "pulse.batch.bytes", "pulse.batch.records"
+BATCH_BYTES, BATCH_RECORDS = "64g", "100000000"
 
 
-def post_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None):
+def post_stream(spark: SparkSession, root: str):
     """The post topic as a stream, from its earliest record: a Kafka topic when the
     session sets ``pulse.kafka.servers`` (and ``pulse.kafka.topic``), otherwise the topic
     files of the data folder (the table's folder of parts, or its single file)."""
     servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
     if servers:
-        return kafka_stream(spark, servers, spark.conf.get(KAFKA_TOPIC_CONF, "toot_records"))
-    return topic_files(spark, root, "toot_records", max_files_per_trigger)
+        return kafka_stream(spark, servers, spark.conf.get(KAFKA_TOPIC_CONF, "toot_records"),
+                            max_offsets_per_trigger=int(spark.conf.get(BATCH_RECORDS_CONF, BATCH_RECORDS)))
+    return topic_files(spark, root, "toot_records")
 
 
-def topic_files(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
+def topic_files(spark: SparkSession, root: str, name: str):
     """The topic records of one table of the data folder as a stream."""
-    path = table_path(root, name)
+    path, most = table_path(root, name), spark.conf.get(BATCH_BYTES_CONF, BATCH_BYTES)
     if is_directory(spark, path):
-        return topic_stream(spark, path, None, max_files_per_trigger)
-    return topic_stream(spark, root, f"{name}.parquet", max_files_per_trigger)
+        return topic_stream(spark, path, max_bytes_per_trigger=most)
+    return topic_stream(spark, root, f"{name}.parquet", max_bytes_per_trigger=most)
 
 
-def _snapshot_job(spark, name, stream, empty_schema, transform=None, mode="complete",
-                  trigger=None) -> DataFrame:
-    run = run_folder(spark, name)
-    query = start_snapshots(stream, f"{run}/out", f"{run}/checkpoint", mode, transform, trigger)
-    finish(query)
+def _snapshot_job(spark, name, stream, empty_schema, folder) -> DataFrame:
+    run = folder or run_folder(spark, name)
+    finish(start_snapshots(stream, f"{run}/out", f"{run}/checkpoint", keep=2))
     return latest_snapshot(spark, f"{run}/out", empty_schema)
 
 
-def _append_job(spark, name, stream, fmt="parquet"):
-    run = run_folder(spark, name)
+def _append_job(spark, name, stream, folder, fmt="parquet") -> str:
+    run = folder or run_folder(spark, name)
     finish(start_append(stream, f"{run}/out", f"{run}/checkpoint", fmt))
     return run
 
 
+def _change_job(spark, name, stream, keys, folder) -> DataFrame:
+    """Run a stream aggregation that writes only what changes; returns the newest row per key."""
+    run = folder or run_folder(spark, name)
+    log = ChangeLog(spark, f"{run}/changes", stream.schema, keys)
+    finish(start_changes(stream, log, f"{run}/checkpoint"))
+    return log.newest()
+
+
 # ---- running and windowed counts ---------------------------------------------------------
 
-def running_original_total(spark: SparkSession, root: str) -> DataFrame:
+def running_original_total(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running count of original posts on the stream (complete mode)."""
     stream = agg.running_total(agg.originals(post_stream(spark, root)))
-    return _snapshot_job(spark, "running_original_total", stream, "count bigint")
+    return _snapshot_job(spark, "running_original_total", stream, "count bigint", folder)
 
 
 _ORIGINAL_SQL = "coalesce(json_type(s, '$.reblog'), 'NULL') = 'NULL'"
@@ -87,12 +101,11 @@ orig AS (SELECT *, s->>'$.language' AS language, s->>'$.content' AS content,
 RUNNING_ORIGINAL_TOTAL_SQL = f"WITH {ORIGINALS_SQL_CTE} SELECT count(*) AS count FROM orig"
 
 
-def interval_original_counts(spark: SparkSession, root: str) -> DataFrame:
+def interval_original_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Originals per five-second arrival interval."""
     stream = agg.window_counts(agg.originals(post_stream(spark, root), ARRIVAL), ARRIVAL,
                                "5 seconds")
-    return _snapshot_job(spark, "interval_original_counts", stream,
-                         "window_start timestamp, window_end timestamp, count bigint")
+    return _change_job(spark, "interval_original_counts", stream, ["window_start", "window_end"], folder)
 
 
 def _tumbling_sql(ts: str, seconds: int) -> str:
@@ -105,18 +118,19 @@ INTERVAL_ORIGINAL_COUNTS_SQL = f"""WITH {ORIGINALS_SQL_CTE}
 SELECT {_tumbling_sql('"timestamp"', 5)}, count(*) AS count FROM orig GROUP BY 1, 2"""
 
 
-def _rank_languages(k: int):
-    order = [F.desc("count"), F.asc("language")]
-    return lambda counts: agg.top_per_window(counts, k, order)
+LANGUAGE_WINDOW = ["window_start", "window_end", "language"]
+
 
+def _top_languages(counts: DataFrame, k: int) -> DataFrame:
+    return agg.top_per_window(counts, k, [F.desc("count"), F.asc("language")])
 
-def interval_top_languages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+
+def interval_top_languages(spark: SparkSession, root: str, k: int = 10,
+                           folder: str | None = None) -> DataFrame:
     """The ten most frequent languages of each five-second arrival interval."""
     posts = agg.originals(post_stream(spark, root), ARRIVAL)
     stream = agg.window_counts(posts, ARRIVAL, "5 seconds", key=agg.language("Unknown"))
-    return _snapshot_job(spark, "interval_top_languages", stream,
-                         "window_start timestamp, window_end timestamp, language string, "
-                         "count bigint, rank int", transform=_rank_languages(k))
+    return _top_languages(_change_job(spark, "interval_top_languages", stream, LANGUAGE_WINDOW, folder), k)
 
 
 INTERVAL_TOP_LANGUAGES_SQL = f"""WITH {ORIGINALS_SQL_CTE},
@@ -126,11 +140,11 @@ SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start
                  ORDER BY count DESC, language)::INTEGER AS rank FROM c) WHERE rank <= 10"""
 
 
-def running_language_counts(spark: SparkSession, root: str) -> DataFrame:
+def running_language_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running originals per non-null language, largest first."""
     stream = agg.running_counts(agg.originals(post_stream(spark, root)), agg.language())
     result = _snapshot_job(spark, "running_language_counts", stream,
-                           "language string, count bigint")
+                           "language string, count bigint", folder)
     return result.orderBy(F.desc("count"), F.asc("language"))
 
 
@@ -147,14 +161,18 @@ def _sliding_sql(ts: str, size: int, slide: int) -> str:
                  AS window_end"""
 
 
-def sliding_top_languages(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+# Sliding windows, in seconds.
+SIZE, SLIDE = 60, 5
+DASHBOARD_KEYS = ["window_start", "window_end", "lang"]
+
+
+def sliding_top_languages(spark: SparkSession, root: str, k: int = 10,
+                          folder: str | None = None) -> DataFrame:
     """The ten most frequent languages of the last minute, every five seconds."""
     posts = agg.originals(post_stream(spark, root), ARRIVAL)
-    stream = agg.window_counts(posts, ARRIVAL, "60 seconds", "5 seconds",
-                               key=agg.language("Unknown"))
-    return _snapshot_job(spark, "sliding_top_languages", stream,
-                         "window_start timestamp, window_end timestamp, language string, "
-                         "count bigint, rank int", transform=_rank_languages(k))
+    stream = agg.window_counts(posts, ARRIVAL, f"{SLIDE} seconds", key=agg.language("Unknown"))
+    panes = _change_job(spark, "sliding_top_languages", stream, LANGUAGE_WINDOW, folder)
+    return _top_languages(agg.sliding_counts(panes, SIZE, SLIDE), k)
 
 
 SLIDING_SQL_CTE = """,
@@ -167,20 +185,21 @@ SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start
                  ORDER BY count DESC, language)::INTEGER AS rank FROM c) WHERE rank <= 10"""
 
 
-def _rank_dashboard(k: int):
-    order = [F.desc("num_toots"), F.asc("lang")]
-    return lambda rows: agg.top_per_window(rows, k, order, rank=None)
+def _top_dashboard(panes: DataFrame, k: int) -> DataFrame:
+    return agg.top_per_window(agg.dashboard(panes, SIZE, SLIDE), k, [F.desc("num_toots"), F.asc("lang")],
+                              rank=None)
+
 
+def _dashboard_panes(spark: SparkSession, root: str) -> DataFrame:
+    return agg.dashboard_panes(agg.originals(post_stream(spark, root), ARRIVAL), ARRIVAL, SLIDE)
 
-def language_dashboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+
+def language_dashboard(spark: SparkSession, root: str, k: int = 10,
+                       folder: str | None = None) -> DataFrame:
     """Per sliding minute and language: posts, mean content length, most-followed account,
     for the ten busiest languages of each window."""
-    posts = agg.originals(post_stream(spark, root), ARRIVAL)
-    stream = agg.dashboard_aggregate(posts, ARRIVAL, "60 seconds", "5 seconds")
-    return _snapshot_job(spark, "language_dashboard", stream,
-                         "window_start timestamp, window_end timestamp, lang string, "
-                         "num_toots bigint, avg_len_content double, user string, "
-                         "followers bigint", transform=_rank_dashboard(k))
+    return _top_dashboard(_change_job(spark, "language_dashboard", _dashboard_panes(spark, root),
+                                      DASHBOARD_KEYS, folder), k)
 
 
 LANGUAGE_DASHBOARD_SQL = f"""WITH {ORIGINALS_SQL_CTE}{SLIDING_SQL_CTE},
@@ -202,14 +221,15 @@ def _event_time(records):
         F.col("event_time").isNotNull())
 
 
-def tumbling_language_counts(spark: SparkSession, root: str) -> DataFrame:
+def _newest_first(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(F.desc("window_start"), F.desc("count"), F.asc_nulls_first("language"))
+
+
+def tumbling_language_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Originals per language in five-minute event-time windows, newest window first."""
     stream = agg.window_counts(_event_time(post_stream(spark, root)), "event_time",
                                "5 minutes", key=agg.language())
-    result = _snapshot_job(spark, "tumbling_language_counts", stream,
-                           "window_start timestamp, window_end timestamp, language string, "
-                           "count bigint")
-    return result.orderBy(F.desc("window_start"), F.desc("count"), F.asc_nulls_first("language"))
+    return _newest_first(_change_job(spark, "tumbling_language_counts", stream, LANGUAGE_WINDOW, folder))
 
 
 TUMBLING_LANGUAGE_COUNTS_SQL = f"""WITH {ORIGINALS_SQL_CTE}
@@ -218,14 +238,12 @@ FROM orig WHERE created IS NOT NULL GROUP BY 1, 2, 3
 ORDER BY window_start DESC, count DESC, language NULLS FIRST"""
 
 
-def sliding_language_counts(spark: SparkSession, root: str) -> DataFrame:
+def sliding_language_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Originals per language in one-minute event-time windows sliding by five seconds."""
     stream = agg.window_counts(_event_time(post_stream(spark, root)), "event_time",
-                               "1 minute", "5 seconds", key=agg.language())
-    result = _snapshot_job(spark, "sliding_language_counts", stream,
-                           "window_start timestamp, window_end timestamp, language string, "
-                           "count bigint")
-    return result.orderBy(F.desc("window_start"), F.desc("count"), F.asc_nulls_first("language"))
+                               f"{SLIDE} seconds", key=agg.language())
+    panes = _change_job(spark, "sliding_language_counts", stream, LANGUAGE_WINDOW, folder)
+    return _newest_first(agg.sliding_counts(panes, SIZE, SLIDE))
 
 
 SLIDING_LANGUAGE_COUNTS_SQL = f"""WITH {ORIGINALS_SQL_CTE}{SLIDING_SQL_CTE}
@@ -254,9 +272,9 @@ def toot_posts(records: DataFrame) -> DataFrame:
                         F.col("j.account.followers_count").alias("followers_count"))
 
 
-def toot_post_table(spark: SparkSession, root: str) -> DataFrame:
+def toot_post_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The post stream as a flat, appended table of original posts."""
-    run = _append_job(spark, "toot_post_table", toot_posts(post_stream(spark, root)))
+    run = _append_job(spark, "toot_post_table", toot_posts(post_stream(spark, root)), folder)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -268,19 +286,19 @@ SELECT s->>'$.id' AS id, try_cast(s->>'$.created_at' AS TIMESTAMPTZ) AS created_
 FROM obj WHERE s->>'$.id' IS NOT NULL AND {_ORIGINAL_SQL}"""
 
 
-def toot_text_feed(spark: SparkSession, root: str) -> DataFrame:
+def toot_text_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """A stateless appended feed of the plain text of every post with content."""
-    run = _append_job(spark, "toot_text_feed", plain_text(post_stream(spark, root)))
+    run = _append_job(spark, "toot_text_feed", plain_text(post_stream(spark, root)), folder)
     return spark.read.parquet(f"{run}/out")
 
 
 TOOT_TEXT_FEED_SQL = HTML_TO_TEXT_SQL
 
 
-def land_toot_lines(spark: SparkSession, root: str) -> DataFrame:
+def land_toot_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every message landed as one line of text files; the landing read back."""
     lines = post_stream(spark, root).select(utf8("value").alias("value"))
-    run = run_folder(spark, "land_toot_lines")
+    run = folder or run_folder(spark, "land_toot_lines")
     finish(land_text(lines, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.text(f"{run}/out")
 
@@ -295,11 +313,12 @@ def arrival_hour(ts: str = ARRIVAL):
                     F.lpad(hour_of_day(ts, "UTC").cast("string"), 2, "0"))
 
 
-def land_toots_by_hour(spark: SparkSession, root: str, max_records: int = 100) -> DataFrame:
+def land_toots_by_hour(spark: SparkSession, root: str, max_records: int = 100,
+                       folder: str | None = None) -> DataFrame:
     """Messages landed in one folder per arrival hour, at most 100 records per file."""
     lines = post_stream(spark, root).select(utf8("value").alias("value"),
                                             arrival_hour().alias("hour"))
-    run = run_folder(spark, "land_toots_by_hour")
+    run = folder or run_folder(spark, "land_toots_by_hour")
     finish(land_by_time(lines, f"{run}/out", f"{run}/checkpoint", "hour", max_records))
     landed = spark.read.schema("value string, hour string").text(f"{run}/out")
     return landed.select("hour", "value")
@@ -314,19 +333,19 @@ FROM toot_records"""
 AVRO_EVENT_SCHEMA = "headers map<string,string>, body binary"
 
 
-def land_toots_avro(spark: SparkSession, root: str) -> DataFrame:
+def land_toots_avro(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Compact posts landed as real Avro event files; the events read back."""
-    run = land_compact_avro(spark, post_stream(spark, root))
+    run = land_compact_avro(spark, post_stream(spark, root), folder)
     return spark.read.format(AVRO_FORMAT).load(f"{run}/out")
 
 
-def land_compact_avro(spark: SparkSession, records: DataFrame) -> str:
+def land_compact_avro(spark: SparkSession, records: DataFrame, folder: str | None = None) -> str:
     """Land compact posts of a record stream as Avro events; returns the run folder."""
     millis = F.unix_millis(F.col("timestamp")).cast("string")
     events = compact_payloads(records).select(
         F.create_map(F.lit("timestamp"), millis).alias("headers"),
         F.encode("payload", "UTF-8").alias("body"))
-    run = run_folder(spark, "land_toots_avro")
+    run = folder or run_folder(spark, "land_toots_avro")
     finish(land_avro(events, f"{run}/out", f"{run}/checkpoint"))
     return run
 
@@ -350,9 +369,9 @@ def read_avro_events(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select("j.data", "j.missatge", "j.usuari")
 
 
-def read_landed_avro(spark: SparkSession, root: str) -> DataFrame:
+def read_landed_avro(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Land the compact posts as Avro, then read the events back as records."""
-    run = land_compact_avro(spark, post_stream(spark, root))
+    run = land_compact_avro(spark, post_stream(spark, root), folder)
     return read_avro_events(spark, f"{run}/out")
 
 
@@ -363,38 +382,44 @@ FROM obj"""
 
 # ---- per-batch publishing and schema inference -------------------------------------------
 
-def per_batch_dashboard_publish(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Publish the ranked language dashboard of every micro-batch to a folder per batch
-    id; returns all published batches with their batch_id."""
-    run = run_folder(spark, "per_batch_dashboard_publish")
-    posts = agg.originals(post_stream(spark, root), ARRIVAL)
-    stream = agg.dashboard_aggregate(posts, ARRIVAL, "60 seconds", "5 seconds")
-    finish(publish_batches(stream, _rank_dashboard(k), f"{run}/out", f"{run}/checkpoint"))
+def per_batch_dashboard_publish(spark: SparkSession, root: str, k: int = 10,
+                                folder: str | None = None) -> DataFrame:
+    """Publish the ranked language dashboard of the windows that each micro-batch changed to a
+    folder per batch id; returns all published batches with their batch_id."""
+    run = folder or run_folder(spark, "per_batch_dashboard_publish")
+    panes = _dashboard_panes(spark, root)
+    log = ChangeLog(spark, f"{run}/changes", panes.schema, DASHBOARD_KEYS)
+    finish(publish_changed_windows(panes, log, SIZE, SLIDE, lambda rows: _top_dashboard(rows, k),
+                                   f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out")
 
 
-def infer_toot_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Infer one merged schema from a bounded read of the topic, freeze it as JSON in the
-    run folder for streaming jobs, and list its fields (path and type)."""
+def infer_toot_schema(spark: SparkSession, root: str, start: dict[int, int] | None = None,
+                      end: dict[int, int] | None = None) -> DataFrame:
+    """Infer one merged schema from the records between the offsets ``start`` and ``end`` of each
+    partition (by default all), freeze it as JSON in the run folder for streaming jobs, and list its
+    fields (path and type)."""
     run = run_folder(spark, "infer_toot_schema")
-    bounded = read_range(read_table(spark, root, "toot_records"))
-    schema = infer_json_schema(spark, bounded.select(utf8("value").alias("value")),
-                               f"{run}/sample")
+    bounded = read_range(read_table(spark, root, "toot_records"), start, end)
+    schema = infer_json_schema(bounded.select(valid_utf8("value").alias("value")))
     freeze_schema(schema, f"{run}/schema.json")
     return schema_fields(spark, schema)
 
 
 # ---- feeds: repeats and batches -----------------------------------------------------------
 
-def _kept_records(spark: SparkSession, root: str) -> str:
+def _run_feeds(spark: SparkSession, root: str, job: str, folder: str | None, n: int | None = None) -> str:
     both = post_stream(spark, root).unionByName(topic_files(spark, root, "poll_records"))
-    return f"{_append_job(spark, 'stream_repeat_drop', drop_repeats_stream(both))}/out"
+    run = folder or run_folder(spark, job)
+    finish(start_feeds(both, run, n))
+    return run
 
 
-def stream_repeat_drop(spark: SparkSession, root: str) -> DataFrame:
+def stream_repeat_drop(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Live over the post topic and the poll topic: each record that differs from the one just
     before it in its partition."""
-    return spark.read.parquet(_kept_records(spark, root))
+    run = _run_feeds(spark, root, "stream_repeat_drop", folder)
+    return spark.read.parquet(f"{run}/kept").drop("batch_id")
 
 
 _FEEDS_SQL_CTE = """
@@ -408,13 +433,12 @@ kept AS (
 STREAM_REPEAT_DROP_SQL = f"WITH {_FEEDS_SQL_CTE} SELECT * FROM kept"
 
 
-def stream_batch_packing(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The records kept by :func:`stream_repeat_drop`, read as a stream and packed into JSON
-    arrays of ``n``; an incomplete array waits in the state."""
-    kept = _kept_records(spark, root)
-    stream = spark.readStream.schema(spark.read.parquet(kept).schema).parquet(kept)
-    run = _append_job(spark, "stream_batch_packing", pack_batches_stream(stream, n))
-    return spark.read.parquet(f"{run}/out")
+def stream_batch_packing(spark: SparkSession, root: str, n: int = 5,
+                         folder: str | None = None) -> DataFrame:
+    """The records that :func:`stream_repeat_drop` keeps, packed live into JSON arrays of ``n``; an
+    incomplete array waits for the records of later batches."""
+    run = _run_feeds(spark, root, "stream_batch_packing", folder, n)
+    return spark.read.parquet(f"{run}/packed").drop("batch_id")
 
 
 STREAM_BATCH_PACKING_SQL = f"""WITH {_FEEDS_SQL_CTE},
@@ -435,8 +459,8 @@ def load_archive(spark: SparkSession, records: DataFrame, sample: DataFrame,
     The first run infers the schema from the records of ``sample`` and stores it; later runs on
     the same folder parse with it and go on where the last one stopped."""
     if not is_directory(spark, f"{folder}/schema.json"):
-        texts = sample.select(utf8("value").alias("value"))
-        freeze_schema(infer_json_schema(spark, texts, f"{folder}/sample"), f"{folder}/schema.json")
+        texts = sample.select(valid_utf8("value").alias("value"))
+        freeze_schema(infer_json_schema(texts), f"{folder}/schema.json")
     schema = load_frozen_schema(spark, f"{folder}/schema.json")
     posts = archive.archive_rows(records, schema)
     started = [start_append(posts, f"{folder}/posts", f"{folder}/checkpoint/posts",

@@ -4,23 +4,38 @@ schema so streaming jobs parse with a declared schema instead of inferring per b
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulse.functions.json import is_object
-from pulse.functions.text import one_line
-
-
-def infer_json_schema(spark: SparkSession, texts: DataFrame, staging: str,
-                      column: str = "value", sampling_ratio: float = 1.0) -> T.StructType:
-    """One merged schema over the JSON objects in ``texts[column]``: the texts are staged
-    as JSON-line files and Spark's distributed JSON inference runs over them (over a
-    fraction of them when ``sampling_ratio`` is below 1). Texts that are not JSON objects
-    are left out; one over several lines is staged as one. Bound ``texts`` (an offset range) on large topics."""
-    objects = texts.where(is_object(column)).select(one_line(column).alias(column))
-    objects.write.mode("overwrite").text(staging)
-    return spark.read.option("samplingRatio", str(sampling_ratio)).json(staging).schema
+
+
+# A name in quotes or a type, as they stand in a merged schema. Bare names come before a colon.
+_SCHEMA_PART = re.compile(r"`(?:[^`]|``)*`|OBJECT<>?|(?:VOID|VARIANT|DECIMAL\(\d+,\s*[1-9]\d*\))(?=[,>]|$)")
+
+
+def _declared(part: re.Match) -> str:
+    found = part[0]
+    if found.startswith("`"):
+        return found
+    if found == "OBJECT<":
+        return "STRUCT<"
+    # What is never set, has no fields or has several types is kept as text; fractions are doubles.
+    return "DOUBLE" if found.startswith("DECIMAL") else "STRING"
+
+
+def infer_json_schema(texts: DataFrame, column: str = "value") -> T.StructType:
+    """One merged schema over the JSON objects in ``texts[column]``, found in one aggregation that
+    merges the fields of each part of the data before anything is shuffled. Texts that are not JSON
+    objects are left out. Bound ``texts`` (an offset range) on large topics."""
+    objects = texts.where(is_object(column)).select(F.try_parse_json(column).alias("v"))
+    merged = objects.agg(F.schema_of_variant_agg("v")).first()[0]
+    if merged in (None, "VOID", "OBJECT<>"):
+        return T.StructType([])
+    return T.StructType.fromDDL(f"merged {_SCHEMA_PART.sub(_declared, merged)}")["merged"].dataType
 
 
 def freeze_schema(schema: T.StructType, path: str) -> None:

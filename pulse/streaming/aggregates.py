@@ -58,23 +58,51 @@ def running_counts(posts: DataFrame, key: Column, key_name: str = "language") ->
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def dashboard_aggregate(posts: DataFrame, ts: str, size: str, slide: str,
-                        watermark: str | None = None) -> DataFrame:
-    """Per sliding window and language of posts with language and content: posts, mean
-    raw content length and the most-followed account (null followers as 0, ties to the
+def in_sliding_windows(panes: DataFrame, size: int, slide: int) -> DataFrame:
+    """Rows of panes, which are windows of ``slide`` seconds, under each window of ``size`` seconds
+    that holds them. A stream then keeps and writes one row per pane, not one per window."""
+    if size % slide:
+        raise ValueError(f"windows of {size} s don't consist of whole panes of {slide} s")
+    seconds = lambda n: F.make_dt_interval(secs=n)
+    before = F.explode(F.sequence(F.lit(0), F.lit(size - slide), F.lit(slide)))
+    start = F.col("window_start") - seconds(F.col("_before"))
+    return (panes.withColumn("_before", before).withColumn("window_start", start).drop("_before")
+            .withColumn("window_end", F.col("window_start") + seconds(F.lit(size))))
+
+
+def sliding_counts(panes: DataFrame, size: int, slide: int, key: str = "language") -> DataFrame:
+    """Counts per sliding window and key from the counts of its panes."""
+    return (in_sliding_windows(panes, size, slide).groupBy("window_start", "window_end", key)
+            .agg(F.sum("count").alias("count")))
+
+
+DASHBOARD_PANES = ("window_start timestamp, window_end timestamp, lang string, num_toots bigint, "
+                   "n_chars bigint, best struct<followers: bigint, acct: string>")
+
+
+def dashboard_panes(posts: DataFrame, ts: str, slide: int) -> DataFrame:
+    """Per pane of ``slide`` seconds and language of posts with language and content: posts,
+    characters of raw content and the most-followed account (null followers as 0, ties to the
     greatest acct)."""
-    if watermark:
-        posts = posts.withWatermark(ts, watermark)
     usable = posts.where(F.col("j.language").isNotNull() & F.col("j.content").isNotNull())
-    best = F.max(F.struct(F.coalesce(F.col("j.account.followers_count"), F.lit(0)).alias("f"),
-                          F.col("j.account.acct").alias("a")))
-    return (usable.groupBy(F.window(ts, size, slide).alias("w"),
-                           F.col("j.language").alias("lang"))
-            .agg(F.count(F.lit(1)).alias("num_toots"),
-                 F.avg(F.length("j.content")).alias("avg_len_content"), best.alias("b"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "lang", "num_toots", "avg_len_content", F.col("b.a").alias("user"),
-                    F.col("b.f").alias("followers")))
+    best = F.max(F.struct(F.coalesce(F.col("j.account.followers_count"), F.lit(0)).alias("followers"),
+                          F.col("j.account.acct").alias("acct")))
+    return (usable.groupBy(F.window(ts, f"{slide} seconds").alias("w"), F.col("j.language").alias("lang"))
+            .agg(F.count(F.lit(1)).alias("num_toots"), F.sum(F.length("j.content")).alias("n_chars"),
+                 best.alias("best"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lang",
+                    "num_toots", "n_chars", "best"))
+
+
+def dashboard(panes: DataFrame, size: int, slide: int) -> DataFrame:
+    """Per sliding window and language: posts, mean raw content length and the most-followed
+    account, from :func:`dashboard_panes`."""
+    return (in_sliding_windows(panes, size, slide).groupBy("window_start", "window_end", "lang")
+            .agg(F.sum("num_toots").alias("num_toots"),
+                 (F.sum("n_chars") / F.sum("num_toots")).alias("avg_len_content"),
+                 F.max("best").alias("best"))
+            .select("window_start", "window_end", "lang", "num_toots", "avg_len_content",
+                    F.col("best.acct").alias("user"), F.col("best.followers").alias("followers")))
 
 
 def top_per_window(counts: DataFrame, k: int, order: Sequence[Column],

@@ -4,6 +4,7 @@ resumes where the previous run left off, without losing or repeating input."""
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulse.streaming import aggregates as agg
-from pulse.streaming.sinks import start_append, start_snapshots
+from pulse.streaming.aggregates import in_sliding_windows
+from pulse.streaming.changes import ChangeLog
+from pulse.streaming.sinks import snapshot_writer, start_append, start_batches, start_snapshots
 from pulse.streaming.sources import topic_stream
 
 
@@ -26,13 +29,27 @@ def restartable_language_counts(spark: SparkSession, topic: str, out: str, check
     return start_snapshots(counts, out, checkpoint, "complete", trigger=trigger, keep=keep)
 
 
-def publish_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], out: str,
-                    checkpoint: str, mode: str = "complete",
-                    trigger: str | None = None) -> StreamingQuery:
-    """Post-process each micro-batch with ``transform`` and publish it to
-    ``out/batch_id=<id>``; a replayed batch overwrites its own folder, so publishing is
-    idempotent on the batch id."""
-    return start_snapshots(stream, out, checkpoint, mode, transform=transform, trigger=trigger)
+def publish_changed_windows(panes: DataFrame, log: ChangeLog, size: int, slide: int,
+                            report: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                            trigger: str | None = None) -> StreamingQuery:
+    """Publish, for each micro-batch, the report of the sliding windows that it changed to
+    ``out/batch_id=<id>``.
+
+    ``panes`` is a stream aggregation per pane of ``slide`` seconds; ``report`` makes the rows of
+    windows from panes. A batch that runs again overwrites its own folder."""
+    publish = snapshot_writer(out)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        log.append(changed, batch_id)
+        windows = in_sliding_windows(changed, size, slide).select("window_start").distinct()
+        ends = changed.agg(F.min("window_start"), F.max("window_start")).first()
+        # Other panes of these windows lie less than one window away.
+        reach = datetime.timedelta(seconds=size)
+        near = (log.newest().where(F.col("window_start").between(ends[0] - reach, ends[1] + reach))
+                if ends[0] else log.newest().limit(0))
+        publish(report(near).join(windows, "window_start", "left_semi"), batch_id)
+
+    return start_batches(panes, write, checkpoint, "update", trigger)
 
 
 def closed_window_counts(spark: SparkSession, topic: str, out: str, checkpoint: str,

@@ -58,25 +58,32 @@ def snapshot_writer(path: str, transform: Callable[[DataFrame], DataFrame] | Non
         if target not in written:
             written.append(target)
         while keep is not None and len(written) > keep:
-            _remove_folder(batch.sparkSession, written.pop(0))
+            remove_folder(batch.sparkSession, written.pop(0))
     return write
 
 
-def _remove_folder(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  mode: str, trigger: str | None = None) -> StreamingQuery:
+    """Run a query whose batches go through ``write`` with their ids."""
+    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    return _trigger(writer, trigger).start()
+
+
 def start_snapshots(df: DataFrame, path: str, checkpoint: str, mode: str = "complete",
                     transform: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: str | None = None, fmt: str = "parquet",
                     keep: int | None = None) -> StreamingQuery:
     """Run a (usually complete-mode) query, publishing each batch as a snapshot folder;
     ``keep`` bounds how many of this run's snapshots stay (see :func:`snapshot_writer`)."""
-    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(snapshot_writer(path, transform, fmt, keep)))
-    return _trigger(writer, trigger).start()
+    return start_batches(df, snapshot_writer(path, transform, fmt, keep), checkpoint, mode, trigger)
 
 
 def finish(query: StreamingQuery, self_stopping: bool = True) -> None:

@@ -13,14 +13,18 @@ from pulse.sources.tables import TOPIC_SCHEMA
 
 
 def topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the topic files under ``path`` (optionally only names matching
-    ``file_glob``), from the earliest file, at most ``max_files_per_trigger`` per batch."""
+                 max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """Stream the topic files under ``path`` (optionally only names matching ``file_glob``), from
+    the earliest file. ``max_files_per_trigger`` or ``max_bytes_per_trigger`` (such as '10g')
+    bounds a micro-batch; a single file is never split."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 

@@ -19,7 +19,7 @@ def test_inferred_schema_round_trip(spark, data_root, tmp_path):
     recs = spark.read.schema(TOPIC_SCHEMA).parquet(
         folder(data_root, "sf0.01") + "/toot_records.parquet")
     texts = recs.select(utf8("value").alias("value"))
-    schema = infer_json_schema(spark, texts, str(tmp_path / "staged"))
+    schema = infer_json_schema(texts)
     names = set(schema.fieldNames())
     assert {"id", "created_at", "language", "content", "account", "reblog", "tags"} <= names
     assert "_corrupt_record" not in names
@@ -107,8 +107,7 @@ def test_frozen_schema_parses_records(spark, data_root, tmp_path):
     from pulse.operators.toots import parse_records
     recs = spark.read.schema(TOPIC_SCHEMA).parquet(
         folder(data_root, "sf0.001") + "/toot_records.parquet")
-    schema = infer_json_schema(spark, recs.select(utf8("value").alias("value")),
-                               str(tmp_path / "staged"))
+    schema = infer_json_schema(recs.select(utf8("value").alias("value")))
     freeze_schema(schema, str(tmp_path / "schema.json"))
     frozen = load_frozen_schema(spark, str(tmp_path / "schema.json"))
     with_frozen = parse_records(recs, fields=["id", "account.acct"], schema=frozen)

@@ -1,5 +1,5 @@
 """Streaming repeat-dropping and batching equal their batch twins however the feed is
-split into micro-batches, including across a restart from the checkpoint."""
+split into micro-batches, across restarts and when a batch runs twice."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pulse.operators import feeds
 from pulse.sources.tables import TOPIC_SCHEMA
-from pulse.streaming.sinks import finish, start_append
+from pulse.streaming.sinks import finish
 from pulse.streaming.sources import topic_stream
-from pulse.streaming.state import drop_repeats_stream, pack_batches_stream
+from pulse.streaming.state import feed_writer, start_feeds
 from tests.conftest import folder
 
 
@@ -40,25 +40,35 @@ def _records_with_repeats(spark, data_root):
     return recs.withColumn("value", F.coalesce(fake, F.col("value")))
 
 
-@pytest.mark.parametrize("cuts", [[5], [3, 17, 25, 60, 200]])
+def _rows(df):
+    return sorted(map(tuple, df.drop("batch_id").collect()))
+
+
+def _expected(recs):
+    kept = feeds.drop_repeats(recs).select("topic", "partition", "offset", "value")
+    return _rows(kept), _rows(feeds.pack_batches(kept, 5))
+
+
+@pytest.mark.parametrize("cuts", [[5], [3, 17, 25, 26, 60, 200]])
 def test_drop_and_pack_match_batch(spark, data_root, tmp_path, cuts):
     recs = _records_with_repeats(spark, data_root)
-    topic = str(tmp_path / "topic")
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "feeds")
     _replay(spark, recs, topic, cuts)
-    stream = topic_stream(spark, topic + "/*", max_files_per_trigger=1)
-    kept = drop_repeats_stream(stream)
-    q1 = start_append(kept, str(tmp_path / "kept"), str(tmp_path / "c1"))
-    finish(q1)
-    got = spark.read.parquet(str(tmp_path / "kept"))
-    want = feeds.drop_repeats(recs).select("topic", "partition", "offset", "value")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-
-    # One stateful operator per query: packing reads the kept records as its own stream.
-    kept_stream = spark.readStream.schema(got.schema).option("maxFilesPerTrigger", 1) \
-        .parquet(str(tmp_path / "kept"))
-    packed = pack_batches_stream(kept_stream)
-    q2 = start_append(packed, str(tmp_path / "packed"), str(tmp_path / "c2"))
-    finish(q2)
-    got = spark.read.parquet(str(tmp_path / "packed"))
-    want = feeds.pack_batches(feeds.drop_repeats(recs), 5)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    finish(start_feeds(topic_stream(spark, topic + "/*", max_files_per_trigger=1), out, n=5))
+    kept, packed = _expected(recs)
+    assert _rows(spark.read.parquet(f"{out}/kept")) == kept
+    assert _rows(spark.read.parquet(f"{out}/packed")) == packed
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, data_root, tmp_path):
+    recs = _records_with_repeats(spark, data_root)
+    out = str(tmp_path / "feeds")
+    parts = [recs.where(F.col("offset") < 12), recs.where(F.col("offset").between(12, 33)),
+             recs.where(F.col("offset") > 33)]
+    for batch_id, part in enumerate(parts):
+        # A new writer each time, as after a failure.
+        for _ in range(2):
+            feed_writer(out, recs.schema, n=5)(part, batch_id)
+    kept, packed = _expected(recs)
+    assert _rows(spark.read.parquet(f"{out}/kept")) == kept
+    assert _rows(spark.read.parquet(f"{out}/packed")) == packed

@@ -16,7 +16,7 @@ from pulse.sources.schemas import infer_json_schema
 from pulse.sources.tables import TOPIC_SCHEMA
 from pulse.streaming.sinks import finish, land_text
 from pulse.streaming.sources import topic_stream
-from pulse.streaming.state import drop_repeats_stream, pack_batches_stream
+from pulse.streaming.state import start_feeds
 
 
 def topic(spark, values):
@@ -74,22 +74,18 @@ def test_messages_with_line_breaks_land_as_one_line(spark):
 
 def test_schema_of_an_object_over_several_lines(spark):
     texts = spark.createDataFrame([('{\n"a": 1,\n"b": {"c": "x"}}',), ("no json",)], "value string")
-    schema = infer_json_schema(spark, texts, f"{run_folder(spark, 'untidy')}/sample")
+    schema = infer_json_schema(texts)
     assert schema.simpleString() == "struct<a:bigint,b:struct<c:string>>"
 
 
 def test_streams_of_feeds_take_null_values(spark):
     folder = run_folder(spark, "untidy")
-    topic(spark, [None, None, b"a", b"a", None, b"b"]).write.parquet(f"{folder}/topic")
-    feed = topic_stream(spark, f"{folder}/topic")
-    for name, stream in {"kept": drop_repeats_stream(feed), "packed": pack_batches_stream(feed, 2)}.items():
-        finish(stream.writeStream.format("parquet").option("path", f"{folder}/{name}")
-               .option("checkpointLocation", f"{folder}/{name}-checkpoint")
-               .trigger(availableNow=True).start())
-    kept = spark.read.parquet(f"{folder}/kept").orderBy("offset").collect()
+    topic(spark, [None, None, b"a", b"a", None, b"b\x0b\n"]).write.parquet(f"{folder}/topic")
+    finish(start_feeds(topic_stream(spark, f"{folder}/topic"), f"{folder}/feeds", n=2))
+    kept = spark.read.parquet(f"{folder}/feeds/kept").orderBy("offset").collect()
     assert [r.offset for r in kept] == [0, 2, 4, 5]
-    packed = spark.read.parquet(f"{folder}/packed").orderBy("batch_no").collect()
-    assert [r.payload for r in packed] == ["[null,null]", '["a","a"]', '[null,"b"]']
+    packed = spark.read.parquet(f"{folder}/feeds/packed").orderBy("batch_no").collect()
+    assert [r.payload for r in packed] == ['[null,"a"]', '[null,"b\\u000B\\n"]']
 
 
 def test_fractions_of_very_many_strata_are_not_broadcast(spark):
