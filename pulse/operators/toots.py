@@ -114,15 +114,19 @@ def most_followed_per_language(records: DataFrame) -> DataFrame:
                     F.col("b.followers").alias("followers"), "posts"))
 
 
+def server_of(acct: Column) -> Column:
+    """The lower-cased part of an account name after its last '@'; null where there is none."""
+    server = F.lower(F.substring_index(acct, "@", -1))
+    return F.when(acct.contains("@") & (server != ""), server)
+
+
 def instance_of(j: Column | None = None) -> Column:
     """Server of the posting account: the part of acct after its last '@', or else the
     host of the account url; lower-cased; null when neither exists."""
     j = F.col("j") if j is None else j
     acct, url = j["account"]["acct"], j["account"]["url"]
-    server = F.lower(F.substring_index(acct, "@", -1))
     host = F.lower(F.split_part(F.split_part(url, F.lit("//"), F.lit(2)), F.lit("/"), F.lit(1)))
-    return (F.when(acct.contains("@") & (server != ""), server)
-            .when(host != "", host))
+    return F.coalesce(server_of(acct), F.when(host != "", host))
 
 
 def kind_of(j: Column | None = None) -> Column:

@@ -40,7 +40,7 @@ KAFKA_SERVERS_CONF = "pulse.kafka.servers"
 KAFKA_TOPIC_CONF = "pulse.kafka.topic"
 # Session settings that bound a micro-batch: by bytes of topic files, or by Kafka records.
 BATCH_BYTES_CONF, BATCH_RECORDS_CONF = "pulse.batch.bytes", "pulse.batch.records"
-BATCH_BYTES, BATCH_RECORDS = "64g", "100000000"
+BATCH_BYTES, BATCH_RECORDS = 64 << 30, 100_000_000
 
 
 def post_stream(spark: SparkSession, root: str):
@@ -50,13 +50,13 @@ def post_stream(spark: SparkSession, root: str):
     servers = spark.conf.get(KAFKA_SERVERS_CONF, None)
     if servers:
         return kafka_stream(spark, servers, spark.conf.get(KAFKA_TOPIC_CONF, "toot_records"),
-                            max_offsets_per_trigger=int(spark.conf.get(BATCH_RECORDS_CONF, BATCH_RECORDS)))
+                            max_offsets_per_trigger=int(spark.conf.get(BATCH_RECORDS_CONF, str(BATCH_RECORDS))))
     return topic_files(spark, root, "toot_records")
 
 
 def topic_files(spark: SparkSession, root: str, name: str):
     """The topic records of one table of the data folder as a stream."""
-    path, most = table_path(root, name), spark.conf.get(BATCH_BYTES_CONF, BATCH_BYTES)
+    path, most = table_path(root, name), int(spark.conf.get(BATCH_BYTES_CONF, str(BATCH_BYTES)))
     if is_directory(spark, path):
         return topic_stream(spark, path, max_bytes_per_trigger=most)
     return topic_stream(spark, root, f"{name}.parquet", max_bytes_per_trigger=most)

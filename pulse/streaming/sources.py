@@ -14,9 +14,9 @@ from pulse.sources.tables import TOPIC_SCHEMA
 
 def topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the topic files under ``path`` (optionally only names matching ``file_glob``), from
-    the earliest file. ``max_files_per_trigger`` or ``max_bytes_per_trigger`` (such as '10g')
+    the earliest file. ``max_files_per_trigger`` or ``max_bytes_per_trigger``
     bounds a micro-batch; a single file is never split."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
@@ -24,7 +24,7 @@ def topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     elif max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
