@@ -18,9 +18,10 @@ from pulse.session import ensure_checkpoint_dir
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, kind: str = "int") -> DataFrame:
     """``df`` with a column ``name`` numbering the rows 1, 2, ... in ``order``, which must
-    be a total order (ties broken by the last keys) for the numbers to be repeatable."""
+    be a total order (ties broken by the last keys) for the numbers to be repeatable. ``kind`` is
+    the type of the numbers; more than two billion rows need ``bigint``."""
     ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -31,5 +32,5 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank",
     # One row per partition: small by construction, so it is broadcast.
     offsets = F.broadcast(sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before")))
     numbered = spread.withColumn("_local", local).join(offsets, "_part")
-    return numbered.withColumn(name, (F.col("_before") + F.col("_local")).cast("int")) \
+    return numbered.withColumn(name, (F.col("_before") + F.col("_local")).cast(kind)) \
         .drop("_part", "_local", "_before")
