@@ -9,6 +9,9 @@ unrelated texts apart:
   than k classes by their hash, some class holds the same shingles of both. Each set joins one
   neighbourhood per class, named by the shingles that it has there. No pair within the radius is
   missed, and sets that merely share a common phrase rarely meet.
+* Most neighbourhoods hold texts that share no more than a phrase. How many shingles of a text fall
+  into each of some classes is a small sketch of it, and two texts differ at least as much as their
+  sketches. Neighbourhoods fall apart where no chain of possible links holds them together.
 * A neighbourhood takes one member as its pivot. Members within the radius are linked to it
   directly, so a group of thousands of near copies costs one comparison each and not all pairs.
 * The distance to the pivot parts a neighbourhood into a near and a far side, with the texts on
@@ -89,6 +92,91 @@ def _prints(s: np.ndarray) -> tuple[int, int]:
     return tuple(mix(both).view(np.int64).tolist())
 
 
+def sketch(s: np.ndarray) -> bytes:
+    """How many hashes of a set fall into each of some classes, a byte for each of them; empty where
+    a count doesn't fit. It takes about an eighth of a byte per hash."""
+    classes = 1 << max(4, (len(s) // 8).bit_length())
+    counts = np.bincount((mix(s ^ _SALT[-3]) % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_link(one: bytes, other: bytes, sizes: int, threshold: int) -> bool:
+    """Whether two sets with these sketches and ``sizes`` hashes together can be that similar. They
+    differ in at least as many hashes as their counts do."""
+    if not one or not other:
+        return True
+    few, many = sorted((np.frombuffer(x, np.uint8).astype(np.int64) for x in (one, other)), key=len)
+    differ = int(np.abs(many.reshape(-1, len(few)).sum(0) - few).sum())
+    return 100 * (sizes - differ) >= threshold * (sizes + differ)
+
+
+def _possible(threshold: int):
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pydict()
+            good = [may_link(x, y, n, threshold) for x, y, n in
+                    zip(rows["a_sketch"], rows["b_sketch"], rows["sizes"])]
+            yield batch.select(["pivot", "most"]).filter(pa.array(good, pa.bool_()))
+    return possible
+
+
+def possible_groups(sketches: list[bytes], sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """For each set the first one that a chain of possible links connects it with."""
+    if not all(sketches):
+        return np.zeros(len(sketches), np.int64)
+    classes = min(map(len, sketches))
+    counts = np.array([np.frombuffer(x, np.uint8).astype(np.int64).reshape(-1, classes).sum(0)
+                       for x in sketches])
+    differ = np.abs(counts[:, None] - counts[None]).sum(2)
+    both = sizes[:, None] + sizes
+    return smallest_reachable(100 * (both - differ) >= threshold * (both + differ))
+
+
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first one that a chain of links connects it with."""
+    np.fill_diagonal(linked, True)
+    least = np.arange(len(linked))
+    while (smaller := np.where(linked, least, len(linked)).min(1)).tolist() != least.tolist():
+        least = smaller
+    return least
+
+
+def _parted(threshold: int):
+    """Part neighbourhoods, whose rows follow each other, where no chain of possible links connects
+    their members. Members on their own go. One of more than BLOCK sets stays as it is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, held, large = None, [], False
+
+        def groups() -> list[tuple]:
+            held.sort()
+            least = possible_groups([x[2] for x in held], np.array([x[1] for x in held]), threshold)
+            alone = np.bincount(least, minlength=len(held)) == 1
+            return [(hash((name, i)), x[0], held[i][0]) for x, i in zip(held, least.tolist()) if not alone[i]]
+
+        for batch in batches:
+            out = []
+            for key, own, pivot, n, counts in zip(*(x.to_pylist() for x in batch.columns)):
+                if key != name:
+                    if held and not large:
+                        out += groups()
+                    name, held, large = key, [], False
+                if large:
+                    out.append((key, own, pivot))
+                    continue
+                held.append((own, n, counts, pivot))
+                if len(held) > BLOCK:
+                    out += [(key, x[0], x[3]) for x in held]
+                    large, held = True, []
+            yield _members(out)
+        yield _members(groups() if held and not large else [])
+    return run
+
+
+def _members(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([x[i] for x in rows], pa.int64()) for i in range(3)],
+                           names=["name", "a", "pivot"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int):
     for batch in batches:
         for i, text in enumerate(batch.column(1)):
@@ -115,7 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
     similarity of ``threshold`` percent or more; A-Z count as a-z. Returns the id under its own
     name, ``n_shingles`` and ``component_id``, the smallest id reachable by links. A text with
     fewer words is one shingle; one without words (or null) has none and is linked with nothing.
-    Rows that repeat an id count as one document. A row without id takes the component of its
+    Rows that repeat an id are linked with each other. A row without id takes the component of its
     text. An empty table gives an empty result.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -124,10 +212,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
 
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), *_prints(s)) for _, s in _sets([batch], words)]
-            yield pa.record_batch([batch.column(0), *[pa.array([x[i] for x in found], pa.int64())
-                                                      for i in range(3)]],
-                                  names=["id", "n_shingles", "a", "b"])
+            found = [(len(s), *_prints(s), sketch(s)) for _, s in _sets([batch], words)]
+            yield pa.record_batch([batch.column(0), *[pa.array([x[i] for x in found], t) for i, t in
+                                                      enumerate([pa.int64()] * 3 + [pa.binary()])]],
+                                  names=["id", "n_shingles", "a", "b", "sketch"])
 
     def names_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task names the neighbourhoods of equal sets once.
@@ -165,14 +253,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
                      pa.array([x[0].view(np.int64) for x in found], pa.list_(pa.int64()))],
                     names=["id", "a", "b", "shingles"])
 
-    prints = kept_on_disk(texts.mapInArrow(prints_of, f"id {kind}, n_shingles long, a long, b long"))
+    prints = kept_on_disk(texts.mapInArrow(
+        prints_of, f"id {kind}, n_shingles long, a long, b long, sketch binary"))
     nodes = prints.where("n_shingles > 0").groupBy("a", "b").agg(F.min("id").alias("node"))
 
     by_name = Window.partitionBy("name")
-    members = kept_on_disk(
+    own, pair = F.col("a"), ["pivot", "most"]
+    named = kept_on_disk(
         texts.mapInArrow(names_of, "name long, a long")
         .withColumn("pivot", F.min("a").over(by_name)).withColumn("most", F.max("a").over(by_name))
-        .where(F.col("pivot") != F.col("most")).drop("most").distinct())
+        .where(F.col("pivot") != F.col("most"))
+        .withColumn("more", F.max((own != F.col("pivot")) & (own != F.col("most"))).over(by_name))
+        .distinct())
+    # Most neighbourhoods are two texts that share a phrase. Their sketches tell them apart.
+    sketches = prints.where("n_shingles > 0").groupBy("a").agg(
+        F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch"))
+    of = lambda name, x: sketches.select(F.col("a").alias(name), F.col("n").alias(f"{x}_n"),
+                                         F.col("sketch").alias(f"{x}_sketch"))
+    possible = (named.where("not more").select(*pair).distinct()
+                .join(of("pivot", "a"), "pivot").join(of("most", "b"), "most")
+                .withColumn("sizes", F.col("a_n") + F.col("b_n"))
+                .mapInArrow(_possible(threshold), "pivot long, most long"))
+    large = (named.where("more").join(of("a", "a"), "a").select("name", "a", "pivot", "a_n", "a_sketch")
+             .repartition("name").sortWithinPartitions("name")
+             .mapInArrow(_parted(threshold), "name long, a long, pivot long"))
+    members = kept_on_disk(large.unionByName(
+        named.where("not more").join(possible, pair, "left_semi").select("name", "a", "pivot")))
     near = kept_on_disk(members.select("a").distinct().join(nodes, "a")
                         .where(F.col("node").isNotNull()))
     # The sets of those that have a neighbour, made again from their texts.
@@ -184,7 +290,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
     spokes = kept_on_disk(_measured(
         members.where(F.col("a") != F.col("pivot")).select("a", F.col("pivot").alias("b")).distinct(),
         sets, threshold))
-    links = spokes.where("linked").select("a_id", "b_id")
+    repeated = prints.where("n_shingles > 0").groupBy("id").count().where("count > 1 and id is not null")
+    same = (prints.join(repeated, "id", "left_semi").join(nodes, ["a", "b"])
+            .select("node", F.min("node").over(Window.partitionBy("id")).alias("first")))
+    links = spokes.where("linked").select("a_id", "b_id").union(same.where("node <> first"))
     component = connected_components(links)
     more = kept_on_disk(_across(members, sets, spokes, component, threshold))
     if not more.isEmpty():
@@ -218,10 +327,7 @@ def linked_sets(ids: list, sets: list[np.ndarray], threshold: int) -> list[tuple
         common += holds @ holds.T
     union = sizes[:, None] + sizes - common
     near = 100 * common >= threshold * union
-    np.fill_diagonal(near, True)
-    least = np.arange(len(sets))
-    while (smaller := np.where(near, least, len(sets)).min(1)).tolist() != least.tolist():
-        least = smaller
+    least = smallest_reachable(near)
     moved = np.flatnonzero(least != np.arange(len(sets)))
     return [(ids[i], ids[least[i]]) for i in moved]
 

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,36 @@ def test_near_duplicates_match_all_pairs(spark, documents, words, threshold):
     assert found == brute_components(sorted(given, key=lambda x: x[0]), words, threshold)
 
 
+def test_rows_with_one_id_are_linked(spark):
+    a, b, c = prose(1, 40), prose(2, 40), prose(3, 40)
+    df = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b), (4, c)], "doc_id long, text string")
+    found = {(x.doc_id, x.component_id) for x in jaccard_join.near_duplicates(df).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
+def test_texts_that_share_a_passage_fall_apart(spark):
+    # A passage and a few words of their own, which make them too different to be linked.
+    shared = prose(77, 60)
+    texts = [(i, f"{shared} {prose(1000 + i, 40)}") for i in range(300)]
+    texts += [(300 + i, texts[i][1].replace(" ", " x", 1)) for i in range(5)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {x.doc_id: x.component_id for x in jaccard_join.near_duplicates(df).collect()}
+    assert found == {i: i % 300 for i in range(305)}
+
+
+def test_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(1)
+    for size in (1, 9, 130, 3000):
+        for change in (0, size // 20, size // 9, size // 4):
+            one = rng.integers(0, 2**63, size, dtype=np.uint64)
+            other = np.concatenate([one[change:], rng.integers(0, 2**63, change, dtype=np.uint64)])
+            common, both = size - change, 2 * size
+            for threshold in (60, 80, 90):
+                linked = 100 * common >= threshold * (both - common)
+                assert not linked or jaccard_join.may_link(
+                    jaccard_join.sketch(one), jaccard_join.sketch(other), both, threshold)
+
+
 def test_near_duplicates_keep_odd_rows(documents):
     found = jaccard_join.near_duplicates(documents)
     assert found.columns == ["doc_id", "n_shingles", "component_id"]
