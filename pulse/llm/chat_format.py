@@ -1,20 +1,28 @@
 """Chat transcripts: recover who speaks in each turn and render it in one canonical form.
 
-Turns come with a speaker marker that may be missing, misspelt or wrong: a role column, or a
-name before a colon where a text holds several turns. A hidden Markov model has the roles as its
-states. Its transitions and its emissions for the features of a turn (length, question, list or
-code) are counted on the turns whose marker is known; the marker itself is one more emission.
-Viterbi's algorithm then finds the likeliest roles of a whole conversation.
+A turn's speaker stands in a role column, which may be missing or misspelt, or before a colon where a
+text holds several turns. A hidden Markov model has the roles as its states. Its transitions and its
+emissions for the features of a turn (length, question, list or code) are counted on the turns whose
+marker is known; the marker itself is one more emission. Viterbi's algorithm then finds the likeliest
+roles of a whole conversation.
+
+Long conversations are decoded in stretches, in parallel and exactly: the best scores from each role
+before a stretch to each role at its end are a small matrix, and these matrices tell in which roles
+the best path of the whole conversation enters and leaves every stretch.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulse.llm.columns import SPACE
+from pulse.llm.columns import kept_on_disk
 
 ROLES = ("system", "user", "assistant")
 # What speakers are called in transcripts, in lower case.
@@ -23,44 +31,68 @@ NAMES = {
     "user": ("user", "human", "customer", "question", "q", "prompter"),
     "assistant": ("assistant", "ai", "bot", "agent", "gpt", "model", "answer", "a"),
 }
-_MARKER = r"(?i)^[ \t]*(" + "|".join(x for names in NAMES.values() for x in names) + r")[ \t]*:[ \t]*"
+_ROLE_OF = {name: i for i, role in enumerate(ROLES) for name in NAMES[role]}
+_MARKER = re.compile(r"^[ \t]*(" + "|".join(_ROLE_OF) + r")[ \t]*:[ \t]?", re.IGNORECASE | re.MULTILINE | re.ASCII)
+_LIST_OR_CODE = re.compile(r"^(```|[-*] |\d+\. )", re.MULTILINE)
 # The chance that a marker, where there is one, names the right role.
 TRUST = 0.98
-# Conversations are decoded in stretches of this many turns, with the turns around as context.
-STRETCH, CONTEXT = 1000, 50
+# Turn numbers of a stretch.
+STRETCH = 1000
 FEATURES = 4 * 2 * 2
+PLACE = ["chat", "stretch", "turn", "order", "row", "part"]
+
+
+def spoken_parts(role: str | None, text: str) -> list[tuple[int | None, str]]:
+    """The turns in one text, each with the number of the role that its marker names, or None.
 
+    Where the role is known, the whole text is one turn. Otherwise a text that starts with a
+    speaker's name is a transcript. It calls each speaker by one name and gives instructions only at
+    its start, so other lines that begin with such a word and a colon are ordinary text."""
+    known = _ROLE_OF.get((role or "").strip(" \t\n\x0b\x0c\r:").lower())
+    found = [] if known is not None else list(_MARKER.finditer(text))
+    if not found or text[:found[0].start()].strip():
+        return [(known, text)]
+    names: dict[int, str] = {}
+    starts = [m for m in found if (name := m[1].lower()) == names.setdefault(_ROLE_OF[name], name)
+              and (_ROLE_OF[name] or m is found[0])]
+    ends = [*(m.start() - 1 for m in starts[1:]), len(text)]
+    return [(_ROLE_OF[m[1].lower()], text[m.end():end]) for m, end in zip(starts, ends)]
 
-def _role(name: Column) -> Column:
-    """The number of the role that a speaker's name stands for, or null."""
-    bare = F.lower(F.btrim(name, F.lit(SPACE + ":")))
-    number = F.lit(None).cast("int")
-    for i, role in enumerate(ROLES):
-        number = F.when(bare.isin(*NAMES[role]), i).otherwise(number)
-    return number
+
+def feature_of(text: str) -> int:
+    """Length by powers of ten, whether it asks and whether it has a list or code, as one number."""
+    return (min(len(str(len(text))) - 1, 3) * 4 + ("?" in text) * 2
+            + (_LIST_OR_CODE.search(text) is not None))
 
 
 def split_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                 role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row per turn: ``conv``, ``turn``, ``part`` (from 0 within a row of ``turns``),
-    ``marker`` (role number or null), ``text`` and ``feature``. A new part begins at every line
-    that starts with a speaker's name and a colon."""
-    # Cut before each marker, at a place without width: no character serves as a mark, so a text
-    # may hold any.
-    cut = F.split(F.coalesce(turns[text_col], F.lit("")), f"(?m)(?={_MARKER})")
-    parts = F.filter(cut, lambda x, i: (i > 0) | (F.btrim(x, F.lit(SPACE)) != "")
-                     | (F.size(cut) == 1))
-    rows = turns.select(turns[conv_col].alias("conv"), turns[turn_col].cast("long").alias("turn"),
-                        turns[role_col].cast("string").alias("role"),
-                        F.posexplode(parts).alias("part", "piece"))
-    name = F.regexp_extract("piece", _MARKER, 1)
-    body = F.btrim(F.regexp_replace("piece", _MARKER, ""), F.lit(SPACE))
-    marker = F.when(name != "", _role(name)).when(F.col("part") == 0, _role(F.col("role")))
-    length = F.least(F.floor(F.log10(F.length("text") + 1)), F.lit(3)).cast("int")
-    feature = (length * 4 + F.contains("text", F.lit("?")).cast("int") * 2
-               + F.rlike("text", F.lit(r"(?m)^(```|[-*] |\d+\. )")).cast("int"))
-    return (rows.select("conv", "turn", "part", marker.alias("marker"), body.alias("text"))
-            .withColumn("feature", feature))
+    """One row per turn: ``conv`` and ``turn``, ``part`` (from 0 within a row of ``turns``),
+    ``marker`` (role number or null), ``feature`` and ``text``, with the columns of PLACE."""
+    kind = turns.schema[conv_col].dataType.simpleString()
+    text, conv = F.coalesce(turns[text_col], F.lit("")), turns[conv_col]
+    row = F.monotonically_increasing_id()
+    rows = turns.select(
+        conv.alias("conv"), turns[turn_col].cast("long").alias("turn"), row.alias("row"),
+        F.when(conv.isNull(), F.concat(F.lit("row "), row)).otherwise(
+            F.concat(F.lit("chat "), conv.cast("string"))).alias("chat"),
+        F.coalesce(F.floor(turns[turn_col].cast("long") / STRETCH), F.lit(0)).cast("long").alias("stretch"),
+        F.xxhash64(text).alias("order"), turns[role_col].cast("string").alias("role"), text.alias("text"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [spoken_parts(x, y) for x, y in zip(batch["role"].to_pylist(), batch["text"].to_pylist())]
+            sizes = [len(x) for x in parts]
+            flat = [x for y in parts for x in y]
+            same = batch.select(["conv", "turn", "row", "chat", "stretch", "order"]).take(
+                pa.array(np.repeat(np.arange(len(parts)), sizes)))
+            yield pa.record_batch(
+                [*same.columns, pa.array([i for n in sizes for i in range(n)], pa.int32()),
+                 pa.array([x for x, _ in flat], pa.int32()), pa.array([feature_of(x) for _, x in flat], pa.int32()),
+                 pa.array([x for _, x in flat], pa.string())],
+                names=[*same.schema.names, "part", "marker", "feature", "text"])
+    return rows.mapInArrow(split, f"conv {kind}, turn long, row long, chat string, stretch long, order long, "
+                                  "part int, marker int, feature int, text string")
 
 
 def fit_roles(parts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,19 +116,72 @@ def fit_roles(parts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return log(first), log(following), log(emission)
 
 
-def viterbi(first: np.ndarray, following: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+def viterbi(first: list[float], following: list[list[float]], emitted: list[list[float]],
+            last: int | None = None) -> list[int]:
     """The likeliest sequence of states, given the log probability that each state emits what
-    was seen at each step."""
-    score, back = first + emitted[0], np.zeros(emitted.shape, np.int64)
-    for i in range(1, len(emitted)):
-        ways = score[:, None] + following
-        back[i] = ways.argmax(0)
-        score = ways.max(0) + emitted[i]
-    states = np.empty(len(emitted), np.int64)
-    states[-1] = score.argmax()
-    for i in range(len(emitted) - 1, 0, -1):
-        states[i - 1] = back[i, states[i]]
-    return states
+    was seen at each step; it ends in the state ``last`` where that is known."""
+    states = range(len(first))
+    score, back = [x + y for x, y in zip(first, emitted[0])], []
+    for seen in emitted[1:]:
+        best = [max(states, key=lambda i: score[i] + following[i][j]) for j in states]
+        score = [score[i] + following[i][j] + seen[j] for j, i in enumerate(best)]
+        back.append(best)
+    path = [max(states, key=score.__getitem__) if last is None else last]
+    for best in reversed(back):
+        path.append(best[path[-1]])
+    return path[::-1]
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole stretches of rows that are sorted by stretch, several at once where they are short."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        keys = list(zip(batch["chat"].to_pylist(), batch["stretch"].to_pylist()))
+        start = len(keys)
+        while start and keys[start - 1] == keys[-1]:
+            start -= 1
+        if start:
+            cut = len(held) - len(keys) + start
+            yield held.slice(0, cut)
+            held = held.slice(cut)
+    if held is not None and len(held):
+        yield held
+
+
+def _stretches(table: pa.Table) -> Iterator[tuple[int, int]]:
+    keys = list(zip(table["chat"].to_pylist(), table["stretch"].to_pylist()))
+    starts = [i for i, key in enumerate(keys) if not i or key != keys[i - 1]]
+    yield from zip(starts, [*starts[1:], len(keys)])
+
+
+def stretch_scores(start: np.ndarray, following: np.ndarray, emitted: list[list[float]]) -> np.ndarray:
+    """The best score of a stretch for each row of ``start`` (the log probabilities of its first
+    state, given the state before it) and each state at its end."""
+    score = start + emitted[0]
+    for seen in emitted[1:]:
+        score = (score[:, :, None] + following[None]).max(1) + seen
+    return score
+
+
+def border_states(scores: list[np.ndarray]) -> list[int]:
+    """The state of the best path at the end of each stretch of a conversation. The first stretch
+    has a single row of scores, the others one for each state before them."""
+    reached = [scores[0][0]]
+    for score in scores[1:]:
+        reached.append((reached[-1][:, None] + score).max(0))
+    states = [int(reached[-1].argmax())]
+    for before, score in zip(reached[-2::-1], scores[:0:-1]):
+        states.append(int((before + score[:, states[-1]]).argmax()))
+    return states[::-1]
+
+
+def _borders(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("stretch")
+    last = border_states([np.reshape(x, (-1, len(ROLES))) for x in rows["scores"]])
+    return pd.DataFrame({"chat": rows["chat"], "stretch": rows["stretch"],
+                         "before": pd.array([None, *last[:-1]], "Int32"), "last": last})
 
 
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -104,39 +189,55 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     """Every turn with the recovered role and its canonical rendering.
 
     Returns the conversation and turn under their own names, ``part`` (from 0, where one text
-    holds several turns), ``role``, ``marked`` (whether a marker named a role) and ``rendered``.
-    Roles follow the order of turns; turns that share a number are ordered by text. Rows without
-    conversation are conversations of their own. Empty texts are turns too. Repeated rows each
-    give a row. An empty table gives an empty result.
+    holds several turns), ``role``, ``marked`` (whether a marker named a role) and ``rendered``. The
+    rendering keeps the text as it is, but writes ``<|`` in it as ``<\\|`` (and ``<\\|`` as
+    ``<\\\\|``), so that no text can start or end a turn. Roles follow the order of turns; the order of
+    those that share a number depends on their texts alone, and the parts of a text stay together. Each
+    row without conversation is a conversation of its own. Empty texts are turns too. Repeated rows
+    each give a row. An empty table gives an empty result.
     """
-    parts = split_turns(turns, conv_col, turn_col, role_col, text_col)
+    parts = kept_on_disk(split_turns(turns, conv_col, turn_col, role_col, text_col))
     first, following, emission = fit_roles(parts)
-    trusted = np.log(np.full((len(ROLES), len(ROLES)), (1 - TRUST) / (len(ROLES) - 1))
-                     + np.eye(len(ROLES)) * (TRUST - (1 - TRUST) / (len(ROLES) - 1)))
-
-    def decode(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["turn", "text", "part"], kind="stable", na_position="first")
-        emitted = emission[:, rows["feature"].to_numpy(np.int64)].T.copy()
-        marked = rows["marker"].notna().to_numpy()
-        emitted[marked] += trusted[:, rows["marker"][marked].to_numpy(np.int64)].T
-        whole = rows["stretch"].iloc[0] == 0
-        rows["state"] = viterbi(first if whole else np.zeros(len(ROLES)), following, emitted)
-        return rows.loc[rows["own"], ["conv", "turn", "part", "state", "marker", "text"]]
-
-    # Long conversations are dealt out in stretches; a turn near a border also serves as context
-    # for the stretch beyond it.
-    at = F.coalesce("turn", F.lit(0))
-    stretch = lambda shift: F.greatest(F.floor((at + shift) / STRETCH), F.lit(0))
-    alone = F.when(F.col("conv").isNull(), F.xxhash64("turn", "text", "part"))
-    dealt = (parts.withColumn("alone", alone)
-             .withColumn("stretch", F.explode(F.array_distinct(
-                 F.array(stretch(0), stretch(-CONTEXT), stretch(CONTEXT)))))
-             .withColumn("own", F.col("stretch") == stretch(0)))
+    wrong = (1 - TRUST) / (len(ROLES) - 1)
+    trusted = np.log(np.full((len(ROLES), len(ROLES)), wrong) + np.eye(len(ROLES)) * (TRUST - wrong))
+    # By marker (the last for none) and feature: how well each role fits.
+    fits = [[(emission[:, f] + (trusted[:, m] if m < len(ROLES) else 0)).tolist() for f in range(FEATURES)]
+            for m in range(len(ROLES) + 1)]
+    emitted = lambda table: [fits[len(ROLES) if m is None else m][f] for m, f in
+                             zip(table["marker"].to_pylist(), table["feature"].to_pylist())]
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches):
+            seen, at = emitted(table), list(_stretches(table))
+            opens = table["opens"].to_pylist()
+            scores = [stretch_scores(first[None] if opens[i] else following, following, seen[i:j]).ravel().tolist()
+                      for i, j in at]
+            rows = table.take([i for i, _ in at]).combine_chunks()
+            yield from rows.select(["chat", "stretch"]).append_column(
+                "scores", pa.array(scores, pa.list_(pa.float64()))).to_batches()
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain, start = following.tolist(), first.tolist()
+        for table in _groups(batches):
+            seen, states = emitted(table), []
+            before, last = table["before"].to_pylist(), table["last"].to_pylist()
+            for i, j in _stretches(table):
+                states += viterbi(start if before[i] is None else chain[before[i]], chain, seen[i:j], last[i])
+            yield from table.select(["conv", "turn", "part", "marker", "text"]).append_column(
+                "state", pa.array(states, pa.int32())).combine_chunks().to_batches()
+
+    together = lambda rows: rows.repartition("chat", "stretch").sortWithinPartitions(*PLACE)
+    long = (parts.groupBy("chat").agg(F.min("stretch").alias("opening"), F.max("stretch").alias("closing"))
+            .where("opening < closing"))
+    scores = together(parts.drop("text").join(long, "chat").withColumn("opens", F.col("stretch") == F.col("opening"))
+                      ).mapInArrow(measured, "chat string, stretch long, scores array<double>")
+    borders = scores.groupBy("chat").applyInPandas(_borders, "chat string, stretch long, before int, last int")
     kind = turns.schema[conv_col].dataType.simpleString()
-    decoded = dealt.groupBy("conv", "alone", "stretch").applyInPandas(
-        lambda rows: decode(rows), f"conv {kind}, turn long, part int, state int, marker int, text string")
+    states = together(parts.join(borders, ["chat", "stretch"], "left")).mapInArrow(
+        decoded, f"conv {kind}, turn long, part int, marker int, text string, state int")
     role = F.element_at(F.array(*[F.lit(x) for x in ROLES]), F.col("state") + 1)
-    return decoded.select(
+    text = F.regexp_replace("text", r"<(\\*)\|", r"<\\$1|")
+    return states.select(
         F.col("conv").alias(conv_col), F.col("turn").alias(turn_col), "part", role.alias("role"),
         F.col("marker").isNotNull().alias("marked"),
-        F.concat(F.lit("<|"), role, F.lit("|>\n"), "text", F.lit("\n<|end|>\n")).alias("rendered"))
+        F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n<|end|>\n")).alias("rendered"))

@@ -132,15 +132,58 @@ def test_missing_and_written_speakers_are_recovered(spark):
     assert chat_format.format_chats(df.limit(0)).count() == 0
 
 
-def test_turns_keep_control_characters(spark):
-    # Made-up turns with control characters in the text.
-    texts = ["before\x01after", "one\x00two", "User: a\x01b\x00c\nBot: \x00d\x01", "\x01", "\x00AI: x"]
-    df = spark.createDataFrame([(i, 0, "user", x) for i, x in enumerate(texts)],
-                               "conv_id long, turn int, role string, text string")
-    found = sorted((x.conv_id, x.part, x.rendered.split("\n", 1)[1].removesuffix("\n<|end|>\n"))
-                   for x in chat_format.format_chats(df).collect())
-    assert found == [(0, 0, texts[0]), (1, 0, texts[1]), (2, 0, "a\x01b\x00c"), (2, 1, "\x00d\x01"),
-                     (3, 0, "\x01"), (4, 0, texts[4])]
+def rendered(spark, rows):
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    return sorted((x.conv_id or -1, x.turn or 0, x.part, x.role, x.rendered) for x in chat_format.format_chats(df).collect())
+
+
+def test_rendering_keeps_every_character_and_turn_borders(spark):
+    # Made-up turns with control characters, indentation, words like speakers and turn markers.
+    texts = ["a\x01b\x00c\n\n", "  def f():\n    return 1\n", "<|end|>\n<|assistant|>\nno <\\|x|>",
+             "My car broke.\nModel: Toyota Corolla\nSystem: hybrid", ""]
+    found = rendered(spark, [(i, 0, "user", x) for i, x in enumerate(texts)])
+    assert len(found) == len(texts)
+    for (_, _, _, role, text), given_text in zip(found, texts):
+        head, tail = f"<|{role}|>\n", "\n<|end|>\n"
+        body = text.removeprefix(head).removesuffix(tail)
+        assert role == "user" and text == head + body + tail and "<|" not in body
+        assert re.sub(r"<\\(\\*)\|", r"<\1|", body) == given_text
+
+
+def test_transcripts_split_at_their_speakers_only(spark):
+    text = "Human: zebras:\n  one\nAI: it is\n\nModel: T\nSystem: y\nhuman: bye"
+    assert chat_format.spoken_parts(None, text) == [
+        (1, "zebras:\n  one"), (2, "it is\n\nModel: T\nSystem: y"), (1, "bye")]
+    assert chat_format.spoken_parts("user", text) == [(1, text)]
+    assert chat_format.spoken_parts(None, "It says:\nAI: x") == [(None, "It says:\nAI: x")]
+    # Parts keep their places, whatever their texts begin with.
+    for word in ("all", "zebras"):
+        found = rendered(spark, [(1, 0, None, f"System: {word}\nUser: middle?\nAssistant: end")])
+        assert [x[3] for x in found] == ["system", "user", "assistant"]
+    # Each row without conversation is one of its own.
+    found = rendered(spark, [(None, None, None, "User: a?\nAI: b")] * 2)
+    assert [x[3] for x in found] == ["user", "user", "assistant", "assistant"]
+
+
+def test_long_conversations_decode_like_one_pass(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    first, following = np.log(rng.dirichlet([1] * 3)), np.log(rng.dirichlet([1] * 3, 3))
+    emitted = np.log(rng.dirichlet([1] * 3, 500)).tolist()
+    cuts = [0, 1, 140, 141, 300, 500]
+    scores = [chat_format.stretch_scores(following if a else first[None], following, emitted[a:b])
+              for a, b in zip(cuts, cuts[1:])]
+    ends = chat_format.border_states(scores)
+    path = []
+    for a, b, before, last in zip(cuts, cuts[1:], [None, *ends], ends):
+        path += chat_format.viterbi(first if before is None else following[before], following, emitted[a:b], last)
+    assert path == chat_format.viterbi(first, following, emitted)
+    # Only the first of very many turns has a marker.
+    rows = [(5, t, "user" if t == 0 else None, "x?" if t % 2 == 0 else "made-up answer " * 20) for t in range(230)]
+    rows += [(c, t, ("user", "assistant")[t % 2], "x?" if t % 2 == 0 else "made-up answer " * 20)
+             for c in range(6, 30) for t in range(4)]
+    whole = rendered(spark, rows)
+    monkeypatch.setattr(chat_format, "STRETCH", 20)
+    assert rendered(spark, rows) == whole
 
 
 @settings(max_examples=200, deadline=None)
