@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulse.operators import graph as g
+from pulse.operators.cores import core_numbers
 from pulse.operators.sampling import uniform_sample
 from pulse.sources.tables import read_table
 
@@ -105,3 +106,8 @@ def repost_influence(spark: SparkSession, root: str) -> DataFrame:
     """Every account of the repost graph scored by PageRank, so that being reposted by
     influential accounts counts more."""
     return g.influence(edges(spark, root))
+
+
+def repost_cores(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each account sits in the repost graph, among accounts that are tightly knit."""
+    return core_numbers(edges(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulse.operators import social
+from pulse.operators import social, trends
 from pulse.session import run_folder
 from pulse.sources.catalog import read_catalog_table
 from pulse.sources.files import read_json
@@ -198,3 +198,21 @@ def daily_post_report(spark: SparkSession, json_path: str, table: str) -> DataFr
     target = f"{run_folder(spark, 'daily_post_report')}/posts"
     read_json(spark, json_path, TWEETS_SCHEMA).write.option("path", target).saveAsTable(table)
     return social.daily_activity(read_catalog_table(spark, table))
+
+
+def trending_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The hashtags that rise most each day against their own use in the week before."""
+    return trends.trending_hashtags(posts(spark, root), k)
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH o AS (SELECT id, created_at, text FROM tweets WHERE retweeted_status IS NULL AND id IS NOT NULL),
+p AS (SELECT id, min((created_at AT TIME ZONE 'UTC')::DATE) AS day FROM o GROUP BY id),
+t AS (SELECT DISTINCT id, unnest(regexp_extract_all(text, '{_HASHTAG_RE}')) AS hashtag FROM o),
+d AS (SELECT hashtag, day, count(*) AS posts FROM t JOIN p USING (id) GROUP BY ALL),
+r AS (SELECT day, hashtag, posts, coalesce((SELECT sum(b.posts) FROM d b WHERE b.hashtag = d.hashtag
+               AND b.day BETWEEN d.day - 7 AND d.day - 1), 0)::BIGINT AS posts_before FROM d),
+k AS (SELECT *, 7 * posts - posts_before AS rise FROM r)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY rise DESC, hashtag)::INTEGER AS rank, hashtag,
+       posts, posts_before, rise
+FROM k WHERE rise > 0 AND day >= (SELECT min(day) FROM p) + 7 QUALIFY rank <= 10"""
