@@ -127,6 +127,10 @@ def possible_groups(sketches: list[bytes], sizes: np.ndarray, threshold: int) ->
     classes = min(map(len, sketches))
     counts = np.array([np.frombuffer(x, np.uint8).astype(np.int64).reshape(-1, classes).sum(0)
                        for x in sketches])
+    differ, both = np.abs(counts - counts[0]).sum(1), sizes + sizes[0]
+    if (100 * (both - differ) >= threshold * (both + differ)).all():
+        # The usual case among near copies.
+        return np.zeros(len(sketches), np.int64)
     differ = np.abs(counts[:, None] - counts[None]).sum(2)
     both = sizes[:, None] + sizes
     return smallest_reachable(100 * (both - differ) >= threshold * (both + differ))
