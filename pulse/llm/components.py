@@ -20,10 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = written(links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("other"))
                     .where(F.col("id") != F.col("other")).distinct(), "components")
-    state = None
-    while (found := edges.agg(F.count("id"), F.bit_xor(F.xxhash64("id", "other"))).first()) != state:
-        state = found
+    while True:
         both = edges.unionByName(edges.select(F.col("other").alias("id"), F.col("id").alias("other")))
+        # In a star each id has one link, to a smaller one that has no smaller neighbour itself.
+        smaller = F.count_if(F.col("other") < F.col("id"))
+        if both.groupBy("id").agg(smaller.alias("n"), F.count("id").alias("all")).where(
+                "n > 1 or n = 1 and all > 1").isEmpty():
+            return edges.withColumnRenamed("other", "component")
         smallest = both.groupBy("id").agg(F.least("id", F.min("other")).alias("least"))
         large = (join_by_key(both.where(F.col("other") > F.col("id")), smallest, ["id"])
                  .select(F.col("other").alias("id"), F.col("least").alias("other")).distinct())
@@ -34,4 +37,3 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .where(F.col("id") != F.col("other"))
                  .unionByName(smallest.withColumnRenamed("least", "other")))
         edges = written(small.distinct(), "components")
-    return edges.withColumnRenamed("other", "component")

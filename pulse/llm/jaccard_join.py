@@ -301,7 +301,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: int = 80, id_col
     component = connected_components(links)
     more = kept_on_disk(_across(members, sets, spokes, component, threshold))
     if not more.isEmpty():
-        component = connected_components(links.unionByName(more))
+        # What is known to be connected goes in as one link for each document.
+        component = connected_components(
+            component.select(F.col("id").alias("a_id"), F.col("component").alias("b_id"))
+            .unionByName(more))
 
     whole = nodes.join(component, F.col("node") == F.col("id"), "left").select(
         "a", "b", F.coalesce("component", "node").alias("component_id"))
