@@ -1,18 +1,20 @@
 """Shards cut from a Hilbert curve through several metadata dimensions.
 
-Language, source and size are quantised to cells. Cells that are near each other on the curve
-agree in most dimensions, so a shard covers a small range of each and readers can skip files by
-any of them. Rows are sorted by curve index and the order is cut into runs of equal length.
+Language, source and size are quantised to cells that keep their order: names by their rank among
+all names, sizes by quantiles. Cells that are near each other on the curve agree in most dimensions,
+so a shard covers a small range of each, and readers can skip files by the least and greatest value
+of any of them. Rows are sorted by curve index and the order is cut into runs of equal length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulse.llm.columns import join_by_key, kept_on_disk
+from pulse.operators.ranking import number_rows
 
 # Bits of each dimension: 32 cells along every axis.
 BITS = 5
@@ -49,6 +51,22 @@ def _curve(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
     return pd.Series(hilbert_index(np.column_stack([a, b, c])))
 
 
+def name_cells(rows: DataFrame, name: str) -> DataFrame:
+    """Each value of the column ``name`` with its ``<name>_cell``: the values in order, spread
+    evenly over the axis. Null comes first."""
+    values = number_rows(rows.select(name).distinct(), [F.col(name).asc_nulls_first()], "place", kind="bigint")
+    n = max(values.count(), 1)
+    return values.select(name, F.floor((F.col("place") - 1) * (1 << BITS) / n).alias(f"{name}_cell"))
+
+
+def size_cell(rows: DataFrame) -> Column:
+    """The cell of a row's ``size``: how many of the borders between equal shares of the rows
+    are smaller."""
+    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    borders = rows.agg(F.percentile_approx("size", shares, 10_000)).first()[0] or []
+    return sum(((F.col("size") > x).cast("int") for x in borders), F.lit(0))
+
+
 def curve_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id",
                  text_col: str = "text", lang_col: str = "lang",
                  source_col: str = "source") -> DataFrame:
@@ -68,12 +86,10 @@ def curve_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id",
                        F.xxhash64(text).alias("content"))
     group = ["size", "text_crc32", "content"]
     shared = rows.groupBy(*group).agg(F.min("lang").alias("lang"), F.min("source").alias("source"))
-    cell = lambda c: F.pmod(F.xxhash64(F.coalesce(c, F.lit(""))), F.lit(1 << BITS))
-    # Sizes by half powers of two: 32 cells reach 64 KB, and longer texts share the last.
-    by_size = F.least(F.floor(2 * F.log2(F.col("size"))), F.lit((1 << BITS) - 1))
+    for name in ("lang", "source"):
+        shared = join_by_key(shared, name_cells(rows, name), [name])
     curve = F.pandas_udf(_curve, "long")
-    indexed = shared.select(*group, curve(cell(F.col("lang")), cell(F.col("source")),
-                                          by_size).alias("curve"))
+    indexed = shared.select(*group, curve("lang_cell", "source_cell", size_cell(rows)).alias("curve"))
     order = ["curve", "size", "text_crc32", "content", "id"]
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A row's place in its partition is in the low 33 bits of the generated id, the partition in
@@ -82,16 +98,14 @@ def curve_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id",
                           .repartitionByRange(n, *order).sortWithinPartitions(*order)
                           .withColumn("place", F.monotonically_increasing_id()))
     part = F.shiftright("place", 33)
-    counts = sorted(placed.groupBy(part.alias("part")).count().collect())
-    starts, total = {}, 0
-    for key, count in counts:  # one entry for each partition
-        starts[key] = total
-        total += count
-    before = F.element_at(F.create_map(*[F.lit(x).cast("long") for pair in starts.items()
-                                         for x in pair]), part) if starts else F.lit(0)
-    at = before + F.col("place").bitwiseAND((1 << 33) - 1)
+    # One row for each partition.
+    counts = placed.groupBy(part.alias("part")).agg(F.count("place").alias("n"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    starts = F.broadcast(counts.select("part", before.alias("before")))
+    total = placed.count()
+    at = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)
     shard = F.call_function("div", F.col("at") * shards, F.lit(max(total, 1)))
     first = F.call_function("div", F.col("shard") * total + (shards - 1), F.lit(shards))
-    return (placed.withColumn("at", at).withColumn("shard", shard)
+    return (placed.withColumn("part", part).join(starts, "part").withColumn("at", at).withColumn("shard", shard)
             .select(F.col("id").alias(id_col), "size", "text_crc32", "curve",
                     F.col("shard").cast("int").alias("shard"), (F.col("at") - first).alias("slot")))

@@ -1,6 +1,7 @@
 """The text operators against brute-force versions, on made-up rows."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -38,14 +39,27 @@ def test_exact_copies_match_grouping_by_text(documents, largest):
     assert rows(exact_dedup.exact_duplicates(documents, largest=largest), "*") == want
 
 
-def test_trie_holds_only_the_current_path():
-    trie, done = exact_dedup.RadixTrie(largest=False), []
-    keys = sorted([b"", b"a", b"ab", b"abc", b"abd", b"b", b"b" * 100, b"b" * 100, b"b" * 99 + b"c"])
+@pytest.mark.parametrize("limit", [1 << 30, 3000, 1])
+def test_trie_takes_texts_in_any_order_and_gives_up_subtrees(limit):
+    keys = [b"", b"a", b"ab", b"abc", b"abd", b"b", b"b" * 100, b"b" * 100, b"b" * 99 + b"c", b"abd", b""] * 3
+    random.Random(limit).shuffle(keys)
+    trie, found, parts = exact_dedup.RadixTrie(False, limit), defaultdict(list), 0
     for i, key in enumerate(keys):
-        done += trie.insert(key, i)
-        assert all(keys[i].startswith(x[1].key) for x in trie._path if x[1])
-    done += trie.close()
-    assert sorted((x.key, x.copies) for x in done) == sorted(Counter(keys).items())
+        trie.insert(key, i)
+        for text, owner, copies in trie.spilled():
+            found[text].append((owner, copies))
+            parts += 1
+        assert trie.held <= limit
+    for text, owner, copies in trie.close():
+        found[text].append((owner, copies))
+    assert {k: (min(x)[0], sum(n for _, n in x)) for k, x in found.items()} == {
+        k: (keys.index(k), keys.count(k)) for k in set(keys)}
+    assert (parts > 0) == (limit < 1 << 30)
+
+
+def test_owners_do_not_depend_on_the_room_for_tries(documents):
+    small, large = (exact_dedup.text_owners(documents, trie_bytes=n) for n in (2000, 1 << 26))
+    assert rows(small, "*") == rows(large, "*")
 
 
 def brute_components(given, words, threshold):
@@ -283,6 +297,25 @@ def test_shards_are_even_and_gapless(documents):
     assert sharding.curve_shards(documents.limit(0)).count() == 0
 
 
+def test_readers_can_skip_shards_by_each_dimension(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(i, f"{i:04}" + "x" * int(rng.lognormvariate(6, 1)), f"host{rng.randrange(20):02}",
+                                 rng.choice(["ca", "de", "en", "en", "en", "es", "fr"])) for i in range(4000)],
+                               "doc_id long, text string, source string, lang string")
+    rows = df.join(sharding.curve_shards(df, 16), "doc_id").select("shard", "source", "lang", "size").collect()
+
+    def opened(column, shard_of):
+        """Mean number of shards whose range of ``column`` has a row's value."""
+        ranges = {}
+        for i, x in enumerate(rows):
+            low, high = ranges.get(shard_of(i), (x[column], x[column]))
+            ranges[shard_of(i)] = min(low, x[column]), max(high, x[column])
+        return sum(low <= x[column] <= high for x in rows for low, high in ranges.values()) / len(rows)
+
+    for column in ("source", "lang", "size"):
+        assert opened(column, lambda i: rows[i].shard) < 0.6 * opened(column, lambda i: i % 16)
+
+
 def test_hilbert_curve_steps_to_a_neighbour():
     import numpy as np
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
