@@ -366,3 +366,24 @@ def test_notices_of_other_licenses_are_told_apart(spark):
     found = {x.doc_id: x for x in license_scan.scan_licenses(df).collect()}
     assert [found[i].labels for i in range(len(want))] == list(want.values())
     assert found[4].score == 1 and found[4].n_base == 5
+
+
+def test_standard_notices_get_the_label_of_their_license(spark):
+    # Openings of the public standard notices.
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+           "{}General Public License as published by the Free Software Foundation, either version {} of the "
+           "License, or (at your option) any later version.")
+    want = {
+        gnu.format("", 3): "gpl,gpl-3.0", gnu.format("", 2): "gpl,gpl-2.0",
+        gnu.format("Lesser ", 2.1): "gpl,lgpl-2.1", gnu.format("Affero ", 3): "agpl-3.0,gpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+        "copies.": "isc",
+        "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial License": "",
+        "the terms of the license as published by the foundation": "", "spdx license identifier": ""}
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = {x.doc_id: x.labels for x in license_scan.scan_licenses(df).collect()}
+    assert {text: found[i] for i, text in enumerate(want)} == want
