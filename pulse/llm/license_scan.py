@@ -69,14 +69,21 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _runs(words: Column) -> Column:
-    """For each word but the last the hashes of the ``pair`` and of the ``long`` run that start there.
-    Near the end of the text a long run has fewer words and equals none of a template."""
+def _pairs(words: Column) -> Column:
+    """Hashes of the pairs of neighbouring words."""
     n = F.greatest(F.size(words) - 1, F.lit(0))
-    run = F.arrays_zip(*[F.slice(words, i + 1, n).alias(f"w{i}") for i in range(LONG)])
-    return F.transform(run, lambda x: F.struct(
-        F.xxhash64(x["w0"], x["w1"]).alias("pair"),
-        F.xxhash64(F.lit(LONG), *[x[f"w{i}"] for i in range(LONG)]).alias("long")))
+    both = F.arrays_zip(F.slice(words, 1, n).alias("a"), F.slice(words, 2, n).alias("b"))
+    return F.transform(both, lambda x: F.xxhash64(x["a"], x["b"]))
+
+
+def _with_next(pairs: Column) -> Column:
+    """Each pair beside the one two words on; both together are a run of LONG words."""
+    return F.arrays_zip(pairs.alias("pair"), F.slice(pairs, 3, F.greatest(F.size(pairs), F.lit(0))).alias("next"))
+
+
+def _long(runs: str) -> Column:
+    """Hash of a run of LONG words, null where the text ends before."""
+    return F.when(F.col(f"{runs}.next").isNotNull(), F.xxhash64(f"{runs}.pair", f"{runs}.next"))
 
 
 def _telling(words: list[str], length: int) -> list[int]:
@@ -100,11 +107,12 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
     size = F.size("words") - F.col("length") + 1
     return (table.select("template", "label", "exact", "length", size.alias("size"), "places",
                          F.size("places").alias("n_telling"),
-                         F.posexplode(_runs(F.col("words"))).alias("place", "runs"))
+                         held(_pairs(F.col("words")), "pairs"))
+            .select("*", F.posexplode(_with_next(F.col("pairs"))).alias("place", "runs"))
             .where(F.col("place") < F.col("size"))
-            .withColumn("run", F.when(F.col("length") == 2, F.col("runs.pair")).otherwise(F.col("runs.long")))
+            .withColumn("run", F.when(F.col("length") == 2, F.col("runs.pair")).otherwise(_long("runs")))
             .withColumn("telling", F.array_contains("places", F.col("place")))
-            .drop("places", "runs", "length"))
+            .drop("places", "pairs", "runs", "length"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -131,10 +139,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                         held(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), "words"))
     # Each row also carries an entry without runs, at place -1, so that texts without any vote
     # stay in the result.
-    runs = _runs(F.col("words"))
-    entries = words.select("row", "id", F.size("words").cast("long").alias("n_words"),
-                           F.posexplode(F.concat(F.array(F.lit(None)), runs)).alias("at", "runs"))
-    each = entries.select("row", "id", "n_words", "at", F.explode(F.array("runs.pair", "runs.long")).alias("run"))
+    paired = words.select("row", "id", F.size("words").cast("long").alias("n_words"),
+                          held(_pairs(F.col("words")), "pairs"))
+    entries = paired.select("row", "id", "n_words", F.posexplode(
+        F.concat(F.array(F.lit(None)), _with_next(F.col("pairs")))).alias("at", "runs"))
+    each = entries.select("row", "id", "n_words", "at",
+                          F.explode(F.array(F.col("runs.pair"), _long("runs"))).alias("run"))
     # The templates are constants of this module or arguments: a few hundred rows.
     voted = (each.join(F.broadcast(templates), "run", "left")
              .where(F.col("template").isNotNull() | (F.col("at") == 0))
