@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulse.operators.joins import shuffled
 from pulse.operators.social import REPOST_MARKER, reposts
 from pulse.session import run_folder
 
@@ -72,33 +73,45 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
     alike. So each vertex starts with 1, receives its neighbours' damped shares until the total
     grows by no more than ``tolerance``, and is divided by the total at the end. No score is
     then off by more than ``tolerance / (1 - damping)`` of itself. Self-loops are solved for
-    directly. Every few steps the scores are written as a table, so a lost executor costs those
-    steps and plans stay short."""
+    directly. Vertices that receive nothing keep their first score, so what they pass on is
+    added up once, and the steps work on the edges between receivers alone. Every few steps the
+    scores are written as a table, so a lost executor costs those steps and plans stay short."""
     spark, run = edges.sparkSession, run_folder(edges.sparkSession, "influence")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
         return spark.read.schema(df.schema).parquet(f"{run}/{name}")
 
+    def sum_of(df: DataFrame) -> float:
+        return df.agg(F.coalesce(F.sum("y"), F.lit(0.0))).first()[0]
+
+    def received(links: DataFrame, scores: DataFrame) -> DataFrame:
+        return (links.join(shuffled(scores.withColumnRenamed("id", "src")), "src")
+                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("y")).alias("received")))
+
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = stored(edges.join(leaving, "src").select(
+    shares = stored(edges.join(shuffled(leaving), "src").select(
         "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")), "shares")
-    loops = shares.where("src = dst").select(F.col("src").alias("id"), F.col("share").alias("loop"))
-    kept = stored(vertex_ids(shares).join(loops, "id", "left")
-                  .select("id", (1 - F.coalesce("loop", F.lit(0.0))).alias("kept")), "vertices")
-    links = shares.where("src <> dst")
-    scores, total, turn = kept.select("id", (1 / F.col("kept")).alias("y")), 0.0, 0
+    loop, nothing = F.col("src").eqNullSafe(F.col("dst")), F.lit(0.0)
+    ends = shares.select(F.col("src").alias("id"), nothing.alias("loop"), F.lit(False).alias("receives")).union(
+        shares.select("dst", F.when(loop, F.col("share")).otherwise(nothing), ~loop))
+    vertices = stored(ends.groupBy("id").agg((1 - F.sum("loop")).alias("kept"),
+                                             F.max("receives").alias("receives")), "vertices")
+    links, receivers = shares.where(~loop), vertices.where("receives")
+    settled = vertices.where("NOT receives").select("id", (1 / F.col("kept")).alias("y"))
+    receivers = stored(receivers.join(shuffled(received(links, settled)), "id", "left").select(
+        "id", "kept", (1 + F.coalesce("received", nothing)).alias("base")), "receivers")
+    links = stored(links.join(shuffled(receivers.select(F.col("id").alias("src"))), "src", "left_semi"), "links")
+    scores = receivers.select("id", (F.col("base") / F.col("kept")).alias("y"))
+    rest, total, turn = sum_of(settled), 0.0, 0
     while True:
         for _ in range(steps):
-            received = (links.join(scores.withColumnRenamed("id", "src"), "src")
-                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("y"))
-                                                               .alias("received")))
-            scores = kept.join(received, "id", "left").select(
-                "id", ((1 + F.coalesce("received", F.lit(0.0))) / F.col("kept")).alias("y"))
+            scores = receivers.join(shuffled(received(links, scores)), "id", "left").select(
+                "id", ((F.col("base") + F.coalesce("received", nothing)) / F.col("kept")).alias("y"))
         scores, turn = stored(scores, f"scores-{turn}"), turn + 1
-        grown = scores.agg(F.coalesce(F.sum("y"), F.lit(0.0))).first()[0]
+        grown = rest + sum_of(scores)
         # Scores only grow, so the last step's growth is at most that of all steps together.
         # Growth below the rounding of the total can't be told from none.
         if grown - total <= max(tolerance, 1e-14 * grown):
-            return scores.select("id", (F.col("y") / F.lit(grown)).alias("score"))
+            return scores.union(settled).select("id", (F.col("y") / F.lit(grown)).alias("score"))
         total = grown

@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only a side whose size has been checked."""
+"""Join helpers: broadcast only a side whose size has been checked, and none at every step of a loop."""
 
 from __future__ import annotations
 
@@ -15,3 +15,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     small side and never scans a large one in full."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for a shuffle join, even where Spark finds it small enough to broadcast. A
+    broadcast passes through the driver, which adds up when a loop joins a table at every step."""
+    return df.hint("merge")

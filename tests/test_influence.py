@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pulse.operators.graph import influence
 from pulse.plans import graph
@@ -42,3 +43,17 @@ def test_scores_of_the_repost_graph(spark, data_root):
     got = dict(map(tuple, graph.repost_influence(spark, root).collect()))
     assert got == pytest.approx(solved(list(map(tuple, graph.edges(spark, root).collect()))), rel=1e-5)
     assert sum(got.values()) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("job", [influence])
+def test_steps_send_no_table_through_the_driver(spark, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    edges = EDGES["cycle, self-loops and a dead end"]
+    job(spark.createDataFrame(edges, "src string, dst string, weight long")).collect()
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
