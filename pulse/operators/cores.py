@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulse.operators.graph import vertex_ids
+from pulse.operators.joins import shuffled
 from pulse.session import run_folder
 
 
@@ -24,21 +24,18 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
         return spark.read.schema(df.schema).parquet(f"{run}/{name}")
 
-    both = edges.select("src", "dst").union(edges.select("dst", "src")).where("src <> dst")
-    links = stored(both.distinct().toDF("id", "other"), "links")
-    bounds = links.groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
+    both = edges.select("src", "dst").union(edges.select("dst", "src"))
+    pairs, apart = stored(both.distinct().toDF("id", "other"), "links"), F.col("id") != F.col("other")
+    links, bounds = pairs.where(apart), pairs.groupBy("id").agg(F.count(F.when(apart, 1)).alias("neighbours"))
     bounds = stored(bounds.withColumn("core", F.col("neighbours")), "bounds")
     sums, step = None, 0
     while (found := bounds.agg(F.sum("core")).first()[0]) != sums:
         sums, step = found, step + 1
         known = bounds.select(F.col("id").alias("other"), F.col("core").alias("bound"))
-        counted = links.join(known, "other").groupBy("id", "bound").agg(F.count(F.lit(1)).alias("n"))
+        counted = links.join(shuffled(known), "other").groupBy("id", "bound").agg(F.count(F.lit(1)).alias("n"))
         reached = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("bound")))
         lower = (counted.withColumn("reached", reached).groupBy("id")
                  .agg(F.max(F.least("bound", "reached")).alias("lower")))
-        bounds = stored(bounds.join(lower, "id").select(
+        bounds = stored(bounds.join(shuffled(lower), "id", "left").select(
             "id", "neighbours", F.least("core", "lower").alias("core")), f"bounds-{step}")
-    none = F.lit(0)
-    return vertex_ids(edges).join(bounds, "id", "left").select(
-        "id", F.coalesce("neighbours", none).cast("long").alias("neighbours"),
-        F.coalesce("core", none).cast("int").alias("core"))
+    return bounds.select("id", "neighbours", F.col("core").cast("int").alias("core"))

@@ -1,4 +1,4 @@
-"""Influence scores against a direct solution of their equations."""
+"""Influence scores against a direct solution of their equations, and how jobs on the graph join."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pulse.operators.cores import core_numbers
 from pulse.operators.graph import influence
 from pulse.plans import graph
 from tests.conftest import folder
@@ -45,7 +46,7 @@ def test_scores_of_the_repost_graph(spark, data_root):
     assert sum(got.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("job", [influence])
+@pytest.mark.parametrize("job", [influence, core_numbers])
 def test_steps_send_no_table_through_the_driver(spark, monkeypatch, job):
     plans, write = [], DataFrameWriter.parquet
 
