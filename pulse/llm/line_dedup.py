@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulse.llm.columns import id_and_text, join_by_key, kept_on_disk
+from pulse.llm.columns import held, id_and_text, join_by_key, kept_on_disk
 from pulse.llm.hashing import mix
 
 MIN_WORDS = 20
@@ -128,8 +128,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                       docs[id_col].alias("row_id"))
     text = F.col("row").getField(text_col)
     joined = row.join(spans, F.col("row_id") == F.col("cut_id"), "left")
-    cut = joined.withColumn("cut", F.pandas_udf(_cut, "string")(
-        F.when(F.col("spans").isNotNull(), text), F.col("spans")))
+    # Held, since a filter on the result would else cut every text a second time.
+    cut = joined.select("row", held(F.pandas_udf(_cut, "string")(
+        F.when(F.col("spans").isNotNull(), text), F.col("spans")), "cut"))
     n_lines = lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, "\n")))
     removed = F.when(F.col("cut").isNull(), 0).otherwise(n_lines(text) - n_lines(F.col("cut")))
     return cut.select(

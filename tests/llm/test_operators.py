@@ -161,6 +161,12 @@ def test_repeated_runs_leave_their_first_copy(spark, documents):
     assert line_dedup.drop_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_a_filter_on_cut_texts_does_not_cut_them_twice(spark, documents):
+    found = line_dedup.drop_repeated_lines(documents).where("n_removed_lines = 0 or trim(text) <> ''")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def brute_deleted(docs, min_words):
     """Lines covered by any repeated run with enough words that occurred before."""
     seq = [(i, n, x.strip()) for i, t in docs for n, x in enumerate(t.split("\n")) if x.split()]
