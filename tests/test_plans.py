@@ -95,3 +95,9 @@ def test_large_dimension_falls_back_to_shuffle_join(spark, data_root):
 def test_each_record_is_parsed_once(spark, data_root, job):
     plan = plan_text(job(spark, folder(data_root, "sf0.001")))
     assert plan.count("from_json(") == 1
+
+
+def test_each_message_is_decoded_once_and_scanned_twice_before_it_is_parsed(spark, data_root):
+    plan = plan_text(toots.instance_window_counts(spark, folder(data_root, "sf0.001")))
+    assert plan.count("tryValidateUTF8String") == 1
+    assert (plan.count("lengthOfJsonArray"), plan.count("jsonObjectKeys")) == (2, 0)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulse.functions.html import html_text
+from pulse.functions.json import is_object, object_keys
 from pulse.operators import toots
 from pulse.operators.sampling import stratified_sample
 from pulse.session import run_folder
@@ -35,6 +36,17 @@ def test_only_whole_objects_in_valid_utf8_are_parsed(spark):
     assert toots.language_key_state(records).collect() == [("absent", 2)]
 
 
+def test_a_text_is_an_object_when_its_keys_can_be_listed(spark):
+    texts = ['{"a":1}', "{}", ' \t\r\n{"a":{"b":[1]}} \n', "[{}]", "[]", '"{}"', "5", "null", "", " ", None,
+             "{", "}", '{"a":}', '{"a":1', "{'a':1}", "{a:1}", "{} {}", "{},{}", "{}]", "{}],[{}", "{},5] {}",
+             "{}] {}", "\x0b{}", "\u00a0{}", "\ufeff{}", "\x00{}", '{"a":1,"a":2}', '{"a":"\n"}', "/**/{}",
+             '{"a":' * 999 + "1" + "}" * 999, '{"a":' * 1000 + "1" + "}" * 1000]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select("t", is_object("t").alias("is"), object_keys("t").isNotNull().alias("keys")).collect()
+    assert [r.t for r in found if r["is"] != r["keys"]] == []
+    assert {r.t for r in found if r["is"]} >= set(texts[:3])
+
+
 def test_only_string_contents_have_a_text(spark):
     values = [b'{"content":"<p>a</p>"}', b'{"content":5}', b'{"content":true}', b'{"content":null}',
               b'{"content":{"a":1}}', b'{"content":["b"]}', b'{"content":""}', b"{}"]
