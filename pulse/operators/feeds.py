pack_toot_batches: shuffle records only to order them and to complete batches

Symptom: pack_toot_batches shuffled 117 MB for 0.02 GB of input.
Evidence: The plan carried each payload twice into the ordering shuffle, with columns that packing never reads, and shuffled all kept records again to join the small table of record counts per block.
Fix: The repeat check compares plain payloads instead of struct copies, only needed columns are kept, and the table of counts (one row per 65,536 offsets) is broadcast while it has at most 100,000 rows. A larger one is still joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 244 s, shuffle 1.20 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 206 -> 138 MB; at 6 GB of input CPU 663 -> 567 s, shuffle 7.21 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 268 -> 218 s, shuffle 1.20 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 206 -> 138 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulse.functions.json import utf8
+from pulse.operators.joins import bounded_broadcast
 from pulse.session import ensure_checkpoint_dir
 
 BLOCK = 1 << 16
@@ -50,12 +51,14 @@ def _drop_in_blocks(df: DataFrame, keys: list[str], order: str, payload: str,
     both = _with_ghosts(tagged, keys, order, payload)
     cols = df.columns
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
-    prev = F.lag(F.struct(F.col(payload).alias("p"))).over(w)
-    keep = ~F.col("_ghost") & (F.col(order).isNull() | F.col("_prev").isNull()
-                               | ~F.col("_prev.p").eqNullSafe(F.col(payload)))
+    # A record without one before it has no previous flag; a previous payload may itself be null.
+    # A struct of the payload would tell both, but it would be shuffled beside the payload.
+    first = F.lag("_ghost").over(w).isNull()
+    keep = ~F.col("_ghost") & (F.col(order).isNull() | F.col("_first")
+                               | ~F.col("_prev").eqNullSafe(F.col(payload)))
     running = F.sum(F.col("_keep").cast("long")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = both.withColumn("_prev", prev).withColumn("_keep", keep)
+    flagged = both.withColumns({"_first": first, "_prev": F.lag(payload).over(w)}).withColumn("_keep", keep)
     kept = flagged.withColumn("_rn", running).where(F.col("_keep"))
     return kept.select(*cols, "_blk", "_rn")
 
@@ -73,7 +76,7 @@ def _pack_numbered(numbered: DataFrame, n: int, keys: list[str], order: str,
     # The records are read twice (to count each block, then to pack them), so they are
     # written once to the session's checkpoint folder rather than computed twice.
     ensure_checkpoint_dir(numbered.sparkSession)
-    numbered = numbered.checkpoint(eager=True)
+    numbered = numbered.select(*keys, "_blk", "_rn", order, payload).checkpoint(eager=True)
     # A record's index in its feed: its rank in the block plus the number of records in
     # the feed's earlier blocks (a small table with one row per block).
     sizes = numbered.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
@@ -81,9 +84,11 @@ def _pack_numbered(numbered: DataFrame, n: int, keys: list[str], order: str,
                               .rowsBetween(Window.unboundedPreceding, -1))
     bases = sizes.select(*keys, "_blk", F.coalesce(before, F.lit(0)).alias("_base"))
     index = F.col("_base") + F.col("_rn") - 1
-    bases = bases.select(F.struct(*keys, "_blk").alias("_place"), "_base")
+    # Kept as well, so that counting its rows doesn't count the blocks once more. Up to a bound it is
+    # broadcast, and the records stay where they are.
+    bases = bases.select(F.struct(*keys, "_blk").alias("_place"), "_base").checkpoint(eager=True)
     # Places are compared as structs, in which null keys and offsets equal each other.
-    rows = (numbered.withColumn("_place", F.struct(*keys, "_blk")).join(bases, "_place")
+    rows = (numbered.withColumn("_place", F.struct(*keys, "_blk")).join(bounded_broadcast(bases), "_place")
             .withColumn("batch_no", F.call_function("div", index, F.lit(n))))
     # Most of a batch's records sit in one task, so the partial aggregate assembles the
     # batch before the shuffle; the shuffle carries whole batches.

@@ -78,6 +78,20 @@ def test_feeds_keep_rows_with_null_keys_or_offsets(spark):
     assert [(r.first_offset, r.last_offset, r.payload) for r in packed] == [(0, 2, '["A","B"]')]
 
 
+@pytest.mark.parametrize("block", [1, 3, 1 << 16])
+def test_null_payloads_repeat_each_other(spark, block):
+    rows = [("t", 0, i, v) for i, v in enumerate([None, None, b"", b"", None, b"A", None, None])]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    assert sorted(r.offset for r in feeds.drop_repeats(df, block=block).collect()) == [0, 2, 4, 5, 6]
+
+
+def test_packing_moves_each_payload_once_to_order_it_and_once_to_batch_it(spark):
+    df = _feed(spark, ["a", "b", "c"], 2)
+    plan = lambda d: d._jdf.queryExecution().executedPlan().toString()
+    assert "struct(p, value" not in plan(feeds.drop_repeats(df))
+    assert plan(feeds.drop_and_pack(df)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("block", [2, 5, 1 << 16])
 def test_pack_batches_holds_back_remainder(spark, block):
     df = _feed(spark, [f"v{i}" for i in range(12)], block)
