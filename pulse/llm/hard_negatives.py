op13_hard_negatives: halve the Python work of each search in the multi-index

Symptom: op13_hard_negatives used 1506 CPU seconds a GB, 1366 of them in Python.
Evidence: A profile of one shard showed the time in steps repeated for each cell: a test of every score window, heap entries with a set to keep them apart, and the sorting of scores that could no longer be among the best.
Fix: The search keeps one lowest score that can still matter and compares each cell with it. The heap holds one cell for each code of the first half, and only scores that can still be among the best are sorted. Results are the same.
Effect: at 0.6 GB of input CPU 206 -> 187 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 6942 -> 3261 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 341 -> 174 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 0.6 GB of input CPU 182 -> 176 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -13,7 +13,7 @@ the positives' scores define.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heappop, heappush, heapreplace
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +68,10 @@ class MultiIndex:
             cells = cells * len(centres) + code
             at += centres.shape[1]
         self._order = np.argsort(cells, kind="stable")
-        self._ends = np.searchsorted(cells[self._order], np.arange(len(codebooks[0]) * len(codebooks[1]) + 1))
+        self._ends = np.searchsorted(cells[self._order],
+                                     np.arange(len(codebooks[0]) * len(codebooks[1]) + 1)).tolist()
         self._columns = len(codebooks[1])
+        self._largest = max(vectors.max(initial=0), -vectors.min(initial=0))
 
     def cells(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
         """Every cell's rows, with a bound that no score in this or a later cell exceeds."""
@@ -82,15 +84,19 @@ class MultiIndex:
             bounds.append(bound[order].tolist())
             codes.append(used[order].tolist())
         first, second = bounds
-        heap, pushed = [(-first[0] - second[0], 0, 0)], {(0, 0)}
+        # The cells of one first code come in the order of the second codes. The heap holds the next
+        # cell of each first code that has begun; one begins when the first cell before it is given.
+        heap = [(-first[0] - second[0], 0, 0)]
         while heap:
-            bound, i, j = heappop(heap)
+            bound, i, j = heap[0]
             cell = codes[0][i] * self._columns + codes[1][j]
             yield -bound, self._order[self._ends[cell]:self._ends[cell + 1]]
-            for x, y in ((i + 1, j), (i, j + 1)):
-                if x < len(first) and y < len(second) and (x, y) not in pushed:
-                    pushed.add((x, y))
-                    heappush(heap, (-first[x] - second[y], x, y))
+            if j + 1 < len(second):
+                heapreplace(heap, (-first[i] - second[j + 1], i, j + 1))
+            else:
+                heappop(heap)
+            if j == 0 and i + 1 < len(first):
+                heappush(heap, (-first[i + 1] - second[0], i + 1, 0))
 
     def best(self, query: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]],
              k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -98,27 +104,29 @@ class MultiIndex:
         scores inside it, smaller rows first among equal ones, and these scores."""
         none = np.zeros(0, np.int64)
         found, waiting, held = [(none, none)] * len(windows), [], 0
-
-        def settled(i: int, bound: float) -> bool:
-            scores = found[i][1]
-            return bound < windows[i][0] or (len(scores) == k and bound < scores[-1])
+        # The lowest score that can still change what was found for each window.
+        least = [low for low, _ in windows]
 
         def scored() -> None:
             rows = np.concatenate([none, *waiting])
             rows = rows[allowed[rows]]
-            scores = exact_scores(self.vectors[rows], query)
-            for i, (low, high) in enumerate(windows):
-                inside = (scores >= low) & (scores <= high)
-                both = (np.concatenate([found[i][0], rows[inside]]),
-                        np.concatenate([found[i][1], scores[inside]]))
-                order = np.lexsort((both[0], -both[1]))[:k]
-                found[i] = both[0][order], both[1][order]
-
+            scores = exact_scores(self.vectors.take(rows, 0), query, self._largest)
+            for i, (_, high) in enumerate(windows):
+                inside = np.flatnonzero((scores >= least[i]) & (scores <= high))
+                if len(inside):
+                    both = (np.concatenate([found[i][0], rows[inside]]),
+                            np.concatenate([found[i][1], scores[inside]]))
+                    order = np.lexsort((both[0], -both[1]))[:k]
+                    found[i] = both[0][order], both[1][order]
+                    if len(order) == k:
+                        least[i] = int(found[i][1][-1])
+
+        lowest = min(least, default=float("inf"))
         for bound, rows in self.cells(query):
             if held >= GULP:
                 scored()
-                waiting, held = [], 0
-            if all(settled(i, bound) for i in range(len(windows))):
+                waiting, held, lowest = [], 0, min(least)
+            if bound < lowest:
                 break
             waiting.append(rows)
             held += len(rows)
@@ -126,9 +134,10 @@ class MultiIndex:
         return found
 
 
-def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers. Doubles hold them exactly up to 2 ** 53."""
-    if np.abs(vectors).max(initial=0) * np.abs(query).sum() < 2 ** 53:
+def exact_scores(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products of whole numbers, in the vectors none above ``largest`` in size. Doubles hold
+    them exactly up to 2 ** 53."""
+    if largest * np.abs(query).sum() < 2 ** 53:
         return (vectors @ query).astype(np.int64)
     return (vectors.astype(np.int64) * query.astype(np.int64)).sum(1)
 

@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from heapq import heappush
 
 import numpy as np
 import pytest
@@ -165,3 +166,24 @@ def test_cells_come_by_falling_bounds_and_searches_stop_early():
     index.cells = lambda q: (seen.append(1) or cell for cell in cells)
     index.best(query, np.ones(1000, bool), [hard_negatives.ANY_SCORE], 3)
     assert len(seen) < len(cells)
+
+
+def test_searches_find_the_best_of_each_window_with_a_short_heap():
+    rng = np.random.default_rng(4)
+    vectors = np.floor(rng.normal(size=(900, 8)) * 256)
+    vectors[::3] = vectors[0]
+    books = [hard_negatives.fit_codebook(vectors[:, :4]), hard_negatives.fit_codebook(vectors[:, 4:])]
+    index, query = hard_negatives.MultiIndex(vectors, books), vectors[1]
+    scores, allowed = (vectors @ query).astype(int), np.arange(900) % 7 > 0
+    top = int(scores.max())
+    windows = [hard_negatives.ANY_SCORE, (top // 4, top // 2), (top + 1, top + 9), (int(scores[0]), int(scores[0]))]
+    for asked in (windows, windows[:1], []):
+        for (low, high), (rows, found) in zip(asked, index.best(query, allowed, asked, 5), strict=True):
+            want = sorted((-x, i) for i, x in enumerate(scores.tolist()) if allowed[i] and low <= x <= high)[:5]
+            assert [(-x, i) for i, x in zip(rows.tolist(), found.tolist())] == want
+    # Each first code has one cell waiting at most, so the heap stays as short as a codebook.
+    longest = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hard_negatives, "heappush", lambda heap, x: (heappush(heap, x), longest.append(len(heap))))
+        assert len(list(index.cells(query))) == len(books[0]) * len(books[1])
+    assert max(longest) <= len(books[0])
